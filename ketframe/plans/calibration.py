@@ -157,15 +157,16 @@ def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs
     v = obs
     for j in range(max_w):
         b = B.bit_of(F.col("outcome"), j)
-        row = v.join(inv.filter(F.col("bit") == j), "run_id", "left")
-        passthrough = row.filter(F.col("i00").isNull()).select("run_id", "outcome", "v")
-        r = row.filter(F.col("i00").isNotNull())
         cleared = F.col("outcome").bitwiseAND(F.lit(~(1 << j) & ((1 << 63) - 1)))
-        to0 = r.select("run_id", cleared.alias("outcome"),
-                       (F.col("v") * F.when(b == 0, F.col("i00")).otherwise(F.col("i01"))).alias("v"))
-        to1 = r.select("run_id", cleared.bitwiseOR(F.lit(1 << j)).alias("outcome"),
-                       (F.col("v") * F.when(b == 0, F.col("i10")).otherwise(F.col("i11"))).alias("v"))
-        v = passthrough.unionByName(to0).unionByName(to1).groupBy("run_id", "outcome").agg(F.sum("v").alias("v"))
+        row = v.join(F.broadcast(inv.filter(F.col("bit") == j).drop("bit")), "run_id", "left")
+        # each entry sends its value to both settings of bit j; runs narrower than j pass through
+        targets = F.when(F.col("i00").isNull(), F.array(F.struct(F.col("outcome").alias("o"), F.col("v").alias("x"))))\
+            .otherwise(F.array(
+                F.struct(cleared.alias("o"), (F.col("v") * F.when(b == 0, F.col("i00")).otherwise(F.col("i01"))).alias("x")),
+                F.struct(cleared.bitwiseOR(F.lit(1 << j)).alias("o"),
+                         (F.col("v") * F.when(b == 0, F.col("i10")).otherwise(F.col("i11"))).alias("x"))))
+        v = (row.select("run_id", F.explode(targets).alias("t"))
+             .groupBy("run_id", F.col("t.o").alias("outcome")).agg(F.sum("t.x").alias("v")))
         if (j + 1) % 4 == 0 and j + 1 < max_w:
             v = cut_lineage(v)
     out = v.filter(F.abs(F.col("v")) >= min_abs).join(

@@ -80,12 +80,14 @@ def overlaps(amplitudes: DataFrame) -> DataFrame:
     pairs = vs.select("run_id", F.col("step").alias("step_from"), F.lead("step").over(w).alias("step_to")).filter(
         F.col("step_to").isNotNull())
     cells = clean_amplitudes(amplitudes)
-    as_a = cells.join(pairs, (cells["run_id"] == pairs["run_id"]) & (cells["step"] == pairs["step_from"])).select(
-        pairs["run_id"], "step_from", "step_to", "basis", F.col("re").alias("ar"), F.col("im").alias("ai"),
-        F.lit(None).cast("double").alias("br"), F.lit(None).cast("double").alias("bi"))
-    as_b = cells.join(pairs, (cells["run_id"] == pairs["run_id"]) & (cells["step"] == pairs["step_to"])).select(
-        pairs["run_id"], "step_from", "step_to", "basis", F.lit(None).cast("double").alias("ar"),
-        F.lit(None).cast("double").alias("ai"), F.col("re").alias("br"), F.col("im").alias("bi"))
+    pa = pairs.select(F.col("run_id").alias("_r"), F.col("step_from").alias("_s"), "step_from", "step_to")
+    pb = pairs.select(F.col("run_id").alias("_r"), F.col("step_to").alias("_s"), "step_from", "step_to")
+    c = cells.select(F.col("run_id").alias("_r"), F.col("step").alias("_s"), "basis", "re", "im")
+    nul = F.lit(None).cast("double")
+    as_a = c.join(pa, ["_r", "_s"]).select(F.col("_r").alias("run_id"), "step_from", "step_to", "basis",
+                                           F.col("re").alias("ar"), F.col("im").alias("ai"), nul.alias("br"), nul.alias("bi"))
+    as_b = c.join(pb, ["_r", "_s"]).select(F.col("_r").alias("run_id"), "step_from", "step_to", "basis",
+                                           nul.alias("ar"), nul.alias("ai"), F.col("re").alias("br"), F.col("im").alias("bi"))
     g = as_a.unionByName(as_b).groupBy("run_id", "step_from", "step_to", "basis").agg(
         *[F.coalesce(F.max(c), F.lit(0.0)).alias(c) for c in ("ar", "ai", "br", "bi")])
     a, b = (F.col("ar"), F.col("ai")), (F.col("br"), F.col("bi"))
@@ -100,13 +102,14 @@ def overlaps(amplitudes: DataFrame) -> DataFrame:
 
 def agreement(final: DataFrame, runs: DataFrame, tol: float = 1e-9) -> DataFrame:
     """Fidelity of every other run's final state with the program's reference run."""
-    f = final.join(runs.select("run_id", "program_id"), "run_id")
+    f = final.join(runs.select("run_id", "program_id"), "run_id").select("program_id", "run_id", "basis", "re", "im")
     ref = f.groupBy("program_id").agg(F.min("run_id").alias("reference_run"), F.countDistinct("run_id").alias("_n"))
-    ref = ref.filter(F.col("_n") >= 2)
-    rcells = f.join(ref, (f["program_id"] == ref["program_id"]) & (f["run_id"] == ref["reference_run"])).select(
-        ref["program_id"], "reference_run", "basis", F.col("re").alias("rr"), F.col("im").alias("ri"))
-    others = f.join(ref, "program_id").filter(F.col("run_id") != F.col("reference_run")).select(
-        "program_id", "run_id", "reference_run").distinct()
+    ref = ref.filter(F.col("_n") >= 2).select("program_id", "reference_run")
+    rcells = (f.select("program_id", F.col("run_id").alias("reference_run"), "basis",
+                       F.col("re").alias("rr"), F.col("im").alias("ri"))
+              .join(ref, ["program_id", "reference_run"]))
+    others = (f.select("program_id", "run_id").distinct().join(ref, "program_id")
+              .filter(F.col("run_id") != F.col("reference_run")))
     j = f.join(rcells, ["program_id", "basis"]).filter(F.col("run_id") != F.col("reference_run"))
     ip = cx.mul(cx.conj((F.col("rr"), F.col("ri"))), (F.col("re"), F.col("im")))
     s = j.groupBy("program_id", "run_id", "reference_run").agg(F.sum(ip[0]).alias("_r"), F.sum(ip[1]).alias("_i"))
