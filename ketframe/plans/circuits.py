@@ -18,6 +18,7 @@ from ketframe.functions import bits as B
 from ketframe.functions.text import strip
 from ketframe.operators.linalg import propagate
 from ketframe.operators.records import LINE_BREAK, ordered_concat, split_records
+from ketframe.plans import reference_views as V
 from ketframe.plans.gates import usable_library, validate_library
 from ketframe.sources.programs import valid_programs
 from ketframe.sources.tables import read_table
@@ -391,3 +392,113 @@ def opcode_markov_forecast(spark: SparkSession, base: str, k: int = 5) -> DataFr
 
 def near_duplicate_programs(spark: SparkSession, base: str) -> DataFrame:
     return near_duplicates(canonical_text(runnable(spark, base)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TEXT = """
+texts AS (SELECT program_id, string_agg(opcode || ': ' || array_to_string(args, ',') || ';', chr(10) ORDER BY step) AS text,
+                 CAST(count(*) AS INTEGER) AS n_instructions FROM runnable GROUP BY program_id)"""
+_RUNNABLE = [V.PROGRAMS, V.LINES, V.LIBRARY, V.CLASSIFIED]
+
+PARSE_INSTRUCTIONS_SQL = V.sql([V.PROGRAMS, V.LINES], """
+SELECT program_id, step, opcode, list_transform(largs, lambda x: TRY_CAST(x AS INTEGER)) AS args FROM parsed_lines WHERE is_instr""")
+
+INSTRUCTION_QUARANTINE_SQL = V.sql(_RUNNABLE, """
+SELECT program_id, step, line, reason FROM line_reasons WHERE reason IS NOT NULL""")
+
+RESOLVE_INSTRUCTIONS_SQL = V.sql(_RUNNABLE, "SELECT program_id, step, opcode, args, arity, matrix FROM runnable")
+
+CANONICAL_PROGRAM_TEXT_SQL = V.sql(_RUNNABLE + [_TEXT], "SELECT program_id, text, n_instructions FROM texts")
+
+DUPLICATE_PROGRAM_SOURCES_SQL = V.sql(_RUNNABLE + [_TEXT], """
+SELECT program_id, group_id, group_size FROM (
+  SELECT t.program_id, min(t.program_id) OVER w AS group_id, count(*) OVER w AS group_size
+  FROM texts t JOIN prog_valid p USING (program_id)
+  WINDOW w AS (PARTITION BY t.text, p.qubits, p.measurements)) WHERE group_size > 1""")
+
+PROGRAM_GATE_COUNTS_SQL = V.sql(_RUNNABLE, """
+SELECT program_id, sum(n) AS instructions, sum(CASE WHEN arity = 1 THEN n ELSE 0 END) AS one_qubit,
+       sum(CASE WHEN arity = 2 THEN n ELSE 0 END) AS two_qubit, sum(CASE WHEN arity >= 3 THEN n ELSE 0 END) AS multi_qubit,
+       count(*) AS distinct_opcodes, string_agg(opcode || '=' || n, ',' ORDER BY opcode) AS opcode_summary
+FROM (SELECT program_id, opcode, arity, count(*) AS n FROM runnable GROUP BY ALL) GROUP BY program_id""")
+
+_USED = """
+used AS (SELECT program_id, bit_or(CAST(1 AS BIGINT) << q) AS m FROM (SELECT program_id, unnest(args) AS q FROM runnable)
+         GROUP BY program_id),
+masks AS (SELECT p.program_id, p.qubits, p.measurements, coalesce(u.m, 0) AS mask FROM prog_valid p LEFT JOIN used u USING (program_id))"""
+
+QUBIT_USAGE_MASK_SQL = V.sql(_RUNNABLE + [_USED], """
+SELECT program_id, mask, CAST(bit_count(mask) AS INTEGER) AS used FROM masks""")
+
+IDLE_QUBITS_SQL = V.sql(_RUNNABLE + [_USED], """
+SELECT program_id, idle, list_filter(idle, lambda q: list_contains(measurements, q)) AS idle_measured FROM (
+  SELECT program_id, measurements,
+         list_transform(list_filter(range(qubits), lambda q: ((mask >> q) & 1) = 0), lambda q: CAST(q AS INTEGER)) AS idle
+  FROM masks)""")
+
+_GRAPH = """
+ends AS (SELECT program_id, step, args, unnest(args) AS x FROM runnable WHERE arity >= 2),
+pairs AS (SELECT program_id, step, x, unnest(args) AS y FROM ends),
+graph AS (SELECT program_id, x AS qubit_a, y AS qubit_b, count(DISTINCT step) AS weight FROM pairs WHERE x < y GROUP BY ALL)"""
+
+QUBIT_INTERACTION_GRAPH_SQL = V.sql(_RUNNABLE + [_GRAPH], "SELECT program_id, qubit_a, qubit_b, weight FROM graph")
+
+INTERACTION_COMPONENTS_SQL = "WITH RECURSIVE " + V.sql(_RUNNABLE + [_GRAPH, """
+nodes AS (SELECT DISTINCT program_id, unnest(args) AS q FROM runnable),
+edges AS (SELECT program_id, qubit_a AS a, qubit_b AS b FROM graph UNION SELECT program_id, qubit_b, qubit_a FROM graph),
+reach(program_id, q, r) AS (
+  SELECT program_id, q, q FROM nodes
+  UNION SELECT reach.program_id, reach.q, edges.b FROM reach JOIN edges ON edges.program_id = reach.program_id AND edges.a = reach.r),
+comp AS (SELECT program_id, q, min(r) AS component FROM reach GROUP BY ALL)"""], """
+SELECT program_id, CAST(q AS INTEGER) AS qubit, CAST(component AS INTEGER) AS component,
+       CAST(count(*) OVER (PARTITION BY program_id, component) AS INTEGER) AS size FROM comp""")[len("WITH "):]
+
+PROGRAM_OPCODE_VECTORS_SQL = V.sql(_RUNNABLE + [V.GATE_STATUS, """
+vocab AS (SELECT DISTINCT upper(opcode) AS w FROM lib_status WHERE status = 'ok'),
+per AS (SELECT program_id, opcode, count(*) AS n FROM runnable GROUP BY ALL),
+grid AS (SELECT p.program_id, v.w FROM prog_valid p, vocab v)"""], """
+SELECT g.program_id, list(coalesce(per.n, 0) ORDER BY g.w) AS counts
+FROM grid g LEFT JOIN per ON per.program_id = g.program_id AND per.opcode = g.w GROUP BY g.program_id""")
+
+_TRANSITIONS = """
+seq_pairs AS (SELECT opcode AS from_opcode, lead(opcode) OVER (PARTITION BY program_id ORDER BY step) AS to_opcode FROM runnable),
+trans AS (SELECT from_opcode, to_opcode, count(*) AS pairs, count(*) / sum(count(*)) OVER (PARTITION BY from_opcode) AS p
+          FROM seq_pairs WHERE to_opcode IS NOT NULL GROUP BY from_opcode, to_opcode)"""
+
+OPCODE_TRANSITIONS_SQL = V.sql(_RUNNABLE + [_TRANSITIONS], "SELECT from_opcode, to_opcode, pairs, p FROM trans")
+
+_WALK = ["w0 AS (SELECT DISTINCT from_opcode AS start_opcode, from_opcode AS opcode, 1.0 AS weight FROM trans)"] + [
+    f"w{i + 1} AS (SELECT w.start_opcode, t.to_opcode AS opcode, sum(w.weight * t.p) AS weight "
+    f"FROM w{i} w JOIN trans t ON t.from_opcode = w.opcode GROUP BY ALL)" for i in range(5)]
+
+OPCODE_MARKOV_FORECAST_SQL = V.sql(_RUNNABLE + [_TRANSITIONS] + _WALK,
+                                   "SELECT start_opcode, opcode, weight FROM w5 WHERE weight > 0")
+
+NEAR_DUPLICATE_PROGRAMS_SQL = V.sql(_RUNNABLE + [_TEXT, """
+toks AS (SELECT DISTINCT program_id, text, unnest(string_split(text, chr(10))) AS tok FROM texts),
+sizes AS (SELECT program_id, text, count(*) AS n FROM toks GROUP BY ALL),
+inter AS (SELECT a.program_id AS pa, b.program_id AS pb, count(*) AS i FROM toks a JOIN toks b
+          ON a.tok = b.tok AND a.program_id < b.program_id GROUP BY ALL)"""], """
+SELECT pa AS program_a, pb AS program_b, i / (sa.n + sb.n - i) AS jaccard
+FROM inter JOIN sizes sa ON sa.program_id = pa JOIN sizes sb ON sb.program_id = pb
+WHERE 5 * i >= 4 * (sa.n + sb.n - i) AND sa.text <> sb.text""")
+
+CIRCUIT_DEPTH_SQL = "WITH RECURSIVE " + V.sql(_RUNNABLE + ["""
+ordered AS (SELECT program_id, args, arity, row_number() OVER (PARTITION BY program_id ORDER BY step) AS rn FROM runnable),
+walk(program_id, rn, lv, depth, lv2, depth2) AS (
+  SELECT program_id, 0, list_transform(range(qubits), lambda x: 0), 0, list_transform(range(qubits), lambda x: 0), 0
+  FROM prog_valid WHERE program_id IN (SELECT program_id FROM ordered)
+  UNION ALL
+  SELECT program_id, rn,
+         list_transform(range(len(lv)), lambda i: CASE WHEN list_contains(args, CAST(i AS INTEGER)) THEN layer ELSE lv[i + 1] END),
+         greatest(depth, layer),
+         CASE WHEN arity >= 2 THEN list_transform(range(len(lv2)),
+              lambda i: CASE WHEN list_contains(args, CAST(i AS INTEGER)) THEN layer2 ELSE lv2[i + 1] END) ELSE lv2 END,
+         CASE WHEN arity >= 2 THEN greatest(depth2, layer2) ELSE depth2 END
+  FROM (SELECT w.program_id, o.rn, w.lv, w.depth, w.lv2, w.depth2, o.args, o.arity,
+               1 + list_max(list_transform(o.args, lambda q: w.lv[q + 1])) AS layer,
+               1 + list_max(list_transform(o.args, lambda q: w.lv2[q + 1])) AS layer2
+        FROM walk w JOIN ordered o ON o.program_id = w.program_id AND o.rn = w.rn + 1))"""], """
+SELECT program_id, CAST(max(depth) AS INTEGER) AS depth, CAST(max(depth2) AS INTEGER) AS two_qubit_depth
+FROM walk GROUP BY program_id""")[len("WITH "):]

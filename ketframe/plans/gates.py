@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import complex as cx
 from ketframe.functions.text import norm_code
+from ketframe.plans import reference_views as V
 from ketframe.sources.tables import read_table
 
 TOL = 1e-9
@@ -139,3 +140,16 @@ def gate_matrix_cells(spark: SparkSession, base: str) -> DataFrame:
 
 def gate_catalog_text(spark: SparkSession, base: str) -> DataFrame:
     return catalog_text(read_table(spark, base, "gate_library"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _reference():
+    status = V.sql([V.GATE_STATUS], "SELECT opcode, arity, status FROM lib_status")
+    cells = V.sql([V.GATE_STATUS], """
+SELECT c.opcode, CAST(c.i AS INTEGER) AS row, CAST(c.j AS INTEGER) AS col, c.re, c.im
+FROM lib_cells c JOIN lib_status s USING (opcode) WHERE s.status = 'ok' AND (c.re <> 0 OR c.im <> 0)""")
+    return status, cells
+
+
+GATE_CATALOG_VALIDATION_SQL, GATE_MATRIX_CELLS_SQL = _reference()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ketframe.functions.text import norm_key
+from ketframe.plans import reference_views as V
 from ketframe.sources.tables import VersionedTable, read_table
 
 RAW_COLUMNS = ["program_id", "owner", "submitted_at", "qubits", "measurements", "source"]
@@ -115,3 +116,9 @@ def merge_programs(spark: SparkSession, path: str, batch: DataFrame) -> DataFram
     t = ProgramTable(spark, path)
     t.merge(batch)
     return t.clean()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+VALID_PROGRAMS_SQL = V.sql(
+    [V.PROGRAMS], "SELECT program_id, owner, submitted_at, qubits, measurements, width, source FROM prog_valid")
