@@ -16,6 +16,7 @@ from ketframe.functions import bits as B
 from ketframe.functions.timeutil import epoch_seconds, utc_date, week_start
 from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.signals import harmonics
+from ketframe.plans import reference_views as V
 from ketframe.plans.outcomes import counts_from_shots
 from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.tables import read_table
@@ -212,3 +213,46 @@ def readout_error_mitigation(spark: SparkSession, base: str) -> DataFrame:
     cat = run_catalog_of(spark, base)
     counts = counts_from_shots(read_table(spark, base, "shots"), cat)
     return mitigate(counts, cat, calibration_at_submit(cat, _cal(spark, base)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+CALIBRATION_ASOF_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.CALIBRATIONS, """
+hwbits AS (SELECT run_id, backend, submitted_at AS t, measurements, unnest(generate_series(0, len(measurements) - 1)) AS bit
+           FROM catalog WHERE kind = 'hardware'),
+hb AS (SELECT run_id, backend, t, CAST(bit AS INTEGER) AS bit, measurements[bit + 1] AS qubit FROM hwbits)"""], """
+SELECT hb.run_id, hb.bit, hb.qubit, cal.measured_at, cal.p01, cal.p10, cal.t1_us, cal.t2_us
+FROM hb ASOF LEFT JOIN cal ON hb.backend = cal.backend AND hb.qubit = cal.qubit AND hb.t >= cal.measured_at""")
+
+CALIBRATION_DAILY_SQL = V.sql([V.CALIBRATIONS], f"""
+SELECT backend, qubit, {V.utc_day("measured_at")} AS day, count(*) AS sweeps, avg(p01) AS p01_mean, avg(p10) AS p10_mean,
+       avg(t1_us) AS t1_mean, avg(t2_us) AS t2_mean, greatest(max(p01), max(p10)) AS p_max
+FROM cal GROUP BY 1, 2, 3""")
+
+CALIBRATION_OUTLIERS_SQL = V.sql([V.CALIBRATIONS, """
+med AS (SELECT backend, qubit, median(p01) AS p01_median, median(p10) AS p10_median FROM cal GROUP BY ALL)"""], """
+SELECT c.backend, c.qubit, c.measured_at, c.p01, c.p10, m.p01_median, m.p10_median
+FROM cal c JOIN med m USING (backend, qubit)
+WHERE c.p01 > 3 * m.p01_median OR c.p10 > 3 * m.p10_median OR c.p01 > 0.25 OR c.p10 > 0.25""")
+
+CALIBRATION_MISSING_QUBITS_SQL = f"""
+SELECT backend, day, missing FROM (
+  SELECT d.backend, d.day, list_sort(list_filter(range(w.width), lambda q: NOT list_contains(d.seen, q))) AS missing
+  FROM (SELECT backend, {V.utc_day("measured_at")} AS day, list(DISTINCT CAST(qubit AS BIGINT)) AS seen
+        FROM calibrations GROUP BY 1, 2) d
+  JOIN (SELECT backend, max(qubit) + 1 AS width FROM calibrations GROUP BY backend) w USING (backend))
+WHERE len(missing) > 0"""
+
+CALIBRATION_CYCLES_SQL = V.sql([V.CALIBRATIONS, """
+dev AS (SELECT backend, qubit, epoch_us(measured_at) / 1e6 AS t, p01 - avg(p01) OVER (PARTITION BY backend, qubit) AS d
+        FROM cal),
+h AS (SELECT backend, qubit, k, sum(d * cos(2 * pi() * k * t / 2592000.0)) AS re,
+             -sum(d * sin(2 * pi() * k * t / 2592000.0)) AS im, count(*) AS n
+      FROM dev, (SELECT unnest([1, 2, 3]) AS k) GROUP BY ALL)"""], """
+SELECT backend, qubit, CAST(k AS INTEGER) AS k, re, im, sqrt(re * re + im * im) / n AS magnitude, atan2(im, re) AS phase,
+       n AS rows FROM h""")
+
+ASSIGNMENT_FIDELITY_TREND_SQL = V.sql([V.CALIBRATIONS], f"""
+SELECT backend, {V.monday(V.utc_day("measured_at"))} AS week_start, avg(1 - (p01 + p10) / 2) AS fidelity,
+       min(1 - (p01 + p10) / 2) AS worst, first(qubit ORDER BY 1 - (p01 + p10) / 2, qubit) AS worst_qubit, count(*) AS rows
+FROM cal GROUP BY 1, 2""")

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
+from ketframe.functions.text import norm_code
 from ketframe.operators.flags import transform_flags
 from ketframe.operators.linalg import cut_lineage, matmul, matvec, propagate
 from ketframe.operators.reshape import drop_zeros
+from ketframe.plans import reference_views as V
 from ketframe.plans.gates import gram_check, matrix_cells_ok, validate_library
 from ketframe.plans.runs import run_catalog_of
 from ketframe.plans.states import finals
-from ketframe.functions.text import norm_code
 from ketframe.sources.amplitudes import AMP_COLUMNS, clean_amplitudes
 from ketframe.sources.tables import read_table
 
@@ -205,3 +206,58 @@ def apply_gate_to_states(spark: SparkSession, base: str, opcode: str = "CX", pos
     amps = read_table(spark, base, "amplitudes").select(*AMP_COLUMNS)
     return gate_on_states(finals(amps), run_catalog_of(spark, base), read_table(spark, base, "gate_library"),
                           opcode, positions)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_OPS = """
+ops AS (SELECT DISTINCT op_id, row, col, re, im, qubits FROM operator_cells)"""
+
+
+def _apply(prev: str, op: int, out: str) -> str:
+    return (f"{out} AS (SELECT v.run_id, o.row AS basis, sum(o.re * v.re - o.im * v.im) AS re, "
+            f"sum(o.re * v.im + o.im * v.re) AS im FROM {prev} v JOIN ops o ON o.op_id = {op} AND o.col = v.basis "
+            f"GROUP BY v.run_id, o.row)")
+
+
+OPERATOR_VALIDATION_SQL = """
+WITH dims AS (SELECT op_id, max(qubits) AS q, CAST(1 AS BIGINT) << max(qubits) AS n FROM operator_cells GROUP BY op_id),
+stats AS (SELECT o.op_id, count(*) AS cells, count(*) FILTER (WHERE re <> 0 OR im <> 0) AS nonzero,
+                 count(*) FILTER (WHERE row < 0 OR row >= n OR col < 0 OR col >= n) AS oor,
+                 count(*) - count(DISTINCT (row, col)) AS repeated
+          FROM operator_cells o JOIN dims USING (op_id) GROUP BY o.op_id),
+gram AS (SELECT a.op_id, a.col AS i, b.col AS j, sum(a.re * b.re + a.im * b.im) AS gr, sum(a.re * b.im - a.im * b.re) AS gi
+         FROM operator_cells a JOIN operator_cells b ON a.op_id = b.op_id AND a.row = b.row GROUP BY ALL),
+chk AS (SELECT op_id, count(*) FILTER (WHERE i = j AND abs(gr - 1) <= 1e-9 AND abs(gi) <= 1e-9) AS d,
+               count(*) FILTER (WHERE NOT (abs(gr - CASE WHEN i = j THEN 1 ELSE 0 END) <= 1e-9 AND abs(gi) <= 1e-9)) AS bad
+        FROM gram GROUP BY op_id)
+SELECT op_id, CAST(q AS INTEGER) AS qubits, cells, nonzero, oor AS out_of_range, repeated,
+       oor = 0 AND repeated = 0 AND coalesce(bad, 0) = 0 AND coalesce(d, 0) = n AS unitary
+FROM dims JOIN stats USING (op_id) LEFT JOIN chk USING (op_id)"""
+
+OPERATOR_SPARSITY_SQL = "SELECT op_id, row, col, re, im FROM operator_cells WHERE abs(re) > 0 OR abs(im) > 0"
+
+APPLY_OPERATOR_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, _OPS, f"""
+v0 AS (SELECT f.run_id, f.basis, f.re, f.im FROM finals f JOIN catalog c USING (run_id)
+       WHERE c.qubits = (SELECT max(qubits) FROM ops WHERE op_id = {DEFAULT_OPERATOR}))""",
+                            _apply("v0", DEFAULT_OPERATOR, "v1")], "SELECT run_id, basis, re, im FROM v1")
+
+PROPAGATE_OPERATORS_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, _OPS, f"""
+v0 AS (SELECT a.run_id, a.basis, a.re, a.im FROM clean a JOIN catalog c USING (run_id)
+       WHERE a.step = 0 AND c.qubits = (SELECT max(qubits) FROM ops WHERE op_id = {DEFAULT_SCHEDULE[0]}))"""]
+                                + [_apply(f"v{i}", op, f"v{i + 1}") for i, op in enumerate(DEFAULT_SCHEDULE)],
+                                f"SELECT run_id, basis, re, im FROM v{len(DEFAULT_SCHEDULE)}")
+
+COMPOSE_OPERATORS_SQL = V.sql([_OPS], f"""
+SELECT a.row, b.col, sum(a.re * b.re - a.im * b.im) AS re, sum(a.re * b.im + a.im * b.re) AS im
+FROM ops a JOIN ops b ON a.op_id = {DEFAULT_PAIR[0]} AND b.op_id = {DEFAULT_PAIR[1]} AND a.col = b.row
+GROUP BY a.row, b.col""")
+
+APPLY_GATE_TO_STATES_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, V.GATE_STATUS, f"""
+g AS (SELECT c.i AS r, c.j AS gc, c.re, c.im FROM lib_cells c JOIN lib_status s USING (opcode)
+      WHERE s.status = 'ok' AND upper({V.trimmed('c.opcode')}) = 'CX' AND (c.re <> 0 OR c.im <> 0)),
+v AS (SELECT f.run_id, f.basis, f.re, f.im FROM finals f JOIN catalog c USING (run_id) WHERE c.qubits > 1)"""], """
+SELECT v.run_id, (v.basis & ~CAST(3 AS BIGINT)) | (g.r & 1) | (((g.r >> 1) & 1) << 1) AS basis,
+       sum(g.re * v.re - g.im * v.im) AS re, sum(g.re * v.im + g.im * v.re) AS im
+FROM v JOIN g ON g.gc = ((v.basis >> 0) & 1) | (((v.basis >> 1) & 1) << 1)
+GROUP BY 1, 2""")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ketframe.functions import bits as B
 from ketframe.operators.flags import distribution_report
 from ketframe.operators.reshape import rows_to_vector
+from ketframe.plans import reference_views as V
 from ketframe.plans.runs import distinct_estimate, run_catalog_of
 from ketframe.sources.shots import fits_width, valid_shots
 from ketframe.sources.tables import read_table
@@ -287,3 +288,85 @@ def shot_sample_per_run(spark: SparkSession, base: str) -> DataFrame:
 
 def bootstrap_outcome_intervals(spark: SparkSession, base: str) -> DataFrame:
     return bootstrap(outcome_counts_of(spark, base))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COUNTS = [V.PROGRAMS, V.STATUS, V.CATALOG, V.SHOTS]
+_LABEL = "right(lpad(bin(c.outcome), 64, '0'), cat.width)"
+_ROUNDED = "CAST(round(CAST(c.share AS DECIMAL(38, 18)), 4) AS DECIMAL(5, 4))"
+
+INGEST_SHOTS_SQL = V.sql(_COUNTS, f"""
+SELECT run_id, shot, outcome, measured_at, {V.utc_day("measured_at")} AS day FROM valid_shots""")
+
+OUTCOME_COUNTS_SQL = V.sql(_COUNTS, "SELECT run_id, outcome, shots, share FROM counts")
+
+OUTCOME_DISTRIBUTION_SQL = V.sql(_COUNTS, f"""
+SELECT c.run_id, {_LABEL} AS bits, {_ROUNDED} AS probability
+FROM counts c JOIN catalog cat USING (run_id) WHERE {_ROUNDED} >= 0.0001""")
+
+MARGINAL_DISTRIBUTION_SQL = V.sql(_COUNTS, """
+SELECT run_id, value, sum(shots) AS shots, sum(shots) / sum(sum(shots)) OVER (PARTITION BY run_id) AS share
+FROM (SELECT c.run_id, ((c.outcome >> 0) & 1) | (((c.outcome >> 1) & 1) << 1) AS value, c.shots
+      FROM counts c JOIN catalog cat USING (run_id) WHERE cat.width > 1)
+GROUP BY run_id, value""")
+
+OUTCOMES_TO_PHYSICAL_SQL = V.sql(_COUNTS, """
+SELECT run_id, physical, sum(shots) AS shots FROM (
+  SELECT c.run_id, c.shots, CAST(list_sum(list_transform(generate_series(1, len(cat.measurements)),
+         lambda j: ((c.outcome >> (j - 1)) & 1) << cat.measurements[j])) AS BIGINT) AS physical
+  FROM counts c JOIN catalog cat USING (run_id)) GROUP BY run_id, physical""")
+
+_BITS = """
+bitrows AS (SELECT c.run_id, c.outcome, c.shots, cat.measurements, unnest(generate_series(0, cat.width - 1)) AS j
+            FROM counts c JOIN catalog cat USING (run_id))"""
+
+QUBIT_EXPECTATIONS_SQL = V.sql(_COUNTS + [_BITS], """
+SELECT run_id, measurements[j + 1] AS qubit, sum(shots * (1 - 2 * ((outcome >> j) & 1))) / sum(shots) AS z,
+       sum(shots) AS shots
+FROM bitrows GROUP BY run_id, j, measurements""")
+
+PAIR_CORRELATIONS_SQL = V.sql(_COUNTS + [_BITS, """
+pairrows AS (SELECT run_id, outcome, shots, measurements, j AS a, unnest(generate_series(0, len(measurements) - 1)) AS b
+             FROM bitrows),
+agg AS (SELECT run_id, measurements, a, b, sum(shots) AS n,
+               sum(shots * (1 - 2 * ((outcome >> a) & 1)) * (1 - 2 * ((outcome >> b) & 1))) AS zz,
+               sum(shots * (1 - 2 * ((outcome >> a) & 1))) AS za, sum(shots * (1 - 2 * ((outcome >> b) & 1))) AS zb
+        FROM pairrows WHERE a < b GROUP BY run_id, measurements, a, b)"""], """
+SELECT run_id, measurements[a + 1] AS qubit_a, measurements[b + 1] AS qubit_b, zz / n AS zz,
+       zz / n - (za / n) * (zb / n) AS connected FROM agg""")
+
+OUTCOME_ENTROPY_SQL = V.sql(_COUNTS, """
+SELECT c.run_id, count(*) AS distinct_outcomes, -sum(c.share * log2(c.share)) AS entropy_bits,
+       CASE WHEN cat.width = 0 THEN 0.0 ELSE -sum(c.share * log2(c.share)) / cat.width END AS normalized
+FROM counts c JOIN catalog cat USING (run_id) GROUP BY c.run_id, cat.width""")
+
+TOP_OUTCOMES_PER_RUN_SQL = V.sql(_COUNTS, f"""
+SELECT run_id, rank, bits, shots FROM (
+  SELECT c.run_id, CAST(row_number() OVER (PARTITION BY c.run_id ORDER BY c.shots DESC, c.outcome) AS INTEGER) AS rank,
+         {_LABEL} AS bits, c.shots FROM counts c JOIN catalog cat USING (run_id)) WHERE rank <= 10""")
+
+RUN_COMPLETENESS_SQL = """
+SELECT r.run_id, r.shots AS requested, coalesce(n, 0) AS recorded,
+       CASE WHEN coalesce(n, 0) = r.shots THEN 'complete' WHEN coalesce(n, 0) < r.shots THEN 'short' ELSE 'over' END AS status
+FROM runs r LEFT JOIN (SELECT run_id, count(DISTINCT shot) AS n FROM shots GROUP BY run_id) s USING (run_id)
+WHERE r.shots IS NOT NULL"""
+
+OUTCOME_HISTOGRAM_ARRAYS_SQL = V.sql(_COUNTS, """
+SELECT g.run_id, cat.width, list_transform(range(CAST(1 AS BIGINT) << cat.width),
+       lambda v: coalesce(list_sum(list_transform(list_filter(g.entries, lambda e: e.o = v), lambda e: e.n)), 0)) AS counts
+FROM (SELECT run_id, list({'o': outcome, 'n': shots}) AS entries FROM counts GROUP BY run_id) g
+JOIN catalog cat USING (run_id)""")
+
+PROGRAM_OUTCOME_TOTALS_SQL = V.sql(_COUNTS, """
+SELECT r.program_id, r.backend, c.outcome, sum(c.shots) AS shots,
+       max(t.runs) AS runs, sum(c.shots) / max(t.total) AS share
+FROM counts c JOIN runs r USING (run_id)
+JOIN (SELECT r2.program_id, r2.backend, count(DISTINCT c2.run_id) AS runs, sum(c2.shots) AS total
+      FROM counts c2 JOIN runs r2 USING (run_id) GROUP BY 1, 2) t ON t.program_id = r.program_id AND t.backend = r.backend
+GROUP BY r.program_id, r.backend, c.outcome""")
+
+DISTINCT_OUTCOMES_SQL = V.sql(_COUNTS, """
+SELECT run_id, count(*) AS shots, count(DISTINCT outcome) AS distinct_outcomes FROM valid_shots GROUP BY run_id""")
+
+FREQUENT_OUTCOMES_SQL = V.sql(_COUNTS, "SELECT run_id, outcome, shots FROM counts WHERE share >= 0.01")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ketframe.functions.text import strip
 from ketframe.functions.timeutil import seconds_between, utc_date, week_start
 from ketframe.operators.ordering import first_n
+from ketframe.plans import reference_views as V
 from ketframe.sources.programs import valid_programs
 from ketframe.sources.runlog import LIFECYCLE, TERMINAL, current_status, normalized_log
 from ketframe.sources.tables import read_table
@@ -263,3 +264,90 @@ def run_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
 def daily_active_owners_approx(spark: SparkSession, base: str) -> DataFrame:
     progs = valid_programs(read_table(spark, base, "programs"))
     return active_owners(read_table(spark, base, "runs"), progs)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DAY = V.utc_day("submitted_at")
+_LOG_LAST = """
+log_last AS (SELECT run_id, status, logged_at, detail FROM log_d
+             QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY seq DESC) = 1)"""
+
+RUN_STATUS_CURRENT_SQL = V.sql([V.STATUS], """
+SELECT run_id, status, logged_at, n_changes, queued_at, status IN ('done', 'failed', 'cancelled') AS terminal
+FROM status_cur""")
+
+RUN_CATALOG_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG], "SELECT * FROM catalog")
+
+RUN_DURATIONS_SQL = V.sql([V.STATUS], """
+SELECT run_id, final_status, (epoch_us(r) - epoch_us(q)) / 1e6 AS wait_s, (epoch_us(fl) - epoch_us(r)) / 1e6 AS run_s,
+       (epoch_us(fl) - epoch_us(q)) / 1e6 AS total_s
+FROM (SELECT run_id, arg_max(status, seq) AS final_status, arg_max(logged_at, seq) AS fl,
+             min_by(logged_at, seq) FILTER (WHERE status = 'queued') AS q,
+             min_by(logged_at, seq) FILTER (WHERE status = 'running') AS r
+      FROM log_d GROUP BY run_id)
+WHERE final_status IN ('done', 'failed', 'cancelled')""")
+
+RUN_TRANSITION_CHECK_SQL = V.sql([V.STATUS, """
+h AS (SELECT run_id, string_agg(status, '>' ORDER BY seq) AS history,
+             bool_or(status NOT IN ('queued', 'running', 'done', 'failed', 'cancelled')) AS unk,
+             list(CAST(seq AS BIGINT) ORDER BY seq) AS seqs, count(*) AS n FROM log_d GROUP BY run_id),
+b AS (SELECT run_id, coalesce(bool_or(logged_at < prev), false) AS back FROM (
+        SELECT run_id, logged_at, lag(logged_at) OVER (PARTITION BY run_id ORDER BY seq) AS prev FROM log_d) GROUP BY run_id)"""], """
+SELECT run_id, history, CASE WHEN unk THEN 'unknown_status' WHEN seqs <> generate_series(1, n) THEN 'seq_gap'
+                             ELSE 'bad_order' END AS problem
+FROM h JOIN b USING (run_id)
+WHERE unk OR seqs <> generate_series(1, n) OR back
+   OR history NOT IN ('queued', 'queued>running', 'queued>cancelled', 'queued>running>done', 'queued>running>failed',
+                      'queued>running>cancelled')""")
+
+FAILURE_REASONS_SQL = V.sql([V.STATUS, _LOG_LAST, f"""
+f AS (SELECT run_id, CASE WHEN coalesce(rs, '') = '' THEN 'unknown' ELSE rs END AS reason FROM (
+        SELECT run_id, regexp_replace(lower({V.trimmed("string_split_regex(detail, '\\r\\n|\\r|\\n')[1]")}), '[0-9]+', '#', 'g') AS rs
+        FROM log_last WHERE status = 'failed'))"""], """
+SELECT r.backend, f.reason, count(*) AS failures, count(*) / sum(count(*)) OVER (PARTITION BY r.backend) AS share
+FROM f LEFT JOIN runs r USING (run_id) GROUP BY r.backend, f.reason""")
+
+FAILURE_RATE_BY_BACKEND_WEEK_SQL = V.sql([V.STATUS], f"""
+SELECT backend, {V.monday(_DAY)} AS week_start, count(*) AS finished, count(*) FILTER (WHERE s.status = 'failed') AS failed,
+       count(*) FILTER (WHERE s.status = 'failed') / count(*) AS failure_rate
+FROM runs r JOIN status_cur s USING (run_id) WHERE s.status IN ('done', 'failed') GROUP BY 1, 2""")
+
+ORPHAN_RUNS_SQL = V.sql([V.PROGRAMS], """
+SELECT run_id, program_id,
+       CASE WHEN program_id IN (SELECT program_id FROM programs) THEN 'invalid_program' ELSE 'missing_program' END AS problem
+FROM runs WHERE program_id NOT IN (SELECT program_id FROM prog_valid)""")
+
+BACKEND_DAILY_USAGE_SQL = V.sql([f"""
+sub AS (SELECT backend, {_DAY} AS day, count(*) AS runs, coalesce(sum(shots), 0) AS req FROM runs GROUP BY 1, 2),
+rec AS (SELECT r.backend, {V.utc_day("s.measured_at")} AS day, count(*) AS n
+        FROM (SELECT DISTINCT run_id, shot, measured_at FROM shots) s JOIN runs r USING (run_id) GROUP BY 1, 2)"""], """
+SELECT coalesce(sub.backend, rec.backend) AS backend, coalesce(sub.day, rec.day) AS day, coalesce(runs, 0) AS runs,
+       CAST(coalesce(req, 0) AS BIGINT) AS shots_requested, coalesce(n, 0) AS shots_recorded
+FROM sub FULL JOIN rec ON sub.backend = rec.backend AND sub.day = rec.day""")
+
+OWNER_USAGE_SQL = V.sql([V.PROGRAMS, """
+sh AS (SELECT run_id, count(*) AS n FROM (SELECT DISTINCT run_id, shot FROM shots) GROUP BY run_id),
+byrun AS (SELECT p.owner, count(*) AS runs, coalesce(sum(sh.n), 0) AS shots
+          FROM runs r JOIN prog_valid p USING (program_id) LEFT JOIN sh USING (run_id) GROUP BY p.owner),
+byprog AS (SELECT owner, count(*) AS programs FROM prog_valid GROUP BY owner)"""], """
+SELECT p.owner, p.programs, coalesce(b.runs, 0) AS runs, CAST(coalesce(b.shots, 0) AS BIGINT) AS shots
+FROM byprog p LEFT JOIN byrun b ON p.owner IS NOT DISTINCT FROM b.owner""")
+
+TOP_PROGRAMS_BY_RUNS_SQL = V.sql([V.PROGRAMS], """
+SELECT CAST(row_number() OVER (ORDER BY runs DESC, program_id) AS INTEGER) AS rank, program_id, owner, runs
+FROM (SELECT program_id, count(*) AS runs FROM runs GROUP BY program_id) JOIN prog_valid USING (program_id)
+ORDER BY rank LIMIT 100""")
+
+OWNER_SESSIONS_SQL = V.sql([V.PROGRAMS, """
+o AS (SELECT p.owner, r.run_id, r.submitted_at FROM runs r JOIN prog_valid p USING (program_id) WHERE p.owner IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(submitted_at) OVER w IS NULL
+                       OR epoch_us(submitted_at) - epoch_us(lag(submitted_at) OVER w) > 1800000000 THEN 1 ELSE 0 END AS st
+      FROM o WINDOW w AS (PARTITION BY owner ORDER BY submitted_at, run_id)),
+s AS (SELECT *, sum(st) OVER (PARTITION BY owner ORDER BY submitted_at, run_id ROWS UNBOUNDED PRECEDING) AS session FROM g)"""], """
+SELECT owner, CAST(session AS INTEGER) AS session, min(submitted_at) AS started_at, max(submitted_at) AS ended_at,
+       count(*) AS runs FROM s GROUP BY owner, session""")
+
+DAILY_ACTIVE_OWNERS_SQL = V.sql([V.PROGRAMS], f"""
+SELECT backend, {V.utc_day("r.submitted_at")} AS day, count(*) AS runs, count(DISTINCT p.owner) AS owners
+FROM runs r JOIN prog_valid p USING (program_id) GROUP BY 1, 2""")

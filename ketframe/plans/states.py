@@ -18,6 +18,7 @@ from ketframe.operators.flags import distribution_report
 from ketframe.operators.ordering import stack_tables
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.operators.signals import signal_power
+from ketframe.plans import reference_views as V
 from ketframe.plans.outcomes import counts_from_shots, distribution
 from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.amplitudes import AMP_COLUMNS, clean_amplitudes
@@ -264,3 +265,115 @@ def stack_distributions(spark: SparkSession, base: str) -> DataFrame:
     obs = distribution(counts, cat).withColumn("source", F.lit("observed"))
     ide = statevector_report(finals(_amps(spark, base)), cat).withColumn("source", F.lit("ideal"))
     return stack_tables(obs, ide).select("source", "run_id", "bits", "probability")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_AMPS = [V.AMPLITUDES]
+_IDEAL = [V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, """
+ideal_p AS (SELECT f.run_id, cat.width, f.re * f.re + f.im * f.im AS p,
+                   CAST(list_sum(list_transform(generate_series(1, len(cat.measurements)),
+                        lambda j: ((f.basis >> cat.measurements[j]) & 1) << (j - 1))) AS BIGINT) AS outcome
+            FROM finals f JOIN catalog cat USING (run_id)),
+ideal AS (SELECT run_id, width, outcome, sum(p) AS p FROM ideal_p GROUP BY ALL)"""]
+_REPORT = "CAST(round(CAST(p AS DECIMAL(38, 18)), 4) AS DECIMAL(5, 4))"
+_OBS_REPORT = "CAST(round(CAST(c.share AS DECIMAL(38, 18)), 4) AS DECIMAL(5, 4))"
+_HW = """
+pick AS (SELECT program_id, min(run_id) AS ideal_run FROM catalog
+         WHERE backend = 'sim-statevector' AND run_id IN (SELECT run_id FROM finals) GROUP BY program_id),
+pideal AS (SELECT pick.program_id, pick.ideal_run, i.width, i.outcome, i.p FROM pick JOIN ideal i ON i.run_id = pick.ideal_run),
+hw AS (SELECT c.run_id, cat.program_id, c.outcome, c.shots, c.share FROM counts c JOIN catalog cat USING (run_id)
+       WHERE cat.kind = 'hardware' AND cat.program_id IN (SELECT program_id FROM pick)),
+hw_runs AS (SELECT DISTINCT run_id, program_id FROM hw),
+allo AS (SELECT run_id, program_id, outcome FROM hw
+         UNION SELECT r.run_id, r.program_id, p.outcome FROM hw_runs r JOIN pideal p USING (program_id)),
+x AS (SELECT a.run_id, a.program_id, coalesce(h.share, 0) AS s, coalesce(p.p, 0) AS q FROM allo a
+      LEFT JOIN hw h ON h.run_id = a.run_id AND h.outcome = a.outcome
+      LEFT JOIN pideal p ON p.program_id = a.program_id AND p.outcome = a.outcome),
+tvd AS (SELECT x.run_id, pick.ideal_run, 0.5 * sum(abs(s - q)) AS tvd, sum(least(s, q)) AS overlap
+        FROM x JOIN pick USING (program_id) GROUP BY x.run_id, pick.ideal_run),
+pw AS (SELECT DISTINCT program_id, width FROM pideal),
+grid AS (SELECT program_id, unnest(range(CAST(1 AS BIGINT) << width)) AS outcome FROM pw),
+dense AS (SELECT g.program_id, g.outcome, coalesce(p.p, 0) AS p FROM grid g LEFT JOIN pideal p USING (program_id, outcome)),
+med AS (SELECT program_id, median(p) AS m FROM dense GROUP BY program_id),
+heavy AS (SELECT d.program_id, d.outcome FROM dense d JOIN med USING (program_id) WHERE d.p > med.m),
+nh AS (SELECT program_id, count(*) AS n FROM heavy GROUP BY program_id),
+hop AS (SELECT h.run_id, coalesce(max(nh.n), 0) AS heavy_outputs,
+               sum(CASE WHEN hv.outcome IS NOT NULL THEN h.shots ELSE 0 END) / sum(h.shots) AS hop
+        FROM hw h LEFT JOIN heavy hv ON hv.program_id = h.program_id AND hv.outcome = h.outcome
+        LEFT JOIN nh ON nh.program_id = h.program_id GROUP BY h.run_id)"""
+_HW_ALL = _IDEAL + [V.SHOTS, _HW]
+
+CLEAN_AMPLITUDES_SQL = V.sql(_AMPS, "SELECT run_id, step, basis, re, im FROM clean")
+
+FINAL_STATES_SQL = V.sql(_AMPS, "SELECT run_id, step, basis, re, im, dumps FROM finals")
+
+STATE_NORM_CHECK_SQL = V.sql(_AMPS, """
+SELECT run_id, step, count(*) AS cells, sum(re * re + im * im) AS norm, max(sqrt(re * re + im * im)) AS peak,
+       avg(sqrt(re * re + im * im)) AS mean_magnitude, abs(sum(re * re + im * im) - 1) <= 1e-9 AS ok
+FROM clean GROUP BY run_id, step""")
+
+STATE_TO_ARRAY_SQL = V.sql(_AMPS + ["""
+sizes AS (SELECT run_id, step, max(basis) + 1 AS size FROM clean GROUP BY ALL),
+grid AS (SELECT run_id, step, size, unnest(range(size)) AS b FROM sizes)"""], """
+SELECT g.run_id, g.step, g.size, list({'re': coalesce(c.re, 0.0), 'im': coalesce(c.im, 0.0)} ORDER BY g.b) AS amplitudes
+FROM grid g LEFT JOIN clean c ON c.run_id = g.run_id AND c.step = g.step AND c.basis = g.b
+GROUP BY g.run_id, g.step, g.size""")
+
+NORMALIZE_GLOBAL_PHASE_SQL = V.sql(_AMPS + ["""
+piv AS (SELECT run_id, step, re AS pr, im AS pi_, sqrt(re * re + im * im) AS pm FROM clean
+        WHERE sqrt(re * re + im * im) >= 1e-12
+        QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY basis) = 1)"""], """
+SELECT c.run_id, c.step, c.basis,
+       CASE WHEN p.pm IS NULL THEN c.re ELSE (c.re * p.pr + c.im * p.pi_) / p.pm END AS re,
+       CASE WHEN p.pm IS NULL THEN c.im ELSE (c.im * p.pr - c.re * p.pi_) / p.pm END AS im
+FROM clean c LEFT JOIN piv p USING (run_id, step)""")
+
+STEP_OVERLAPS_SQL = V.sql(_AMPS + ["""
+pp AS (SELECT * FROM (SELECT run_id, step AS step_from, lead(step) OVER (PARTITION BY run_id ORDER BY step) AS step_to
+                      FROM valid_states) WHERE step_to IS NOT NULL),
+sa AS (SELECT p.run_id, p.step_from, p.step_to, c.basis, c.re, c.im FROM pp p JOIN clean c
+       ON c.run_id = p.run_id AND c.step = p.step_from),
+sb AS (SELECT p.run_id, p.step_from, p.step_to, c.basis, c.re, c.im FROM pp p JOIN clean c
+       ON c.run_id = p.run_id AND c.step = p.step_to),
+j AS (SELECT coalesce(sa.run_id, sb.run_id) AS run_id, coalesce(sa.step_from, sb.step_from) AS step_from,
+             coalesce(sa.step_to, sb.step_to) AS step_to, coalesce(sa.re, 0) AS ar, coalesce(sa.im, 0) AS ai,
+             coalesce(sb.re, 0) AS br, coalesce(sb.im, 0) AS bi
+      FROM sa FULL JOIN sb ON sa.run_id = sb.run_id AND sa.step_from = sb.step_from AND sa.basis = sb.basis),
+s AS (SELECT run_id, step_from, step_to, sum(ar * br + ai * bi) AS re, sum(ar * bi - ai * br) AS im,
+             sum((br - ar) * (br - ar) + (bi - ai) * (bi - ai)) AS d2 FROM j GROUP BY ALL)"""], """
+SELECT p.run_id, p.step_from, p.step_to, coalesce(re, 0) AS re, coalesce(im, 0) AS im,
+       coalesce(re, 0) * coalesce(re, 0) + coalesce(im, 0) * coalesce(im, 0) AS fidelity, sqrt(coalesce(d2, 0)) AS distance
+FROM pp p LEFT JOIN s USING (run_id, step_from, step_to)""")
+
+SAME_PROGRAM_STATE_AGREEMENT_SQL = V.sql(_AMPS + ["""
+f AS (SELECT r.program_id, fi.run_id, fi.basis, fi.re, fi.im FROM finals fi JOIN runs r USING (run_id)),
+ref AS (SELECT program_id, min(run_id) AS reference_run FROM f GROUP BY program_id HAVING count(DISTINCT run_id) >= 2),
+others AS (SELECT DISTINCT f.program_id, f.run_id, ref.reference_run FROM f JOIN ref USING (program_id)
+           WHERE f.run_id <> ref.reference_run),
+ip AS (SELECT o.run_id, sum(a.re * b.re + a.im * b.im) AS r, sum(a.re * b.im - a.im * b.re) AS i
+       FROM others o JOIN f a ON a.run_id = o.reference_run JOIN f b ON b.run_id = o.run_id AND b.basis = a.basis
+       GROUP BY o.run_id)"""], """
+SELECT o.program_id, o.run_id, o.reference_run, coalesce(r, 0) * coalesce(r, 0) + coalesce(i, 0) * coalesce(i, 0) AS fidelity,
+       coalesce(r, 0) * coalesce(r, 0) + coalesce(i, 0) * coalesce(i, 0) >= 1 - 1e-9 AS agree
+FROM others o LEFT JOIN ip USING (run_id)""")
+
+STATEVECTOR_DISTRIBUTION_SQL = V.sql(_IDEAL, f"""
+SELECT run_id, right(lpad(bin(outcome), 64, '0'), width) AS bits, {_REPORT} AS probability
+FROM ideal WHERE p > 0 AND {_REPORT} >= 0.0001""")
+
+HARDWARE_VS_IDEAL_TVD_SQL = V.sql(_HW_ALL, "SELECT run_id, ideal_run, tvd, overlap FROM tvd")
+
+HEAVY_OUTPUT_PROBABILITY_SQL = V.sql(_HW_ALL, "SELECT run_id, heavy_outputs, hop, hop > 2.0 / 3.0 AS passed FROM hop")
+
+BACKEND_FIDELITY_LEADERBOARD_SQL = V.sql(_HW_ALL, """
+SELECT backend, runs, mean_tvd, mean_hop, pass_rate, CAST(row_number() OVER (ORDER BY mean_tvd, backend) AS INTEGER) AS rank
+FROM (SELECT r.backend, count(*) AS runs, avg(t.tvd) AS mean_tvd, avg(h.hop) AS mean_hop,
+             avg(CASE WHEN h.hop > 2.0 / 3.0 THEN 1.0 ELSE 0.0 END) AS pass_rate
+      FROM tvd t JOIN hop h USING (run_id) JOIN runs r USING (run_id) GROUP BY r.backend)""")
+
+STACK_DISTRIBUTIONS_SQL = V.sql(_IDEAL + [V.SHOTS], f"""
+SELECT 'observed' AS source, c.run_id, right(lpad(bin(c.outcome), 64, '0'), cat.width) AS bits, {_OBS_REPORT} AS probability
+FROM counts c JOIN catalog cat USING (run_id) WHERE {_OBS_REPORT} >= 0.0001
+UNION ALL
+SELECT 'ideal', run_id, right(lpad(bin(outcome), 64, '0'), width), {_REPORT} FROM ideal WHERE p > 0 AND {_REPORT} >= 0.0001""")
