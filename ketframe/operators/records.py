@@ -69,9 +69,9 @@ def resolve_codes(log: DataFrame, catalog: DataFrame, on: Sequence[str] | str, u
         raise ValueError("unknown must be 'error' or 'drop'")
     cat = catalog.withColumn("_known", F.lit(True))
     j = log.join(F.broadcast(cat), on, "left")
-    return j.withColumn("_known", F.when(F.col("_known").isNull(),
-                                         F.raise_error(F.concat(F.lit("unknown code: "), F.concat_ws(",", *[F.col(c).cast("string") for c in on]))))
-                        .otherwise(F.col("_known"))).drop("_known")
+    # a filter is never pruned, so every row is checked even when no later column is read
+    message = F.concat(F.lit("unknown code: "), F.concat_ws(",", *[F.col(c).cast("string") for c in on]))
+    return j.filter(F.when(F.col("_known").isNull(), F.raise_error(message)).otherwise(F.lit(True))).drop("_known")
 
 
 def ordered_concat(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value: str, sep: str,
