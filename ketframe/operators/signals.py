@@ -68,10 +68,13 @@ def cross_correlate(a: DataFrame, b: DataFrame, on: Sequence[str], keys: Sequenc
 
     Returns the sum's parts plus its magnitude and phase: strength and phase
     offset of the two signals.  Only rows present on both sides contribute.
+    Grouping keys outside ``on`` are taken from whichever side has them.
     """
     on, keys = _keys(on), _keys(keys)
-    left = a.select(*on, F.col(re).alias("_ar"), F.col(im).alias("_ai"))
-    right = b.select(*on, F.col(re).alias("_br"), F.col(im).alias("_bi"))
+    extra_a = [k for k in keys if k not in on and k in a.columns]
+    extra_b = [k for k in keys if k not in on and k not in extra_a]
+    left = a.select(*on, *extra_a, F.col(re).alias("_ar"), F.col(im).alias("_ai"))
+    right = b.select(*on, *extra_b, F.col(re).alias("_br"), F.col(im).alias("_bi"))
     p = cx.mul((F.col("_ar"), F.col("_ai")), cx.conj((F.col("_br"), F.col("_bi"))))
     s = (left.join(right, on)
          .groupBy(*keys)

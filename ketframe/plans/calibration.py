@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
 from ketframe.functions.timeutil import epoch_seconds, utc_date, week_start
+from ketframe.operators.flags import missing_members
 from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.signals import harmonics
 from ketframe.plans import reference_views as V
@@ -78,10 +79,10 @@ def outliers(cal: DataFrame, factor: float = 3.0, ceiling: float = 0.25) -> Data
 
 def missing_qubits(cal: DataFrame) -> DataFrame:
     width = cal.groupBy("backend").agg((F.max("qubit") + 1).alias("_w"))
-    seen = cal.groupBy("backend", utc_date("measured_at").alias("day")).agg(F.collect_set("qubit").alias("_s"))
-    j = seen.join(width, "backend")
-    miss = F.array_sort(F.array_except(F.sequence(F.lit(0), F.col("_w") - 1), F.col("_s")))
-    return j.select("backend", "day", miss.alias("missing")).filter(F.size("missing") > 0)
+    days = cal.select("backend", "qubit", utc_date("measured_at").alias("day")).join(width, "backend")
+    m = missing_members(days, ["backend", "day"], "qubit", "_w")
+    return (m.select("backend", "day", F.transform("missing", lambda q: q.cast("int")).alias("missing"))
+            .filter(F.size("missing") > 0))
 
 
 def cycles(cal: DataFrame, period: float = 2_592_000.0, ks=(1, 2, 3)) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
 from ketframe.functions.text import strip
+from ketframe.operators.flags import pack_flags
 from ketframe.operators.linalg import propagate
-from ketframe.operators.records import LINE_BREAK, ordered_concat, split_records
+from ketframe.operators.records import LINE_BREAK, ordered_concat, resolve_codes, split_records
 from ketframe.plans import reference_views as V
 from ketframe.plans.gates import usable_library, validate_library
 from ketframe.sources.programs import valid_programs
@@ -95,9 +96,10 @@ def resolve(programs: DataFrame, library: DataFrame) -> DataFrame:
     Runnable: no quarantine reason applies and exactly one usable library
     row matches the opcode.
     """
-    c = classify_lines(programs, library).filter(F.col("reason").isNull() & (F.col("_matches") == 1))
-    u = F.broadcast(usable_library(library).select("opcode_key", "arity", "matrix"))
-    j = c.join(u, c["opcode"] == u["opcode_key"])
+    c = (classify_lines(programs, library).filter(F.col("reason").isNull() & (F.col("_matches") == 1))
+         .select("program_id", "step", "opcode", "_args"))
+    u = usable_library(library).select(F.col("opcode_key").alias("opcode"), "arity", "matrix")
+    j = resolve_codes(c, u, "opcode", unknown="drop")
     return j.select("program_id", "step", "opcode", _int_args(F.col("_args")).alias("args"), "arity", "matrix")
 
 
@@ -178,8 +180,7 @@ def depth(instr: DataFrame, programs: DataFrame) -> DataFrame:
 
 def usage_mask(instr: DataFrame, programs: DataFrame) -> DataFrame:
     """Bit mask of touched qubits for every valid program (0 when none)."""
-    used = (instr.select("program_id", F.explode("args").alias("q"))
-            .groupBy("program_id").agg(F.bit_or(B.one(F.col("q"))).alias("_m")))
+    used = pack_flags(instr.select("program_id", F.explode("args").alias("q")), ["program_id"], "q", out="_m")
     out = programs.select("program_id").join(used, "program_id", "left")
     m = F.coalesce("_m", F.lit(0).cast("long"))
     return out.select("program_id", m.alias("mask"), B.popcount(m).alias("used"))

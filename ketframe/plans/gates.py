@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import complex as cx
 from ketframe.functions.text import norm_code
+from ketframe.operators.reshape import matrix_to_cells
 from ketframe.plans import reference_views as V
 from ketframe.sources.tables import read_table
 
@@ -63,8 +64,7 @@ def gram_check(cells: DataFrame, keys: list[str], dim: DataFrame, tol: float = T
 def library_cells(library: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """All cells of the stored matrices, row and col from 0 (zeros included)."""
     keys = keys or ["opcode"]
-    rows = library.select(*keys, F.posexplode("matrix").alias("row", "_r"))
-    cells = rows.select(*keys, "row", F.posexplode("_r").alias("col", "_c"))
+    cells = matrix_to_cells(library, keys, "matrix", value="_c")
     return cells.select(*keys, F.col("row").cast("int").alias("row"), F.col("col").cast("int").alias("col"),
                         F.col("_c.re").alias("re"), F.col("_c.im").alias("im"))
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ketframe.functions import bits as B
-from ketframe.operators.flags import distribution_report
+from ketframe.operators.flags import distribution_report, marginalize
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.plans import reference_views as V
 from ketframe.plans.runs import distinct_estimate, run_catalog_of
@@ -52,7 +52,7 @@ def marginal(counts: DataFrame, catalog: DataFrame, bits: Sequence[int] = (0, 1)
     if not bits:
         raise ValueError("bits must not be empty")
     j = counts.join(catalog.select("run_id", "width"), "run_id").filter(F.col("width") > max(bits))
-    g = j.groupBy("run_id", B.gather(F.col("outcome"), bits).alias("value")).agg(F.sum("shots").alias("shots"))
+    g = marginalize(j, ["run_id"], "outcome", "shots", bits, out="value")
     return g.withColumn("share", F.col("shots") / F.sum("shots").over(Window.partitionBy("run_id")))
 
 

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from ketframe.functions.text import strip
 from ketframe.functions.timeutil import seconds_between, utc_date, week_start
+from ketframe.functions.timeutil import epoch_seconds
 from ketframe.operators.ordering import first_n
+from ketframe.operators.reshape import densify, rows_to_vector
+from ketframe.operators.signals import harmonics, to_signal
 from ketframe.plans import reference_views as V
 from ketframe.sources.programs import valid_programs
 from ketframe.sources.runlog import LIFECYCLE, TERMINAL, current_status, normalized_log
@@ -206,6 +209,31 @@ def active_owners(runs: DataFrame, programs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"), distinct_estimate("owner").alias("owners"))
 
 
+def daily_cycle(runs: DataFrame, period: float = 86_400.0, ks=(1, 2, 3)) -> DataFrame:
+    """Strength and phase of the daily rhythm of run submissions per backend.
+
+    Each submission is a unit signal at its time; harmonic k of the day gives
+    the relative strength of a k-per-day cycle (1 = all runs at the same time
+    of day) and the UTC hour of its first peak.
+    """
+    s = to_signal(runs.select("backend", epoch_seconds("submitted_at").alias("t"), F.lit(1.0).alias("one")), "one")
+    h = harmonics(s, ["backend"], "t", "re", period, ks)
+    peak = F.pmod(-F.col("phase") / (2 * 3.141592653589793), F.lit(1.0)) * (24.0 / F.col("k"))
+    return h.select("backend", F.col("k").cast("int"), "re", "im", (F.col("magnitude") / F.col("rows")).alias("strength"),
+                    "phase", peak.alias("peak_hour"), "rows")
+
+
+def hourly_profile(runs: DataFrame) -> DataFrame:
+    """Runs submitted per backend and UTC hour of day, as a 24-entry array with every hour present."""
+    hour = F.floor(F.pmod(F.unix_micros("submitted_at"), F.lit(86_400_000_000)) / HOUR_US).cast("long")
+    c = runs.groupBy("backend", hour.alias("hour")).agg(F.count(F.lit(1)).alias("runs"))
+    dense = densify(c, ["backend"], "hour", ["runs"], 24, fill=0)
+    arr = rows_to_vector(dense, ["backend"], "hour", "runs", out="runs_by_hour")
+    return arr.select("backend", F.transform("runs_by_hour", lambda x: x.cast("long")).alias("runs_by_hour"),
+                      F.aggregate("runs_by_hour", F.lit(0).cast("long"), lambda a, x: a + x).alias("runs"),
+                      (F.array_position("runs_by_hour", F.array_max("runs_by_hour")) - 1).cast("int").alias("peak_hour"))
+
+
 # ---------------------------------------------------------------- jobs over the service tables
 
 def run_status_current(spark: SparkSession, base: str) -> DataFrame:
@@ -261,6 +289,14 @@ def run_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return duration_quantiles(durations(read_table(spark, base, "run_log")), read_table(spark, base, "runs"))
 
 
+def submission_daily_cycle(spark: SparkSession, base: str) -> DataFrame:
+    return daily_cycle(read_table(spark, base, "runs"))
+
+
+def backend_hourly_profile(spark: SparkSession, base: str) -> DataFrame:
+    return hourly_profile(read_table(spark, base, "runs"))
+
+
 def daily_active_owners_approx(spark: SparkSession, base: str) -> DataFrame:
     progs = valid_programs(read_table(spark, base, "programs"))
     return active_owners(read_table(spark, base, "runs"), progs)
@@ -351,3 +387,19 @@ SELECT owner, CAST(session AS INTEGER) AS session, min(submitted_at) AS started_
 DAILY_ACTIVE_OWNERS_SQL = V.sql([V.PROGRAMS], f"""
 SELECT backend, {V.utc_day("r.submitted_at")} AS day, count(*) AS runs, count(DISTINCT p.owner) AS owners
 FROM runs r JOIN prog_valid p USING (program_id) GROUP BY 1, 2""")
+
+SUBMISSION_DAILY_CYCLE_SQL = """
+WITH h AS (SELECT backend, k, sum(cos(2 * pi() * k * t / 86400.0)) AS re, -sum(sin(2 * pi() * k * t / 86400.0)) AS im,
+                  count(*) AS n
+           FROM (SELECT backend, epoch_us(submitted_at) / 1e6 AS t FROM runs), (SELECT unnest([1, 2, 3]) AS k)
+           GROUP BY ALL)
+SELECT backend, CAST(k AS INTEGER) AS k, re, im, sqrt(re * re + im * im) / n AS strength, atan2(im, re) AS phase,
+       (((-atan2(im, re) / (2 * pi())) % 1.0 + 1.0) % 1.0) * 24.0 / k AS peak_hour, n AS rows FROM h"""
+
+BACKEND_HOURLY_PROFILE_SQL = """
+WITH c AS (SELECT backend, CAST(floor((epoch_us(submitted_at) % 86400000000) / 3600000000) AS BIGINT) AS hour,
+                  count(*) AS n FROM runs GROUP BY ALL),
+grid AS (SELECT b.backend, h.hour FROM (SELECT DISTINCT backend FROM runs) b, (SELECT unnest(range(24)) AS hour) h),
+d AS (SELECT g.backend, g.hour, coalesce(c.n, 0) AS n FROM grid g LEFT JOIN c USING (backend, hour))
+SELECT backend, list(n ORDER BY hour) AS runs_by_hour, sum(n) AS runs,
+       CAST(arg_min(hour, -n * 100 + hour) AS INTEGER) AS peak_hour FROM d GROUP BY backend"""

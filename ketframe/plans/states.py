@@ -16,8 +16,9 @@ from ketframe.functions import bits as B
 from ketframe.functions import complex as cx
 from ketframe.operators.flags import distribution_report
 from ketframe.operators.ordering import stack_tables
+from ketframe.operators.records import final_rows
 from ketframe.operators.reshape import rows_to_vector
-from ketframe.operators.signals import signal_power
+from ketframe.operators.signals import calibrate, cross_correlate, signal_power
 from ketframe.plans import reference_views as V
 from ketframe.plans.outcomes import counts_from_shots, distribution
 from ketframe.plans.runs import run_catalog_of
@@ -36,7 +37,7 @@ def valid_states(amplitudes: DataFrame) -> DataFrame:
 
 def finals(amplitudes: DataFrame) -> DataFrame:
     """Last valid state of each run with its number of valid states."""
-    last = valid_states(amplitudes).groupBy("run_id").agg(F.max("step").alias("step"), F.count(F.lit(1)).alias("dumps"))
+    last = final_rows(valid_states(amplitudes), ["run_id"], "step", count="dumps")
     cells = clean_amplitudes(amplitudes)
     return cells.join(last, ["run_id", "step"]).select("run_id", "step", "basis", "re", "im", "dumps")
 
@@ -61,12 +62,11 @@ def global_phase_removed(cells: DataFrame) -> DataFrame:
            .groupBy("run_id", "step").agg(F.min(F.struct("basis", "re", "im")).alias("p")))
     pr, pi = F.col("p.re"), F.col("p.im")
     mag = cx.magnitude((pr, pi))
-    unit = (pr / mag, pi / mag)
-    j = cells.join(piv, ["run_id", "step"], "left")
-    q = cx.div(a, unit)
-    has = F.col("p").isNotNull()
-    return j.select("run_id", "step", "basis", F.when(has, q[0]).otherwise(F.col("re")).alias("re"),
-                    F.when(has, q[1]).otherwise(F.col("im")).alias("im"))
+    units = piv.select("run_id", "step", (pr / mag).alias("re"), (pi / mag).alias("im"))
+    cols = ["run_id", "step", "basis", "re", "im"]
+    divided = calibrate(cells.select(*cols), units, ["run_id", "step"]).select(*cols)
+    # a state with no amplitude above the pivot threshold keeps its values
+    return divided.unionByName(cells.select(*cols).join(units.select("run_id", "step"), ["run_id", "step"], "left_anti"))
 
 
 def overlaps(amplitudes: DataFrame) -> DataFrame:
@@ -111,9 +111,11 @@ def agreement(final: DataFrame, runs: DataFrame, tol: float = 1e-9) -> DataFrame
               .join(ref, ["program_id", "reference_run"]))
     others = (f.select("program_id", "run_id").distinct().join(ref, "program_id")
               .filter(F.col("run_id") != F.col("reference_run")))
-    j = f.join(rcells, ["program_id", "basis"]).filter(F.col("run_id") != F.col("reference_run"))
-    ip = cx.mul(cx.conj((F.col("rr"), F.col("ri"))), (F.col("re"), F.col("im")))
-    s = j.groupBy("program_id", "run_id", "reference_run").agg(F.sum(ip[0]).alias("_r"), F.sum(ip[1]).alias("_i"))
+    amps = f.join(ref, "program_id").filter(F.col("run_id") != F.col("reference_run"))
+    refs = rcells.select("program_id", "reference_run", "basis", F.col("rr").alias("re"), F.col("ri").alias("im"))
+    # |sum(amp * conj(ref))| equals |sum(conj(ref) * amp)|, the overlap magnitude
+    s = cross_correlate(amps, refs, ["program_id", "reference_run", "basis"], ["program_id", "run_id", "reference_run"])
+    s = s.select("program_id", "run_id", "reference_run", F.col("re").alias("_r"), F.col("im").alias("_i"))
     out = others.join(s, ["program_id", "run_id", "reference_run"], "left")
     fid = F.coalesce("_r", F.lit(0.0)) ** 2 + F.coalesce("_i", F.lit(0.0)) ** 2
     return out.select("program_id", "run_id", "reference_run", fid.alias("fidelity"), (fid >= 1 - tol).alias("agree"))

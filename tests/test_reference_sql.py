@@ -39,6 +39,8 @@ CASES = [
     (runs.top_programs_by_runs, runs.TOP_PROGRAMS_BY_RUNS_SQL),
     (runs.owner_sessions, runs.OWNER_SESSIONS_SQL),
     (runs.daily_active_owners_approx, runs.DAILY_ACTIVE_OWNERS_SQL),
+    (runs.submission_daily_cycle, runs.SUBMISSION_DAILY_CYCLE_SQL),
+    (runs.backend_hourly_profile, runs.BACKEND_HOURLY_PROFILE_SQL),
     (outcomes.ingest_shots, outcomes.INGEST_SHOTS_SQL),
     (outcomes.outcome_counts, outcomes.OUTCOME_COUNTS_SQL),
     (outcomes.outcome_distribution, outcomes.OUTCOME_DISTRIBUTION_SQL),
