@@ -137,12 +137,22 @@ def drift_forecast(cal: DataFrame, window_days: int = 14) -> DataFrame:
                     F.col("p01_mean_n").alias("days"), *out)
 
 
-def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs: float = 1e-6) -> DataFrame:
-    """Readout-corrected shares: the per-bit inverse confusion applied bit by bit.
-
-    The inverse of a tensor product is the product of the per-bit inverses,
-    so bit j is corrected with one join against that run's 2x2 inverse and a
-    grouped sum; vectors of all runs advance together, one bit per step.
+def _bit_factor(inv: dict, t: int, g):
+    """Entry [t][g] of one bit's inverse confusion; identity when the run has no such bit."""
+    entry = F.when(g == 0, inv[(t, 0)]).otherwise(inv[(t, 1)])
+    ident = F.when(g == t, F.lit(1.0)).otherwise(F.lit(0.0))
+    return F.when(inv[(0, 0)].isNull(), ident).otherwise(entry)
+
+
+def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs: float = 1e-6,
+             bits_per_step: int = 2) -> DataFrame:
+    """Readout-corrected shares: the per-bit inverse confusion applied a few bits per step.
+
+    The inverse of a tensor product is the product of the per-bit inverses.
+    Each step joins the vectors of all runs with their runs' 2x2 inverses for
+    ``bits_per_step`` bits and sends every entry to the 2^k settings of those
+    bits, then sums per run and outcome.  Two bits per step halve the number of
+    shuffles against one bit per step for the same number of products.
     """
     hw = catalog.filter(F.col("kind") == "hardware").select("run_id", "width")
     cb = cal_bits.select("run_id", "bit", "p01", "p10")
@@ -151,28 +161,40 @@ def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs
     runs = hw.join(have, "run_id").filter(F.col("_nb") == F.col("width")).join(bad, "run_id", "left_anti")
     obs = counts.join(runs.select("run_id"), "run_id").select("run_id", "outcome", F.col("share").alias("v"))
     det = 1 - F.col("p01") - F.col("p10")
-    # inverse of [[1-p01, p10], [p01, 1-p10]] indexed [read bit r][true bit t] for target t from read r
+    # inverse of [[1-p01, p10], [p01, 1-p10]], entry [true bit t][read bit g]
     inv = cb.join(runs.select("run_id"), "run_id").select(
         "run_id", "bit", ((1 - F.col("p10")) / det).alias("i00"), (-F.col("p10") / det).alias("i01"),
         (-F.col("p01") / det).alias("i10"), ((1 - F.col("p01")) / det).alias("i11"))
+    # both inputs are read once per step, so they are materialized before the loop
+    obs = cut_lineage(obs)
+    inv = cut_lineage(inv)
     max_w = runs.agg(F.max("width")).first()[0] or 0
     v = obs
-    for j in range(max_w):
-        b = B.bit_of(F.col("outcome"), j)
-        cleared = F.col("outcome").bitwiseAND(F.lit(~(1 << j) & ((1 << 63) - 1)))
-        row = v.join(F.broadcast(inv.filter(F.col("bit") == j).drop("bit")), "run_id", "left")
-        # each entry sends its value to both settings of bit j; runs narrower than j pass through
-        targets = F.when(F.col("i00").isNull(), F.array(F.struct(F.col("outcome").alias("o"), F.col("v").alias("x"))))\
-            .otherwise(F.array(
-                F.struct(cleared.alias("o"), (F.col("v") * F.when(b == 0, F.col("i00")).otherwise(F.col("i01"))).alias("x")),
-                F.struct(cleared.bitwiseOR(F.lit(1 << j)).alias("o"),
-                         (F.col("v") * F.when(b == 0, F.col("i10")).otherwise(F.col("i11"))).alias("x"))))
-        v = (row.select("run_id", F.explode(targets).alias("t"))
+    for step, j0 in enumerate(range(0, max_w, bits_per_step), start=1):
+        chunk = list(range(j0, min(j0 + bits_per_step, max_w)))
+        names = {(j, t, g): f"_m{j}_{t}{g}" for j in chunk for t in (0, 1) for g in (0, 1)}
+        per_run = inv.filter(F.col("bit").isin(chunk)).groupBy("run_id").agg(
+            *[F.max(F.when(F.col("bit") == j, F.col(f"i{t}{g}"))).alias(n) for (j, t, g), n in names.items()])
+        row = v.join(per_run, "run_id", "left")
+        o = F.col("outcome")
+        cleared = B.clear(o, chunk)
+        targets = []
+        for t in range(2 ** len(chunk)):
+            coef, tgt = F.lit(1.0), cleared
+            for m, j in enumerate(chunk):
+                tb = (t >> m) & 1
+                entries = {(a, b): F.col(names[(j, a, b)]) for a in (0, 1) for b in (0, 1)}
+                coef = coef * _bit_factor(entries, tb, B.bit_of(o, j))
+                if tb:
+                    tgt = tgt.bitwiseOR(F.lit(1 << j))
+            targets.append(F.struct(tgt.alias("o"), (F.col("v") * coef).alias("x")))
+        spread = F.filter(F.array(*targets), lambda e: e["x"] != 0)
+        v = (row.select("run_id", F.explode(spread).alias("t"))
              .groupBy("run_id", F.col("t.o").alias("outcome")).agg(F.sum("t.x").alias("v")))
-        if (j + 1) % 4 == 0 and j + 1 < max_w:
+        if step % 3 == 0 and chunk[-1] + 1 < max_w:
             v = cut_lineage(v)
     out = v.filter(F.abs(F.col("v")) >= min_abs).join(
-        counts.select("run_id", "outcome", F.col("share").alias("observed")), ["run_id", "outcome"], "left")
+        obs.select("run_id", "outcome", F.col("v").alias("observed")), ["run_id", "outcome"], "left")
     return out.select("run_id", "outcome", F.coalesce("observed", F.lit(0.0)).alias("observed"), F.col("v").alias("corrected"))
 
 
