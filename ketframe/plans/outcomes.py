@@ -151,17 +151,25 @@ def frequent(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("share") >= min_share).select("run_id", "outcome", "shots")
 
 
-def sample(valid: DataFrame, k: int = 100, seed: int = 17) -> DataFrame:
+def sample(valid: DataFrame, k: int = 100, seed: int = 17, buckets: int = 64) -> DataFrame:
     """``min(k, n)`` shots per run, each equally likely.
 
-    Shots are ranked by a seeded hash of ``(run_id, shot)``; the limit on the
-    row number lets Spark keep only k rows per run in every task before the
-    shuffle, so even the largest run costs k rows of exchange per task.
+    Shots are ranked by a seeded hash of ``(run_id, shot)``.  The ranking runs
+    in two levels so that no run, however many shots it has, is ranked in one
+    task: first the k smallest keys within each of ``buckets`` slices of a run
+    (an exchange on run and slice, with a per-task pre-limit before it), then
+    the k smallest among those at most ``k * buckets`` candidates per run.
+    The run's k smallest keys are always among the candidates.
     """
     key = F.xxhash64(F.col("run_id"), F.col("shot"), F.lit(seed))
-    w = Window.partitionBy("run_id").orderBy(key, "shot")
-    return (valid.select("run_id", "shot", "outcome", "measured_at").withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= k).drop("_r"))
+    v = valid.select("run_id", "shot", "outcome", "measured_at", key.alias("_key"))
+    # an explicit exchange on (run, slice): partitioning by run alone would keep a heavy run in one task
+    v = v.withColumn("_slice", F.pmod(F.col("_key"), F.lit(buckets))).repartition("run_id", "_slice")
+    in_slice = Window.partitionBy("run_id", "_slice").orderBy("_key", "shot")
+    cand = v.withColumn("_r", F.row_number().over(in_slice)).filter(F.col("_r") <= k)
+    in_run = Window.partitionBy("run_id").orderBy("_key", "shot")
+    out = cand.withColumn("_r", F.row_number().over(in_run)).filter(F.col("_r") <= k)
+    return out.select("run_id", "shot", "outcome", "measured_at")
 
 
 BOOT_SCHEMA = T.StructType([
