@@ -135,8 +135,8 @@ def harmonics(df: DataFrame, keys: Sequence[str], t: str | Column, v: str | Colu
                   F.explode(F.array(*[F.lit(k) for k in ks])).alias("k"))
     arg = (F.lit(-decay) * F.col("_t") / period, -cx.TWO_PI * F.col("k") * F.col("_t") / period)
     term = cx.scale(cx.exp(arg), F.col("_v"))
-    s = x.groupBy(*keys, "k").agg(
-        F.sum(term[0]).alias("re"), F.sum(term[1]).alias("im"), F.count(F.col("_v")).alias("rows"))
+    s = complex_sum(x.select(*keys, "k", term[0].alias("re"), term[1].alias("im")), [*keys, "k"])
+    s = s.select(*keys, "k", "re", "im", F.col("n").alias("rows"))
     zs = (F.col("re"), F.col("im"))
     return s.withColumns({"magnitude": cx.magnitude(zs), "phase": cx.phase(zs)})
 

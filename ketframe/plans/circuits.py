@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
 from ketframe.functions.text import strip
-from ketframe.operators.flags import pack_flags
+from ketframe.operators.flags import pack_flags, unpack_flags
 from ketframe.operators.linalg import propagate
-from ketframe.operators.records import LINE_BREAK, ordered_concat, resolve_codes, split_records
+from ketframe.operators.records import LINE_BREAK, extract_records, ordered_concat, resolve_codes, split_records
 from ketframe.plans import reference_views as V
 from ketframe.plans.gates import usable_library, validate_library
 from ketframe.sources.programs import valid_programs
@@ -61,8 +61,9 @@ def _int_args(c):
 
 def parse_programs(programs: DataFrame) -> DataFrame:
     """Instruction rows ``program_id, step, opcode, args`` of valid programs."""
-    p = _with_instruction(program_lines(programs)).filter("_instr")
-    return p.select("program_id", "step", "opcode", _int_args(F.col("_args")).alias("args"))
+    rec = extract_records(program_lines(programs), ["program_id"], "line", INSTRUCTION, ARG_SEP,
+                          name="opcode", keep=["step"])
+    return rec.select("program_id", "step", F.upper("opcode").alias("opcode"), "args")
 
 
 def _library_keys(library: DataFrame) -> DataFrame:
@@ -225,8 +226,7 @@ def components(graph: DataFrame, masks: DataFrame) -> DataFrame:
         return F.transform(lab, lambda v: F.when(v == hi, lo).otherwise(v))
 
     lab = F.aggregate(F.coalesce("_e", F.array().cast("array<struct<qubit_a:int,qubit_b:int>>")), start, merge)
-    used = F.filter(F.sequence(F.lit(0), F.lit(B.MAX_BIT)), lambda q: B.bit_of(F.col("mask"), q) == 1)
-    rows = m.select("program_id", lab.alias("_lab"), F.explode(used).alias("qubit"))
+    rows = unpack_flags(m.withColumn("_lab", lab), ["program_id", "_lab"], "mask", B.MAX_BIT + 1, out="qubit")
     rows = rows.withColumn("component", F.get(F.col("_lab"), F.col("qubit")))
     size = rows.groupBy("program_id", "component").agg(F.count(F.lit(1)).cast("int").alias("size"))
     return rows.select("program_id", F.col("qubit").cast("int"), F.col("component").cast("int")).join(
