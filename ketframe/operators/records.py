@@ -75,17 +75,21 @@ def resolve_codes(log: DataFrame, catalog: DataFrame, on: Sequence[str] | str, u
 
 
 def ordered_concat(df: DataFrame, keys: Sequence[str], order: Sequence[str] | str, value: str, sep: str,
-                   out: str | None = None) -> DataFrame:
+                   out: str | None = None, count: str | None = None) -> DataFrame:
     """Join each key's values into one string in the given order.
 
     Values are collected with their sort key and sorted inside the group, so
     the result does not depend on shuffle order.  NULL values are skipped.
+    With ``count`` the number of rows per key comes from the same aggregate.
     """
     keys, order = _keys(keys), _keys(order)
     out = out or value
     entry = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(value).alias("_v"))
-    g = df.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_e"))
-    return g.select(*keys, F.array_join(F.transform("_e", lambda e: e["_v"]), sep).alias(out))
+    aggs = [F.array_sort(F.collect_list(entry)).alias("_e")]
+    if count:
+        aggs.append(F.count(F.lit(1)).cast("int").alias(count))
+    g = df.groupBy(*keys).agg(*aggs)
+    return g.select(*keys, F.array_join(F.transform("_e", lambda e: e["_v"]), sep).alias(out), *([count] if count else []))
 
 
 def final_rows(df: DataFrame, keys: Sequence[str], step: str, count: str = "steps") -> DataFrame:

@@ -120,9 +120,7 @@ def canonical_text(instr: DataFrame) -> DataFrame:
     entry = F.concat(F.col("opcode"), F.lit(": "), F.array_join(F.transform("args", lambda x: x.cast("string")), ","),
                      F.lit(";"))
     e = instr.select("program_id", "step", entry.alias("entry"))
-    text = ordered_concat(e, ["program_id"], ["step"], "entry", "\n", out="text")
-    n = e.groupBy("program_id").agg(F.count(F.lit(1)).cast("int").alias("n_instructions"))
-    return text.join(n, "program_id")
+    return ordered_concat(e, ["program_id"], ["step"], "entry", "\n", out="text", count="n_instructions")
 
 
 def duplicate_groups(texts: DataFrame, programs: DataFrame) -> DataFrame:
