@@ -203,10 +203,29 @@ def distinct_estimate(col: str, lg_k: int = 14):
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
+def hybrid_distinct(df: DataFrame, keys: list[str], col: str, out: str, exact_below: int = 10_000,
+                    extra=()) -> DataFrame:
+    """Distinct count of ``col`` per key: a sketch for large groups, exact for small ones.
+
+    Every group gets an HLL estimate in one pass.  Groups estimated below
+    ``exact_below`` (far above the sketch's error at that size) are then
+    counted exactly over their own rows only, selected by a semi-join, so a
+    huge group never pays for an exact distinct count.
+    """
+    sk = df.groupBy(*keys).agg(distinct_estimate(col).alias("_est"), *extra)
+    small = sk.filter(F.col("_est") < exact_below).select(*keys)
+    exact = (df.join(small, keys, "left_semi").filter(F.col(col).isNotNull())
+             .groupBy(*keys).agg(F.countDistinct(col).alias("_exact")))
+    j = sk.join(exact, keys, "left")
+    est = F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
+    return j.withColumn(out, est.cast("long")).drop("_est", "_exact")
+
+
 def active_owners(runs: DataFrame, programs: DataFrame) -> DataFrame:
     j = runs.select("program_id", "backend", "submitted_at").join(programs.select("program_id", "owner"), "program_id")
-    return j.groupBy("backend", utc_date("submitted_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("runs"), distinct_estimate("owner").alias("owners"))
+    j = j.withColumn("day", utc_date("submitted_at"))
+    return hybrid_distinct(j, ["backend", "day"], "owner", "owners", extra=[F.count(F.lit(1)).alias("runs")]).select(
+        "backend", "day", "runs", "owners")
 
 
 def daily_cycle(runs: DataFrame, period: float = 86_400.0, ks=(1, 2, 3)) -> DataFrame:
