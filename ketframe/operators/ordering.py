@@ -30,11 +30,17 @@ def first_n(df: DataFrame, order: Sequence, n: int | None = None) -> DataFrame:
     return out.limit(n) if n is not None else out
 
 
+def _is_complex(t: T.DataType) -> bool:
+    return isinstance(t, T.StructType) and [f.name for f in t.fields] == ["re", "im"]
+
+
 def stack_tables(*dfs: DataFrame) -> DataFrame:
     """Append tables by column name, keeping duplicates.
 
     A column missing from one input is filled with NULL.  A numeric column
-    is widened to double when another input has it as double.
+    is widened to double when another input has it as double, and lifted to
+    a complex ``struct<re, im>`` (imaginary part 0) when another input has it
+    complex.
     """
     if not dfs:
         raise ValueError("nothing to stack")
@@ -44,11 +50,23 @@ def stack_tables(*dfs: DataFrame) -> DataFrame:
             prev = types.get(f.name)
             if prev is None:
                 types[f.name] = f.dataType
+            elif prev != f.dataType and _is_complex(f.dataType) and isinstance(prev, T.NumericType):
+                types[f.name] = f.dataType
             elif prev != f.dataType and isinstance(prev, T.NumericType) and isinstance(f.dataType, T.NumericType):
                 types[f.name] = T.DoubleType()
     out = None
     for d in dfs:
-        cols = [(F.col(c).cast(t) if c in d.columns else F.lit(None).cast(t)).alias(c) for c, t in types.items()]
+        present = {f.name: f.dataType for f in d.schema.fields}
+
+        def fit(c, t):
+            if c not in present:
+                return F.lit(None).cast(t)
+            if _is_complex(t) and isinstance(present[c], T.NumericType):
+                v = F.col(c).cast("double")
+                return F.when(v.isNull(), F.lit(None)).otherwise(
+                    F.struct(v.alias("re"), F.lit(0.0).alias("im"))).cast(t)
+            return F.col(c).cast(t)
+        cols = [fit(c, t).alias(c) for c, t in types.items()]
         s = d.select(*cols)
         out = s if out is None else out.unionByName(s)
     return out

@@ -218,6 +218,9 @@ def test_first_n_and_stack_tables(spark):
     b = spark.createDataFrame([(1, 2.5)], "k int, n double")
     s = op.stack_tables(a, b)
     assert s.schema["n"].dataType.typeName() == "double" and s.count() == 2
+    c = spark.createDataFrame([(2, (1.0, -1.0))], "k int, n struct<re: double, im: double>")
+    lifted = sorted((r["k"], tuple(r["n"])) for r in op.stack_tables(a, c).collect())
+    assert lifted == [(1, (2.0, 0.0)), (2, (1.0, -1.0))]
 
 
 def test_plans_have_no_python_evaluation(spark):
