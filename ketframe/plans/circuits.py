@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ketframe.functions import bits as B
 from ketframe.functions.text import strip
 from ketframe.operators.flags import pack_flags, unpack_flags
-from ketframe.operators.linalg import propagate
+from ketframe.operators.linalg import cut_lineage, propagate
 from ketframe.operators.records import LINE_BREAK, extract_records, ordered_concat, resolve_codes, split_records
 from ketframe.plans import reference_views as V
 from ketframe.plans.gates import usable_library, validate_library
@@ -283,6 +283,8 @@ def near_duplicates(texts: DataFrame, threshold_num: int = 4, threshold_den: int
     exactly with integer arithmetic.
     """
     t, d = threshold_num, threshold_den
+    # the texts feed three branches below; materialize them once instead of re-parsing every program per branch
+    texts = cut_lineage(texts.select("program_id", "text"))
     sets = texts.select("program_id", "text",
                         F.array_sort(F.array_distinct(F.split("text", "\n"))).alias("tokens"))
     distinct_sets = sets.select("tokens").distinct().withColumn("set_id", F.xxhash64("tokens"))
@@ -372,7 +374,8 @@ def qubit_interaction_graph(spark: SparkSession, base: str) -> DataFrame:
 
 def interaction_components(spark: SparkSession, base: str) -> DataFrame:
     progs, lib = _inputs(spark, base)
-    instr = resolve(progs, lib)
+    # the instructions feed both the pair graph and the usage masks
+    instr = cut_lineage(resolve(progs, lib).select("program_id", "args", "arity"))
     return components(interaction_graph(instr), usage_mask(instr, progs))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ketframe.functions import bits as B
 from ketframe.functions import complex as cx
 from ketframe.operators.flags import distribution_report
+from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.ordering import stack_tables
 from ketframe.operators.records import final_rows
 from ketframe.operators.reshape import rows_to_vector
@@ -258,6 +259,8 @@ def heavy_output_probability(spark: SparkSession, base: str) -> DataFrame:
 
 def backend_fidelity_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     c, cat, fin = _hw_inputs(spark, base)
+    # both scores read the counts and the final states; compute each once
+    c, fin = cut_lineage(c), cut_lineage(fin)
     return leaderboard(tvd(c, cat, fin), heavy_output(c, cat, fin), read_table(spark, base, "runs"))
 
 
