@@ -44,7 +44,9 @@ def asof(hw_bits: DataFrame, cal: DataFrame) -> DataFrame:
     left = hw_bits.withColumn("day", utc_date("t"))
     cond = ((left["backend"] == iv["backend"]) & (left["qubit"] == iv["qubit"]) & (left["day"] == iv["day"])
             & (iv["measured_at"] <= left["t"]) & (iv["_next"].isNull() | (left["t"] < iv["_next"])))
-    j = left.join(F.broadcast(iv), cond, "left")
+    # the intervals grow with qubits times days, so the join side is left to adaptive execution, which
+    # broadcasts it only when it is small at runtime and otherwise splits skewed days of the left side
+    j = left.join(iv, cond, "left")
     return j.select(left["*"], *[iv[c] for c in ("measured_at", "p01", "p10", "t1_us", "t2_us")]).drop("day")
 
 
@@ -55,7 +57,8 @@ def run_bits(catalog: DataFrame) -> DataFrame:
 
 
 def calibration_at_submit(catalog: DataFrame, cal: DataFrame) -> DataFrame:
-    a = asof(run_bits(catalog), cal)
+    # the bits are read twice (horizon and join); materialize them so the catalog is built once
+    a = asof(cut_lineage(run_bits(catalog)), cal)
     return a.select("run_id", F.col("bit").cast("int"), F.col("qubit").cast("int"), "measured_at", "p01", "p10",
                     "t1_us", "t2_us")
 
@@ -156,19 +159,19 @@ def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs
     """
     hw = catalog.filter(F.col("kind") == "hardware").select("run_id", "width")
     cb = cal_bits.select("run_id", "bit", "p01", "p10")
-    bad = cb.filter(F.col("p01").isNull() | F.col("p10").isNull() | (F.col("p01") + F.col("p10") == 1.0)).select("run_id")
-    have = cb.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"))
-    runs = hw.join(have, "run_id").filter(F.col("_nb") == F.col("width")).join(bad, "run_id", "left_anti")
-    obs = counts.join(runs.select("run_id"), "run_id").select("run_id", "outcome", F.col("share").alias("v"))
+    unusable = F.col("p01").isNull() | F.col("p10").isNull() | (F.col("p01") + F.col("p10") == 1.0)
+    # a run is corrected only when every measured bit has a usable calibration
+    per_run = cb.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"), F.max(unusable.cast("int")).alias("_bad"))
+    runs = hw.join(per_run, "run_id").filter((F.col("_nb") == F.col("width")) & (F.col("_bad") == 0))
     det = 1 - F.col("p01") - F.col("p10")
-    # inverse of [[1-p01, p10], [p01, 1-p10]], entry [true bit t][read bit g]
-    inv = cb.join(runs.select("run_id"), "run_id").select(
-        "run_id", "bit", ((1 - F.col("p10")) / det).alias("i00"), (-F.col("p10") / det).alias("i01"),
-        (-F.col("p01") / det).alias("i10"), ((1 - F.col("p01")) / det).alias("i11"))
-    # both inputs are read once per step, so they are materialized before the loop
-    obs = cut_lineage(obs)
-    inv = cut_lineage(inv)
-    max_w = runs.agg(F.max("width")).first()[0] or 0
+    # inverse of [[1-p01, p10], [p01, 1-p10]], entry [true bit t][read bit g]; materialized once, since the
+    # loop reads it every step and the kept runs and the widest register are derived from it
+    inv = cut_lineage(cb.join(runs.select("run_id", "width"), "run_id").select(
+        "run_id", "width", "bit", ((1 - F.col("p10")) / det).alias("i00"), (-F.col("p10") / det).alias("i01"),
+        (-F.col("p01") / det).alias("i10"), ((1 - F.col("p01")) / det).alias("i11")))
+    max_w = inv.agg(F.max("width")).first()[0] or 0
+    kept = inv.filter(F.col("bit") == 0).select("run_id")
+    obs = cut_lineage(counts.join(kept, "run_id", "left_semi").select("run_id", "outcome", F.col("share").alias("v")))
     v = obs
     for step, j0 in enumerate(range(0, max_w, bits_per_step), start=1):
         chunk = list(range(j0, min(j0 + bits_per_step, max_w)))
@@ -233,7 +236,8 @@ def calibration_drift_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 
 def readout_error_mitigation(spark: SparkSession, base: str) -> DataFrame:
-    cat = run_catalog_of(spark, base)
+    # the catalog feeds the counts, the hardware filter and the calibration lookup; build it once
+    cat = cut_lineage(run_catalog_of(spark, base))
     counts = counts_from_shots(read_table(spark, base, "shots"), cat)
     return mitigate(counts, cat, calibration_at_submit(cat, _cal(spark, base)))
 

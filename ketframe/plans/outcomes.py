@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from ketframe.functions import bits as B
 from ketframe.operators.flags import distribution_report, marginalize
+from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.plans import reference_views as V
 from ketframe.plans.runs import hybrid_distinct, run_catalog_of
@@ -222,7 +223,8 @@ def bootstrap(counts: DataFrame, replicates: int = 200, level: float = 0.95, see
 # ---------------------------------------------------------------- jobs over the service tables
 
 def _counts_and_catalog(spark: SparkSession, base: str):
-    cat = run_catalog_of(spark, base)
+    # the catalog feeds the counts and the job's own join; materialize it once
+    cat = cut_lineage(run_catalog_of(spark, base))
     return outcome_counts_of(spark, base, cat), cat
 
 

@@ -155,7 +155,7 @@ def tvd(counts: DataFrame, catalog: DataFrame, final: DataFrame) -> DataFrame:
     Outcomes seen only in the ideal add ``P_total - sum of matched p``, so the
     ideal is never replicated per hardware run.
     """
-    ideal = ideal_per_program(final, catalog)
+    ideal = cut_lineage(ideal_per_program(final, catalog))
     totals = ideal.groupBy("program_id", "ideal_run").agg(F.sum("p").alias("_ptot"))
     hw = _hardware_counts(counts, catalog).join(totals, "program_id")
     j = hw.join(ideal.select("program_id", "outcome", "p"), ["program_id", "outcome"], "left")
@@ -172,7 +172,8 @@ def heavy_output(counts: DataFrame, catalog: DataFrame, final: DataFrame) -> Dat
     middle ranks are located among the sorted non-zero probabilities by
     offsetting with the number of zeros.
     """
-    ideal = ideal_per_program(final, catalog).filter(F.col("p") > 0)
+    # the ideal distribution feeds the ranks, the zero counts, the heavy set and the program filter
+    ideal = cut_lineage(ideal_per_program(final, catalog).filter(F.col("p") > 0))
     w = Window.partitionBy("program_id").orderBy("p")
     r = ideal.withColumn("_rank", F.row_number().over(w).cast("long") - 1)
     k = ideal.groupBy("program_id", "width").agg(F.count(F.lit(1)).alias("_k"))
@@ -236,7 +237,8 @@ def step_overlaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def same_program_state_agreement(spark: SparkSession, base: str) -> DataFrame:
-    return agreement(finals(_amps(spark, base)), read_table(spark, base, "runs"))
+    # the final states feed the reference pick, the reference cells and the compared cells; build them once
+    return agreement(cut_lineage(finals(_amps(spark, base))), read_table(spark, base, "runs"))
 
 
 def statevector_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -244,9 +246,11 @@ def statevector_distribution(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _hw_inputs(spark: SparkSession, base: str):
-    cat = run_catalog_of(spark, base)
+    # the catalog and the final states each feed several branches (ideal pick, ideal probabilities, hardware
+    # counts); materialize both once instead of recomputing them per branch
+    cat = cut_lineage(run_catalog_of(spark, base))
     counts = counts_from_shots(read_table(spark, base, "shots"), cat)
-    return counts, cat, finals(_amps(spark, base))
+    return counts, cat, cut_lineage(finals(_amps(spark, base)))
 
 
 def hardware_vs_ideal_tvd(spark: SparkSession, base: str) -> DataFrame:
@@ -259,8 +263,8 @@ def heavy_output_probability(spark: SparkSession, base: str) -> DataFrame:
 
 def backend_fidelity_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     c, cat, fin = _hw_inputs(spark, base)
-    # both scores read the counts and the final states; compute each once
-    c, fin = cut_lineage(c), cut_lineage(fin)
+    # both scores read the counts; compute them once
+    c = cut_lineage(c)
     return leaderboard(tvd(c, cat, fin), heavy_output(c, cat, fin), read_table(spark, base, "runs"))
 
 
