@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def first_n(df: DataFrame, order: Sequence, n: int | None = None) -> DataFrame:
-    """Multi-key sort, NULLs last, with an optional limit.
-
-    Entries of ``order`` are column names (ascending), ``('name', 'desc')``
-    pairs or Columns.  With ``n`` Spark plans a top-k that keeps only n rows
-    per partition before the final merge.
-    """
+def _order_columns(order: Sequence) -> list:
+    """Sort columns from names (ascending), ``('name', 'desc')`` pairs or Columns; NULLs last."""
     cols = []
     for o in order:
         if isinstance(o, tuple):
@@ -26,10 +21,46 @@ def first_n(df: DataFrame, order: Sequence, n: int | None = None) -> DataFrame:
             cols.append(F.col(o).asc_nulls_last())
         else:
             cols.append(o)
-    out = df.orderBy(*cols)
+    return cols
+
+
+def first_n(df: DataFrame, order: Sequence, n: int | None = None) -> DataFrame:
+    """Multi-key sort, NULLs last, with an optional limit.
+
+    Entries of ``order`` are column names (ascending), ``('name', 'desc')``
+    pairs or Columns.  With ``n`` Spark plans a top-k that keeps only n rows
+    per partition before the final merge.
+    """
+    out = df.orderBy(*_order_columns(order))
     return out.limit(n) if n is not None else out
 
 
+def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence, k: int, spread: Sequence[str],
+                    slices: int = 64, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group by ``order``, numbered 1..k in ``rank``.
+
+    The ranking runs in two levels so that no group, however many rows it
+    has, is ranked in one task: first the k best rows within each of
+    ``slices`` hash slices of a group (slices by the ``spread`` columns, with
+    an explicit exchange on group and slice), then the k best among at most
+    ``k * slices`` candidates per group.  A group's k best rows are always
+    among its candidates.  ``order`` should be total within a group (end it
+    with a unique column) for the result to be deterministic.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    keys = list(keys)
+    cols = _order_columns(order)
+    sl = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(slices))
+    # partitioning by the group alone would satisfy the first window and keep a heavy group in one task
+    v = df.withColumn("_slice", sl).repartition(*keys, "_slice")
+    cand = (v.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*cols)))
+            .filter(F.col("_r") <= k))
+    out = (cand.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*cols)))
+           .filter(F.col(rank) <= k))
+    return out.drop("_slice", "_r")
+
+
 def _is_complex(t: T.DataType) -> bool:
     return isinstance(t, T.StructType) and [f.name for f in t.fields] == ["re", "im"]
 

@@ -140,11 +140,13 @@ def matrix_lookup(df: DataFrame, matrices: DataFrame, on: Sequence[str], row, co
                   m: str = "matrix", out: str = "cell") -> DataFrame:
     """Fetch cell ``[row][col]`` (from 0) of a keyed 2-D array for every fact row.
 
-    The matrix table is a small dimension (a rate card, a catalog) and is
-    broadcast; out-of-range indices give NULL.
+    The matrix table is usually a small dimension (a rate card, a catalog);
+    adaptive execution broadcasts it at runtime when it is under the
+    broadcast threshold and shuffles both sides otherwise.  A missing key or
+    an out-of-range index gives NULL.
     """
     on = _keys(on)
     r = F.col(row) if isinstance(row, str) else row
     c = F.col(col) if isinstance(col, str) else col
-    j = df.join(F.broadcast(matrices.select(*on, m)), on, "left")
+    j = df.join(matrices.select(*on, m), on, "left")
     return j.withColumn(out, F.get(F.get(F.col(m), r.cast("int")), c.cast("int"))).drop(m)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ketframe.functions import bits as B
 from ketframe.operators.flags import distribution_report, marginalize
 from ketframe.operators.linalg import cut_lineage
+from ketframe.operators.ordering import top_k_per_group
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.plans import reference_views as V
 from ketframe.plans.runs import hybrid_distinct, run_catalog_of
@@ -34,8 +35,10 @@ def counts_from_shots(shots: DataFrame, catalog: DataFrame) -> DataFrame:
     c = d.groupBy("run_id", "outcome").agg(F.count(F.lit(1)).alias("shots"))
     w = catalog.select("run_id", "width")
     c = c.join(w, "run_id").filter(F.col("outcome").isNotNull() & fits_width(F.col("outcome"), F.col("width")))
-    tot = Window.partitionBy("run_id")
-    return c.select("run_id", "outcome", "shots", (F.col("shots") / F.sum("shots").over(tot)).alias("share"))
+    # a wide register can give a run about one row per shot, so its total is a partial aggregate joined back
+    # (one row per run) rather than a window that would hold a heavy run's rows in one task
+    tot = c.groupBy("run_id").agg(F.sum("shots").alias("_total"))
+    return c.join(tot, "run_id").select("run_id", "outcome", "shots", (F.col("shots") / F.col("_total")).alias("share"))
 
 
 def outcome_counts_of(spark: SparkSession, base: str, catalog: DataFrame | None = None) -> DataFrame:
@@ -106,8 +109,8 @@ def entropy(counts: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def top_outcomes(counts: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
-    w = Window.partitionBy("run_id").orderBy(F.desc("shots"), "outcome")
-    r = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    # a run with about one outcome per shot is ranked over hash slices first, never whole in one task
+    r = top_k_per_group(counts, ["run_id"], [("shots", "desc"), "outcome"], k, spread=["outcome"])
     r = r.join(catalog.select("run_id", "width"), "run_id")
     return r.select("run_id", F.col("rank").cast("int"), B.label(F.col("outcome"), F.col("width")).alias("bits"), "shots")
 

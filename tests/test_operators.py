@@ -228,3 +228,31 @@ def test_plans_have_no_python_evaluation(spark):
     from tests.conftest import data_dir
     plan = outcomes.outcome_distribution(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_matrix_lookup_in_and_out_of_range(spark):
+    mats = spark.createDataFrame([("a", [[1.0, 2.0], [3.0, 4.0]])], "k string, matrix array<array<double>>")
+    facts = spark.createDataFrame([(1, "a", 1, 0), (2, "a", 2, 0), (3, "a", 0, -1), (4, "b", 0, 0), (5, None, 0, 0)],
+                                  "id int, k string, r int, c int")
+    out = rows(op.matrix_lookup(facts, mats, ["k"], "r", "c"), "id", "cell")
+    assert out == [(1, 3.0), (2, None), (3, None), (4, None), (5, None)]
+
+
+def test_top_k_per_group_matches_sorting_with_a_heavy_group(spark):
+    rng = np.random.default_rng(5)
+    data = [(0, int(i), int(rng.integers(0, 50))) for i in range(6000)]  # one group holds most rows
+    data += [(g, int(i), int(rng.integers(0, 5))) for g in range(1, 40) for i in range(int(rng.integers(1, 9)))]
+    data += [(None, 7, 3), (None, 8, 3)]
+    df = spark.createDataFrame(data, "g int, item int, score int")
+    k = 5
+    top = op.top_k_per_group(df, ["g"], [("score", "desc"), "item"], k, spread=["item"], slices=16)
+    got = [(r["g"], r["rank"], r["item"], r["score"]) for r in top.collect()]
+    want = []
+    groups = {}
+    for g, item, score in data:
+        groups.setdefault(g, []).append((item, score))
+    for g, members in groups.items():
+        best = sorted(members, key=lambda m: (-m[1], m[0]))[:k]
+        want += [(g, i + 1, item, score) for i, (item, score) in enumerate(best)]
+    key = lambda t: (t[0] is not None, t[0] if t[0] is not None else 0, t[1])
+    assert sorted(got, key=key) == sorted(want, key=key)
