@@ -6,14 +6,17 @@ different rows at that latest time make the program ambiguous.  The winner
 must have a non-blank source, a register width in 1..63 and a non-empty list
 of distinct measured qubits inside the register.
 
-The work is one exact-duplicate removal and one window over
-``program_id`` (both hash-partitioned on the key, so they share one
-exchange); no group is larger than one program's versions.
+The work is one exact-duplicate removal, two small aggregates (rows per
+program and time, then the latest time per program, both combined per task
+before shuffling) and one join that brings back the rows at the latest
+time.  No program's versions are ever gathered in one task, so a program
+submitted very many times is handled like any other; adaptive execution
+splits a heavy key in the join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ketframe.functions.text import norm_key
@@ -27,10 +30,12 @@ MAX_QUBITS = 63
 
 def latest_versions(programs: DataFrame) -> DataFrame:
     """Distinct rows at each program's latest time, with ``_ties`` = their count."""
-    w = Window.partitionBy("program_id")
     d = programs.select(*RAW_COLUMNS).dropDuplicates()
-    d = d.withColumn("_latest", F.max("submitted_at").over(w)).filter(F.col("submitted_at") == F.col("_latest"))
-    return d.withColumn("_ties", F.count(F.lit(1)).over(w)).drop("_latest")
+    per_time = d.groupBy("program_id", "submitted_at").agg(F.count(F.lit(1)).alias("_ties"))
+    latest = (per_time.filter(F.col("submitted_at").isNotNull()).groupBy("program_id")
+              .agg(F.max(F.struct("submitted_at", "_ties")).alias("_l"))
+              .select("program_id", F.col("_l.submitted_at").alias("submitted_at"), F.col("_l._ties").alias("_ties")))
+    return d.join(latest, ["program_id", "submitted_at"]).select(*RAW_COLUMNS, "_ties")
 
 
 def rejection_reason(ties: str = "_ties"):
