@@ -193,6 +193,24 @@ def duration_quantiles(dur: DataFrame, runs: DataFrame, accuracy: int = 10_000)
                     *[F.get(F.col("_t"), i).alias(f"total_p{n}") for i, n in enumerate((50, 90, 99))])
 
 
+def queue_wait_by_hour(dur: DataFrame, runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Mean, approximate p90 and largest queue wait per backend and UTC hour of submission.
+
+    Only finished runs that reached running have a queue wait.  The p90 is a
+    mergeable quantile sketch per group, combined per task before the
+    shuffle, so a backend that receives most runs is summarized in bounded
+    memory like any other; ``accuracy`` bounds its rank error to about
+    1/accuracy of the group.
+    """
+    hour = F.floor(F.pmod(F.unix_micros("submitted_at"), F.lit(86_400_000_000)) / HOUR_US).cast("int")
+    j = (dur.filter(F.col("wait_s").isNotNull()).select("run_id", "wait_s")
+         .join(runs.filter(F.col("submitted_at").isNotNull()).select("run_id", "backend", hour.alias("hour")), "run_id"))
+    return j.groupBy("backend", "hour").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("wait_s").alias("mean_wait_s"),
+        F.percentile_approx("wait_s", 0.9, accuracy).cast("double").alias("p90_wait_s"),
+        F.max("wait_s").cast("double").alias("max_wait_s"))
+
+
 def distinct_estimate(col: str, lg_k: int = 14):
     """Distinct count from a mergeable HLL sketch; small sets are counted exactly.
 
@@ -308,6 +326,11 @@ def run_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return duration_quantiles(durations(read_table(spark, base, "run_log")), read_table(spark, base, "runs"))
 
 
+def queue_wait_by_hour_job(spark: SparkSession, base: str) -> DataFrame:
+    """When queues are slow: waits per backend and hour of day, from the status log and the runs table."""
+    return queue_wait_by_hour(durations(read_table(spark, base, "run_log")), read_table(spark, base, "runs"))
+
+
 def submission_daily_cycle(spark: SparkSession, base: str) -> DataFrame:
     return daily_cycle(read_table(spark, base, "runs"))
 

@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,3 +199,24 @@ def test_histogram_arrays_sum_to_valid_shots(spark):
     for r in h.itertuples():
         assert len(r.counts) == 2 ** r.width
         assert sum(r.counts) == c[r.run_id]
+
+
+def test_queue_wait_by_hour_against_pandas(spark):
+    base = data_dir("sf0.01")
+    got = runs.queue_wait_by_hour_job(spark, base).toPandas().set_index(["backend", "hour"])
+    d = runs.durations(read_table(spark, base, "run_log")).select("run_id", "wait_s").toPandas()
+    r = read_table(spark, base, "runs").select("run_id", "backend", "submitted_at").toPandas()
+    r = r[r["submitted_at"].notna()]
+    r["hour"] = pd.to_datetime(r["submitted_at"]).dt.hour
+    j = d[d["wait_s"].notna()].merge(r, on="run_id")
+    assert len(got) == j.groupby(["backend", "hour"]).ngroups
+    for (backend, hour), g in j.groupby(["backend", "hour"]):
+        row = got.loc[(backend, hour)]
+        vals = np.sort(g["wait_s"].to_numpy())
+        n = len(vals)
+        assert row["runs"] == n
+        assert abs(row["mean_wait_s"] - vals.mean()) <= 1e-9 * max(1.0, abs(vals.mean()))
+        assert row["max_wait_s"] == vals[-1]
+        ranks = np.nonzero(vals == row["p90_wait_s"])[0] + 1
+        assert len(ranks) > 0
+        assert min(abs(ranks - int(np.ceil(0.9 * n)))) <= max(1, 0.01 * n)
