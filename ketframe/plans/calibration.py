@@ -140,6 +140,24 @@ def drift_forecast(cal: DataFrame, window_days: int = 14) -> DataFrame:
                     F.col("p01_mean_n").alias("days"), *out)
 
 
+def alerts(forecast: DataFrame, cal: DataFrame, ceiling: float = 0.1, factor: float = 2.0) -> DataFrame:
+    """Qubits to service: a forecast readout error above ``ceiling``, or above ``factor`` times its median.
+
+    ``forecast`` is :func:`drift_forecast`'s output; the medians are over each
+    qubit's whole calibration history, copies once.  ``reason`` is
+    'above_ceiling' when either rate passes the ceiling, else 'jump'.
+    """
+    med = clean_calibrations(cal).groupBy("backend", "qubit").agg(
+        F.median("p01").alias("p01_median"), F.median("p10").alias("p10_median"))
+    j = forecast.join(med, ["backend", "qubit"])
+    f01, f10 = F.col("p01_forecast"), F.col("p10_forecast")
+    reason = (F.when((f01 > ceiling) | (f10 > ceiling), "above_ceiling")
+              .when((f01 > factor * F.col("p01_median")) | (f10 > factor * F.col("p10_median")), "jump"))
+    return (j.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+            .select("backend", "qubit", "forecast_day", "p01_forecast", "p10_forecast", "p01_median", "p10_median",
+                    "reason"))
+
+
 def _bit_factor(inv: dict, t: int, g):
     """Entry [t][g] of one bit's inverse confusion; identity when the run has no such bit."""
     entry = F.when(g == 0, inv[(t, 0)]).otherwise(inv[(t, 1)])
@@ -235,6 +253,12 @@ def calibration_drift_forecast(spark: SparkSession, base: str) -> DataFrame:
     return drift_forecast(_cal(spark, base))
 
 
+def calibration_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Maintenance list: qubits whose next-day readout error is forecast high or far above their usual level."""
+    cal = _cal(spark, base)
+    return alerts(drift_forecast(cal), cal)
+
+
 def readout_error_mitigation(spark: SparkSession, base: str) -> DataFrame:
     # the catalog feeds the counts, the hardware filter and the calibration lookup; build it once
     cat = cut_lineage(run_catalog_of(spark, base))

@@ -16,6 +16,10 @@ from tests.conftest import data_dir
 BASE = "sf0.001"
 
 
+def approx(a, b, tol):
+    return all(abs(x - y) <= tol for x, y in zip(a, b))
+
+
 def test_gate_catalog_text_prints_every_row(spark):
     out = {r["opcode"]: r for r in gates.gate_catalog_text(spark, data_dir(BASE)).collect()}
     lib = read_table(spark, data_dir(BASE), "gate_library").collect()
@@ -220,3 +224,40 @@ def test_queue_wait_by_hour_against_pandas(spark):
         ranks = np.nonzero(vals == row["p90_wait_s"])[0] + 1
         assert len(ranks) > 0
         assert min(abs(ranks - int(np.ceil(0.9 * n)))) <= max(1, 0.01 * n)
+
+
+def test_calibration_alerts_against_brute_force(spark):
+    # made-up calibration sweeps: a steady qubit (one row copied), a qubit drifting up, a qubit jumping late
+    t0 = dt.datetime(2026, 3, 1, 9, 0)
+    data = []
+    for d in range(20):
+        t = t0 + dt.timedelta(days=d)
+        data.append(("b", 0, t, 0.01, 0.02))
+        data.append(("b", 1, t, 0.01, 0.02 + 0.005 * d))
+        data.append(("b", 2, t, 0.01 if d < 17 else 0.03 + 0.01 * (d - 17), 0.02))
+    data.append(("b", 0, t0, 0.01, 0.02))
+    cal = spark.createDataFrame([(b, q, t, p01, p10, 50.0, 60.0) for b, q, t, p01, p10 in data],
+                                "backend string, qubit int, measured_at timestamp, p01 double, p10 double, "
+                                "t1_us double, t2_us double")
+    got = {r["qubit"]: r for r in calibration.alerts(calibration.drift_forecast(cal), cal).collect()}
+
+    want = {}
+    for q in (0, 1, 2):
+        rows_q = sorted({(t, p01, p10) for b, qq, t, p01, p10 in data if qq == q})
+        days = np.array([(t.date() - dt.date(1970, 1, 1)).days for t, _, _ in rows_q], dtype=float)
+        fc = []
+        for col in (1, 2):
+            y = np.array([r[col] for r in rows_q])
+            keep = days > days.max() - 14
+            slope, icpt = np.polyfit(days[keep], y[keep], 1)
+            fc.append(min(max(icpt + slope * (days.max() + 1), 0.0), 0.5))
+        med = [float(np.median([r[c] for r in rows_q])) for c in (1, 2)]
+        if fc[0] > 0.1 or fc[1] > 0.1:
+            want[q] = "above_ceiling"
+        elif fc[0] > 2 * med[0] or fc[1] > 2 * med[1]:
+            want[q] = "jump"
+        if q in got:
+            assert approx((got[q]["p01_forecast"], got[q]["p10_forecast"]), fc, 1e-9)
+            assert approx((got[q]["p01_median"], got[q]["p10_median"]), med, 1e-12)
+    assert {q: r["reason"] for q, r in got.items()} == want
+    assert want == {1: "above_ceiling", 2: "jump"}
