@@ -21,7 +21,7 @@ from ketframe.operators.records import final_rows
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.operators.signals import calibrate, cross_correlate, signal_power
 from ketframe.plans import reference_views as V
-from ketframe.plans.outcomes import counts_from_shots, distribution
+from ketframe.plans.outcomes import correlations, counts_from_shots, distribution
 from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.amplitudes import AMP_COLUMNS, clean_amplitudes
 from ketframe.sources.tables import read_table
@@ -198,6 +198,40 @@ def heavy_output(counts: DataFrame, catalog: DataFrame, final: DataFrame) -> Dat
                       (hop > 2.0 / 3.0).alias("passed"))
 
 
+def crosstalk(counts: DataFrame, catalog: DataFrame, final: DataFrame, min_runs: int = 3,
+              min_excess: float = 0.05, min_t: float = 3.0) -> DataFrame:
+    """Per backend and physical qubit pair, how far hardware correlations exceed the ideal ones.
+
+    For every hardware run whose program has an ideal state, the excess is
+    the run's connected ZZ correlation of a pair of measured bits minus the
+    same quantity under the program's ideal distribution, so correlations a
+    circuit creates on purpose cancel.  Pairs are unordered physical qubits
+    (qubit_a < qubit_b).  ``suspect`` marks pairs whose mean excess stays
+    away from zero: at least ``min_runs`` runs, ``|mean| >= min_excess`` and
+    ``|t| >= min_t`` with t = mean / (sd / sqrt(runs)).
+    """
+    ideal = ideal_per_program(final, catalog)
+    as_counts = ideal.select(F.col("ideal_run").alias("run_id"), "outcome", F.col("p").alias("shots"))
+    ideal_corr = (correlations(as_counts, catalog)
+                  .join(ideal.select(F.col("ideal_run").alias("run_id"), "program_id").distinct(), "run_id")
+                  .select("program_id", "qubit_a", "qubit_b", F.col("connected").alias("_ideal")))
+    hw = catalog.filter(F.col("kind") == "hardware").select("run_id", "program_id", "backend")
+    hw_counts = counts.join(hw.join(ideal.select("program_id").distinct(), "program_id", "left_semi"),
+                            "run_id", "left_semi")
+    hw_corr = correlations(hw_counts, catalog).join(hw, "run_id")
+    j = hw_corr.join(ideal_corr, ["program_id", "qubit_a", "qubit_b"])
+    x = F.col("connected") - F.col("_ideal")
+    g = j.groupBy("backend", F.least("qubit_a", "qubit_b").alias("qubit_a"),
+                  F.greatest("qubit_a", "qubit_b").alias("qubit_b")).agg(
+        F.count(F.lit(1)).alias("runs"), F.avg(x).alias("mean_excess"), F.stddev_samp(x).alias("sd_excess"))
+    t = F.col("mean_excess") / (F.col("sd_excess") / F.sqrt(F.col("runs")))
+    t = F.when(F.col("sd_excess") > 0, t)
+    suspect = ((F.col("runs") >= min_runs) & (F.abs("mean_excess") >= min_excess)
+               & (F.coalesce(F.abs(t), F.lit(float("inf"))) >= min_t))
+    return g.select("backend", "qubit_a", "qubit_b", "runs", "mean_excess", "sd_excess", t.alias("t_stat"),
+                    suspect.alias("suspect"))
+
+
 def leaderboard(t: DataFrame, h: DataFrame, runs: DataFrame) -> DataFrame:
     j = t.join(h, "run_id").join(runs.select("run_id", "backend"), "run_id")
     g = j.groupBy("backend").agg(F.count(F.lit(1)).alias("runs"), F.avg("tvd").alias("mean_tvd"),
@@ -268,6 +302,11 @@ def backend_fidelity_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return leaderboard(tvd(c, cat, fin), heavy_output(c, cat, fin), read_table(spark, base, "runs"))
 
 
+def crosstalk_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Physical qubit pairs per backend whose hardware correlations exceed the ideal ones, for calibration work."""
+    return crosstalk(*_hw_inputs(spark, base))
+
+
 def stack_distributions(spark: SparkSession, base: str) -> DataFrame:
     cat = run_catalog_of(spark, base)
     counts = counts_from_shots(read_table(spark, base, "shots"), cat)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ketframe.plans import calibration, gates, models, operators, outcomes, runs
+from ketframe.plans import calibration, gates, models, operators, outcomes, runs, states
 from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.tables import read_table
 from tests.conftest import data_dir
@@ -261,3 +261,55 @@ def test_calibration_alerts_against_brute_force(spark):
             assert approx((got[q]["p01_median"], got[q]["p10_median"]), med, 1e-12)
     assert {q: r["reason"] for q, r in got.items()} == want
     assert want == {1: "above_ceiling", 2: "jump"}
+
+
+def _pair_stats(weights, width):
+    """Connected ZZ of every bit pair j < k under outcome weights, by brute force."""
+    n = sum(weights.values())
+    z = {o: [1 - 2 * ((o >> j) & 1) for j in range(width)] for o in weights}
+    out = {}
+    for j in range(width):
+        for k in range(j + 1, width):
+            zz = sum(w * z[o][j] * z[o][k] for o, w in weights.items()) / n
+            za = sum(w * z[o][j] for o, w in weights.items()) / n
+            zb = sum(w * z[o][k] for o, w in weights.items()) / n
+            out[(j, k)] = zz - za * zb
+    return out
+
+
+def test_crosstalk_pairs_against_brute_force(spark):
+    base = data_dir("sf0.01")
+    got = states.crosstalk_pairs(spark, base).toPandas().set_index(["backend", "qubit_a", "qubit_b"])
+    cat = run_catalog_of(spark, base).toPandas().set_index("run_id")
+    counts = outcomes.outcome_counts(spark, base).toPandas()
+    fin = states.finals(read_table(spark, base, "amplitudes"))
+    ideal = states.ideal_per_program(fin, run_catalog_of(spark, base)).toPandas()
+    ideal_stats = {pid: _pair_stats(dict(zip(g["outcome"], g["p"])), int(g["width"].iloc[0]))
+                   for pid, g in ideal.groupby("program_id")}
+    excess = {}
+    for run_id, g in counts.groupby("run_id"):
+        row = cat.loc[run_id]
+        if row["kind"] != "hardware" or row["program_id"] not in ideal_stats:
+            continue
+        m = list(row["measurements"])
+        hw = _pair_stats(dict(zip(g["outcome"], g["shots"])), int(row["width"]))
+        for (j, k), c in hw.items():
+            key = (row["backend"], min(m[j], m[k]), max(m[j], m[k]))
+            excess.setdefault(key, []).append(c - ideal_stats[row["program_id"]][(j, k)])
+    assert set(got.index) == set(excess)
+    flagged = 0
+    for key, xs in excess.items():
+        r = got.loc[key]
+        xs = np.array(xs)
+        assert r["runs"] == len(xs)
+        assert abs(r["mean_excess"] - xs.mean()) <= 1e-9
+        sd = xs.std(ddof=1) if len(xs) > 1 else None
+        if sd is None:
+            assert pd.isna(r["sd_excess"])
+        else:
+            assert abs(r["sd_excess"] - sd) <= 1e-9
+        t = xs.mean() / (sd / np.sqrt(len(xs))) if sd else None
+        suspect = len(xs) >= 3 and abs(xs.mean()) >= 0.05 and (t is None or abs(t) >= 3.0)
+        assert bool(r["suspect"]) == suspect
+        flagged += suspect
+    assert flagged > 0
