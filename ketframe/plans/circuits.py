@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
 from ketframe.functions.text import strip
+from ketframe.functions.timeutil import utc_date, week_start
 from ketframe.operators.flags import pack_flags, unpack_flags
 from ketframe.operators.linalg import cut_lineage, propagate
 from ketframe.operators.records import LINE_BREAK, extract_records, ordered_concat, resolve_codes, split_records
 from ketframe.plans import reference_views as V
 from ketframe.plans.gates import usable_library, validate_library
+from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.programs import valid_programs
 from ketframe.sources.tables import read_table
 
@@ -353,6 +355,37 @@ def program_gate_counts(spark: SparkSession, base: str) -> DataFrame:
     return gate_counts(runnable(spark, base))
 
 
+def run_costs(instr: DataFrame, programs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Work billed per owner and UTC week (weeks start on Monday).
+
+    A run is billed when its current status is 'done', for its requested
+    shots.  Its program's cost comes from the runnable instructions: the
+    instruction count, gates on two or more qubits, depth and two-qubit
+    depth; a program without runnable instructions costs 0.  Each sum is the
+    cost times shots over the owner's billed runs of the week.
+    """
+    per_program = gate_counts(instr).select(
+        "program_id", "instructions", (F.col("two_qubit") + F.col("multi_qubit")).alias("two_qubit_gates")).join(
+        depth(instr, programs), "program_id")
+    billed = catalog.filter((F.col("status") == "done") & F.col("shots").isNotNull()).select(
+        "run_id", "program_id", "owner", F.col("shots").cast("long").alias("shots"),
+        week_start(utc_date("submitted_at")).alias("week_start"))
+    j = billed.join(per_program, "program_id", "left")
+    cost = {c: F.coalesce(F.col(c).cast("long"), F.lit(0)) * F.col("shots")
+            for c in ("instructions", "two_qubit_gates", "depth", "two_qubit_depth")}
+    return j.groupBy("owner", "week_start").agg(
+        F.count(F.lit(1)).alias("runs"), F.sum("shots").alias("shots"),
+        *[F.sum(v).alias(f"{c}_shots") for c, v in cost.items()])
+
+
+def run_cost(spark: SparkSession, base: str) -> DataFrame:
+    """Billing report: executed circuit work per owner and week, from programs, the gate library, runs and the log."""
+    progs, lib = _inputs(spark, base)
+    # the runnable instructions feed both the gate counts and the depths; materialize them once
+    instr = cut_lineage(resolve(progs, lib).select("program_id", "step", "opcode", "args", "arity"))
+    return run_costs(instr, progs, run_catalog_of(spark, base))
+
+
 def circuit_depth(spark: SparkSession, base: str) -> DataFrame:
     progs, lib = _inputs(spark, base)
     return depth(resolve(progs, lib), progs)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ketframe.plans import calibration, gates, models, operators, outcomes, runs, states
+from ketframe.plans import calibration, circuits, gates, models, operators, outcomes, runs, states
 from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.tables import read_table
 from tests.conftest import data_dir
@@ -313,3 +313,31 @@ def test_crosstalk_pairs_against_brute_force(spark):
         assert bool(r["suspect"]) == suspect
         flagged += suspect
     assert flagged > 0
+
+
+def test_run_cost_against_pandas(spark):
+    base = data_dir("sf0.01")
+    got = circuits.run_cost(spark, base).toPandas()
+    gc = circuits.program_gate_counts(spark, base).toPandas()
+    dp = circuits.circuit_depth(spark, base).toPandas()
+    cat = run_catalog_of(spark, base).toPandas()
+    per = gc.assign(two_qubit_gates=gc["two_qubit"] + gc["multi_qubit"])[["program_id", "instructions", "two_qubit_gates"]]
+    per = per.merge(dp, on="program_id", how="outer").fillna(0)
+    b = cat[(cat["status"] == "done") & cat["shots"].notna()].merge(per, on="program_id", how="left").fillna(
+        {"instructions": 0, "two_qubit_gates": 0, "depth": 0, "two_qubit_depth": 0})
+    day = pd.to_datetime(b["submitted_at"]).dt.normalize()
+    b["week_start"] = (day - pd.to_timedelta(day.dt.weekday, unit="D")).dt.date
+    for c in ("instructions", "two_qubit_gates", "depth", "two_qubit_depth"):
+        b[f"{c}_shots"] = b[c].astype("int64") * b["shots"].astype("int64")
+    want = b.groupby(["owner", "week_start"], dropna=False).agg(
+        runs=("run_id", "size"), shots=("shots", "sum"), instructions_shots=("instructions_shots", "sum"),
+        two_qubit_gates_shots=("two_qubit_gates_shots", "sum"), depth_shots=("depth_shots", "sum"),
+        two_qubit_depth_shots=("two_qubit_depth_shots", "sum")).reset_index()
+    cols = ["owner", "week_start", "runs", "shots", "instructions_shots", "two_qubit_gates_shots", "depth_shots",
+            "two_qubit_depth_shots"]
+    def key(df):
+        rows_ = [tuple(None if pd.isna(v) else (int(v) if isinstance(v, (int, np.integer, float)) else v) for v in r)
+                 for r in df[cols].itertuples(index=False)]
+        return sorted(rows_, key=lambda t: tuple((v is None, "" if v is None else v) for v in t))
+    assert len(got) > 0
+    assert key(got) == key(want)
