@@ -107,39 +107,40 @@ def compose(cells: DataFrame, a: int, b: int) -> DataFrame:
     return matmul(ma, mb).select("row", "col", "re", "im")
 
 
-def orders(cells: DataFrame, max_power: int = MAX_POWER, tol: float = TOL, cut_every: int = 2) -> DataFrame:
+def orders(cells: DataFrame, max_power: int = MAX_POWER, tol: float = TOL) -> DataFrame:
     """Smallest k <= max_power with M^k within ``tol`` of the identity, else NULL.
 
     All operators advance together: P_k = P_(k-1) M joined on the inner index
-    and keyed by op_id.  After each power a small per-operator check (one row
-    per operator) decides which are done, and only the rest keep iterating.
+    and keyed by op_id.  After each power a per-operator check (one row per
+    operator) marks which are done; those leave the powers by an anti-join and
+    their order is kept as a small table, so only one number per step, the
+    count of operators still iterating, reaches the driver.
     """
-    spark = cells.sparkSession
     m = cells.select("op_id", "row", "col", "re", "im")
     dims = _dims(cells).select("op_id", "n")
-    p = m
-    found: dict[int, int] = {}
-    active = [r["op_id"] for r in dims.select("op_id").collect()]
+    diag = F.col("row") == F.col("col")
+    close = (F.abs(F.col("re") - F.when(diag, 1.0).otherwise(0.0)) <= tol) & (F.abs(F.col("im")) <= tol)
+    found = []
+    p, m_active = m, m
     for k in range(1, max_power + 1):
-        if not active:
-            break
         if k > 1:
-            p = matmul(p, m.filter(F.col("op_id").isin(active)), keys=["op_id"])
-        p = p.filter(F.col("op_id").isin(active))
-        ident = p.join(dims, "op_id")
-        diag = F.col("row") == F.col("col")
-        close = (F.abs(F.col("re") - F.when(diag, 1.0).otherwise(0.0)) <= tol) & (F.abs(F.col("im")) <= tol)
-        chk = ident.groupBy("op_id", "n").agg(F.count(F.when(~close, 1)).alias("_bad"),
-                                              F.count(F.when(diag & close, 1)).alias("_d"))
-        done = [r["op_id"] for r in chk.filter((F.col("_bad") == 0) & (F.col("_d") == F.col("n"))).collect()]
-        for d in done:
-            found[d] = k
-        active = [a for a in active if a not in found]
-        if active and k % cut_every == 0:
-            p = cut_lineage(p.filter(F.col("op_id").isin(active)))
-    res = spark.createDataFrame([(int(i), found.get(i)) for i in [r["op_id"] for r in dims.collect()]],
-                                "op_id bigint, order int")
-    return res
+            p = matmul(p, m_active, keys=["op_id"])
+        # the power is read by the check and by the next product; materialize it once
+        p = cut_lineage(p)
+        chk = p.join(dims, "op_id").groupBy("op_id", "n").agg(
+            F.count(F.when(~close, 1)).alias("_bad"), F.count(F.when(diag & close, 1)).alias("_d"))
+        st = cut_lineage(chk.select("op_id", ((F.col("_bad") == 0) & (F.col("_d") == F.col("n"))).alias("_done")))
+        done = st.filter(F.col("_done")).select("op_id")
+        found.append(done.withColumn("order", F.lit(k)))
+        if st.filter(~F.col("_done")).count() == 0:
+            break
+        # an operator whose power has no cells left can never return to the identity and drops out here
+        p = p.join(done, "op_id", "left_anti")
+        m_active = m.join(st.filter(~F.col("_done")).select("op_id"), "op_id", "left_semi")
+    hits = found[0]
+    for f in found[1:]:
+        hits = hits.unionByName(f)
+    return dims.join(hits, "op_id", "left").select(F.col("op_id").cast("long"), F.col("order").cast("int"))
 
 
 def gate_on_states(final: DataFrame, catalog: DataFrame, library: DataFrame, opcode: str,
