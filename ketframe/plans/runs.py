@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ketframe.functions.text import strip
 from ketframe.functions.timeutil import seconds_between, utc_date, week_start
 from ketframe.functions.timeutil import epoch_seconds
+from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.ordering import first_n
 from ketframe.operators.reshape import densify, rows_to_vector
 from ketframe.operators.signals import harmonics, to_signal
@@ -230,7 +231,9 @@ def hybrid_distinct(df: DataFrame, keys: list[str], col: str, out: str, exact_be
     counted exactly over their own rows only, selected by a semi-join, so a
     huge group never pays for an exact distinct count.
     """
-    sk = df.groupBy(*keys).agg(distinct_estimate(col).alias("_est"), *extra)
+    # one row per group, read by the small-group filter and the final join: materialize it so the input's
+    # full pass (and any shuffle inside it) runs once for the sketch
+    sk = cut_lineage(df.groupBy(*keys).agg(distinct_estimate(col).alias("_est"), *extra))
     small = sk.filter(F.col("_est") < exact_below).select(*keys)
     exact = (df.join(small, keys, "left_semi").filter(F.col(col).isNotNull())
              .groupBy(*keys).agg(F.countDistinct(col).alias("_exact")))
