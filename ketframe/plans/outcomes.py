@@ -179,48 +179,61 @@ def sample(valid: DataFrame, k: int = 100, seed: int = 17, buckets: int = 64) ->
 
 BOOT_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()), T.StructField("outcome", T.LongType()),
-    T.StructField("b", T.IntegerType()), T.StructField("draw", T.LongType())])
+    T.StructField("shots", T.LongType()), T.StructField("share", T.DoubleType()),
+    T.StructField("draws", T.ArrayType(T.LongType()))])
 
 
 def _poisson_draws(replicates: int, seed: int):
+    """Per (run, outcome) row, ``replicates`` Poisson(shots) draws from a generator seeded by the row's keys."""
     def draw(batches):
         for pdf in batches:
-            n = len(pdf)
-            if n == 0:
+            if len(pdf) == 0:
                 continue
+            runs, outs = pdf["run_id"].to_numpy(), pdf["outcome"].to_numpy()
             lam = pdf["shots"].to_numpy(dtype=np.float64)
-            out = []
-            for i in range(n):
-                rng = np.random.default_rng([seed, int(pdf["run_id"].iat[i]) & 0x7FFFFFFF,
-                                             int(pdf["outcome"].iat[i]) & 0x7FFFFFFF])
-                out.append(rng.poisson(lam[i], replicates))
-            draws = np.concatenate(out)
-            yield pd.DataFrame({
-                "run_id": np.repeat(pdf["run_id"].to_numpy(), replicates),
-                "outcome": np.repeat(pdf["outcome"].to_numpy(), replicates),
-                "b": np.tile(np.arange(replicates, dtype=np.int32), n),
-                "draw": draws.astype(np.int64)})
+            draws = [np.random.default_rng([seed, int(r) & 0x7FFFFFFF, int(o) & 0x7FFFFFFF])
+                     .poisson(x, replicates).astype(np.int64) for r, o, x in zip(runs, outs, lam)]
+            yield pdf.assign(draws=draws)
     return draw
 
 
+def _percentile_of_sorted(arr, q: float, n: int):
+    """Linear interpolation between the closest ranks of a sorted array of n values (as ``percentile``)."""
+    pos = q * (n - 1)
+    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
+    a, b = F.get(arr, lo), F.get(arr, hi)
+    return a + F.lit(pos - lo) * (b - a)
+
+
 def bootstrap(counts: DataFrame, replicates: int = 200, level: float = 0.95, seed: int = 7) -> DataFrame:
     """Percentile intervals for each run's outcome shares by the Poisson bootstrap.
 
     Resampling shots with Poisson(1) weights makes an outcome seen c times
-    appear Poisson(c) times in a replicate, so replicates are drawn per
-    (run, outcome) row in Arrow batches instead of per shot.  Replicate shares
-    and their percentiles are ordinary grouped aggregates.
+    appear Poisson(c) times in a replicate, so each (run, outcome) row draws
+    its replicates at once, in Arrow batches, and keeps them as an array.  A
+    run's replicate totals are a partial aggregate over (run, replicate),
+    joined back as one array per run; shares, percentiles and the standard
+    error are then array expressions on each row.  Rows never multiply by the
+    number of replicates in a shuffle.
     """
+    if replicates < 2:
+        raise ValueError("replicates must be at least 2")
     lo_q, hi_q = (1 - level) / 2, 1 - (1 - level) / 2
-    d = counts.select("run_id", "outcome", "shots").mapInPandas(_poisson_draws(replicates, seed), BOOT_SCHEMA)
-    tot = d.groupBy("run_id", "b").agg(F.sum("draw").alias("_t"))
-    s = d.join(tot, ["run_id", "b"]).select("run_id", "outcome", "b",
-                                            F.when(F.col("_t") > 0, F.col("draw") / F.col("_t")).otherwise(0.0).alias("s"))
-    q = s.groupBy("run_id", "outcome").agg(F.percentile("s", [lo_q, hi_q]).alias("_q"),
-                                           F.stddev("s").alias("std_error"))
-    out = counts.select("run_id", "outcome", "shots", "share").join(q, ["run_id", "outcome"])
-    return out.select("run_id", "outcome", "shots", "share", F.get(F.col("_q"), 0).alias("lower"),
-                      F.get(F.col("_q"), 1).alias("upper"), "std_error", F.lit(replicates).alias("replicates"))
+    d = counts.select("run_id", "outcome", "shots", "share").mapInPandas(_poisson_draws(replicates, seed), BOOT_SCHEMA)
+    per_b = (d.select("run_id", F.posexplode("draws").alias("b", "draw"))
+             .groupBy("run_id", "b").agg(F.sum("draw").alias("t")))
+    totals = per_b.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("b", "t"))).alias("_bt")).select(
+        "run_id", F.transform("_bt", lambda e: e["t"]).alias("_tot"))
+    j = d.join(totals, "run_id")
+    shares = F.zip_with("draws", "_tot", lambda x, t: F.when(t > 0, x / t).otherwise(F.lit(0.0)))
+    s = j.select("run_id", "outcome", "shots", "share", F.array_sort(shares).alias("_s"))
+    mean = F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + x) / replicates
+    s = s.withColumn("_mean", mean)
+    var = F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean"))) / (replicates - 1)
+    return s.select("run_id", "outcome", "shots", "share",
+                    _percentile_of_sorted(F.col("_s"), lo_q, replicates).alias("lower"),
+                    _percentile_of_sorted(F.col("_s"), hi_q, replicates).alias("upper"),
+                    F.sqrt(var).alias("std_error"), F.lit(replicates).alias("replicates"))
 
 
 # ---------------------------------------------------------------- jobs over the service tables

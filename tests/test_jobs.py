@@ -341,3 +341,21 @@ def test_run_cost_against_pandas(spark):
         return sorted(rows_, key=lambda t: tuple((v is None, "" if v is None else v) for v in t))
     assert len(got) > 0
     assert key(got) == key(want)
+
+
+def test_bootstrap_matches_numpy_replicates(spark):
+    # made-up outcome counts: one run with many outcomes (one of them seen once), one run with a single outcome
+    data = [(1, o, int(c)) for o, c in enumerate([40, 25, 10, 5, 1, 19])] + [(2, 3, 7)]
+    tot = {1: sum(c for r, _, c in data if r == 1), 2: 7}
+    counts = spark.createDataFrame([(r, o, c, c / tot[r]) for r, o, c in data],
+                                   "run_id bigint, outcome bigint, shots bigint, share double")
+    reps, seed = 50, 11
+    got = {(r["run_id"], r["outcome"]): r for r in outcomes.bootstrap(counts, replicates=reps, seed=seed).collect()}
+    draws = {(r, o): np.random.default_rng([seed, r, o]).poisson(float(c), reps) for r, o, c in data}
+    for r, o, c in data:
+        totals = sum(v for (rr, _), v in draws.items() if rr == r)
+        s = np.where(totals > 0, draws[(r, o)] / np.where(totals > 0, totals, 1), 0.0)
+        row = got[(r, o)]
+        assert row["shots"] == c and row["replicates"] == reps
+        assert approx((row["lower"], row["upper"]), np.percentile(s, [2.5, 97.5]), 1e-12)
+        assert abs(row["std_error"] - s.std(ddof=1)) <= 1e-12
