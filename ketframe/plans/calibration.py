@@ -90,7 +90,10 @@ def missing_qubits(cal: DataFrame) -> DataFrame:
 
 def cycles(cal: DataFrame, period: float = 2_592_000.0, ks=(1, 2, 3)) -> DataFrame:
     c = clean_calibrations(cal)
-    c = c.withColumn("_d", F.col("p01") - F.avg("p01").over(Window.partitionBy("backend", "qubit")))
+    # each qubit's mean is a partial aggregate joined back (null-safe), not a window holding a qubit's history
+    mean = c.groupBy("backend", "qubit").agg(F.avg("p01").alias("_m"))
+    on = c["backend"].eqNullSafe(mean["backend"]) & c["qubit"].eqNullSafe(mean["qubit"])
+    c = c.join(mean, on).select(c["*"], (c["p01"] - mean["_m"]).alias("_d"))
     h = harmonics(c, ["backend", "qubit"], epoch_seconds("measured_at"), "_d", period, ks)
     return h.select("backend", "qubit", F.col("k").cast("int"), "re", "im",
                     (F.col("magnitude") / F.col("rows")).alias("magnitude"), "phase", "rows")
