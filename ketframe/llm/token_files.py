@@ -13,6 +13,8 @@ lookup and one small frame to read, not a whole block.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +28,10 @@ from tokenizers import Tokenizer
 from ketframe.llm.common import read_table, shared_folder, tokenizer_file
 
 
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across ASCII white space, each distinct word once.
 
@@ -37,11 +43,41 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.most, self.known = most, {}
-
-    def learn(self, texts: list[bytes]) -> None:
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        #: such tokenizers give "Word," the ids of "word ,", so fewer distinct words are left
+        self.plain = ids("A") == ids("a") and all(ids("a" + m) == ids("a") + ids(m) for m in ".,")
+        #: which ids end a run of letters, where the vocabulary marks them
+        suffix, vocabulary = json.loads(definition)["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def split(self, text: bytes) -> list[bytes]:
+        """Words that the tokenizer treats one by one."""
+        if self.plain:
+            lower = text.translate(LOWER)
+            if not any(s in lower for s in self.special):
+                return MARK.sub(rb" \1", lower).split()
+        return text.split()
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Each text's ids, as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.most:
             self.known.clear()
-        new = list({w for t in texts for w in t.split()} - self.known.keys())
+        split = list(map(self.split, texts))
+        self._learn(list(set().union(*split) - self.known.keys()))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _learn(self, new: list[bytes]) -> None:
+        letters = [w for w in new if w.decode().isalpha()] if self.ends.any() else []
+        for i in range(0, len(letters), 1000):
+            part = letters[i:i + 1000]
+            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ends = np.flatnonzero(self.ends[ids]) + 1
+            if len(ends) == len(part):  # else some word isn't one run of letters to the tokenizer
+                data, ends = ids.tobytes(), (4 * ends).tolist()
+                self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+        new = [w for w in new if w not in self.known]
         for i in range(0, len(new), 2000):
             part = new[i:i + 2000]
             e = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
@@ -49,10 +85,6 @@ class WordEncoder:
             ends = np.searchsorted(np.array([-1 if x is None else x for x in e.word_ids], np.int64), np.arange(len(part) + 1))
             self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, ends[:-1].tolist(), ends[1:].tolist()))
 
-    def encode(self, text: bytes) -> bytes:
-        """Ids of a text whose words have been learned, as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.known.__getitem__, text.split()))
-
 
 _encoders: dict[int, WordEncoder] = {}
 
@@ -86,8 +118,7 @@ def train_dictionary(docs: DataFrame, text: str, definition: bytes, end_id: int,
     """
     encoder = word_encoder(definition)
     texts = [r[0] for r in docs.select(F.substring(F.col(text), 1, 4000).cast("binary").alias("t")).where("length(t) > 0").limit(samples).collect()]
-    encoder.learn([bytes(t) for t in texts])
-    arrays = [encoder.encode(bytes(t)) + np.array([end_id], "<u4").tobytes() for t in texts]
+    arrays = [ids + np.array([end_id], "<u4").tobytes() for ids in encoder.encode(list(map(bytes, texts)))]
     if sum(map(len, arrays)) < 20 * size or len(arrays) < 20:
         return b""
     return zstandard.train_dictionary(size, arrays).as_bytes()
@@ -119,9 +150,8 @@ def write_tokens(docs: DataFrame, path: str, definition: bytes, end_id: int, doc
         pack = zstandard.ZstdCompressor(level=level, dict_data=shared)
         for batch in batches:
             for first, texts in batches_of_texts(batch.column(1)):
-                encoder.learn(texts)
                 for i in range(0, len(texts), block_docs):
-                    part = [encoder.encode(t) + end for t in texts[i:i + block_docs]]
+                    part = [ids + end for ids in encoder.encode(texts[i:i + block_docs])]
                     frames = [pack.compress(x) for x in part]
                     at = first + i
                     yield pa.RecordBatch.from_arrays([
