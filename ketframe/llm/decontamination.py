@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,28 +21,35 @@ from ketframe.llm.common import read_table
 #: ASCII other than letters and digits separates words, and so do the marks of other scripts below.
 SEPARATORS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 MARKS = re.compile("[\u00a0-\u00a9\u00ab-\u00b4\u00b6-\u00b9\u00bb-\u00bf\u2000-\u206f\u3000-\u303f]")
-MIX = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xD6E8FEB86659FD93)
 LEAK = "array<struct<item_id: bigint, first_word: int, n_words: int, similarity: double>>"
 
 
-class WordHashes(dict):
-    """Hashes of words, each computed once; starts over when it has become large."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = h = xxhash.xxh64_intdigest(word, 7)
-        return h
-
-
-_hashes = WordHashes()
+PIECE = 1 << 20
+BASE = 0x9E3779B97F4A7C15
+#: Powers of an odd number and of its inverse, by which sums over a text's bytes give a hash for each word.
+POWERS = np.multiply.accumulate(np.full(PIECE + 1, BASE, np.uint64))
+INVERSES = np.multiply.accumulate(np.full(PIECE + 1, pow(BASE, -1, 1 << 64), np.uint64))
 
 
 def word_hashes(text: str) -> np.ndarray:
     """Hashes of a text's words, without case or punctuation."""
     text = text.lower()
-    words = (text if text.isascii() else MARKS.sub(" ", text)).encode().translate(SEPARATORS).split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    data = (text if text.isascii() else MARKS.sub(" ", text)).encode().translate(SEPARATORS)
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(data):
+        end = len(data) if len(data) - at <= PIECE else data.rfind(b" ", at, at + PIECE) + 1 or at + PIECE
+        raw = np.frombuffer(data, np.uint8, end - at, at)
+        inside = np.zeros(len(raw) + 2, bool)
+        inside[1:-1] = raw != 32
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        first, last = edges[::2], edges[1::2]
+        sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(raw * POWERS[:len(raw)], out=sums[1:])
+        h = (sums[last] - sums[first]) * INVERSES[first]
+        found.append((h ^ h >> np.uint64(32)) * MIX)
+        at = end
+    return np.concatenate(found)
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
