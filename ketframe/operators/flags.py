@@ -18,9 +18,6 @@ from ketframe.functions import complex as cx
 from ketframe.operators.reshape import index_range
 
 
-MAX_MATRIX_BITS = 8
-
-
 def _keys(keys) -> list[str]:
     if keys is None:
         return []
@@ -90,14 +87,14 @@ def distribution_report(df: DataFrame, keys: Sequence[str], mask: str, share: st
 
     The label has exactly ``width`` characters (an int or a column), bit 0
     rightmost.  Shares are rounded half away from zero to ``decimal(5,4)``
-    and the threshold sees the rounded value.  Rows come sorted by share
-    descending, then label.
+    and the threshold sees the rounded value.  Rows come in no
+    particular order.
     """
     keys = _keys(keys)
     w = F.lit(width) if isinstance(width, int) else F.col(width)
     rounded = F.round(F.col(share).cast("decimal(38,18)"), 4).cast("decimal(5,4)")
     rep = df.select(*keys, B.label(F.col(mask), w).alias(label), rounded.alias(out))
-    return rep.filter(F.col(out) >= F.lit(min_share).cast("decimal(5,4)")).orderBy(F.desc(out), label)
+    return rep.filter(F.col(out) >= F.lit(min_share).cast("decimal(5,4)"))
 
 
 def matrix_cells(matrix: Sequence[Sequence], tol: float = 0.0) -> list[tuple[int, int, float, float]]:
@@ -124,17 +121,16 @@ def transform_flags(df: DataFrame, keys: Sequence[str], mask: str, bits: Sequenc
     """
     keys = _keys(keys)
     bits = B.check_positions(bits)
-    if len(bits) > MAX_MATRIX_BITS:
-        # The broadcast side holds at most 4^k cells; keep that bounded.
-        raise ValueError(f"at most {MAX_MATRIX_BITS} flags can be transformed at once")
+    part = F.col("im") if im else F.when(F.coalesce(F.col("im"), F.lit(0.0)) == 0, 0.0).otherwise(
+        F.raise_error(F.lit("a real weight can't take a matrix with imaginary cells")).cast("double"))
     c = cells.select(F.col("row").cast("long").alias("_r"), F.col("col").cast("long").alias("_g"),
-                     F.col("re").alias("_cr"), F.col("im").alias("_ci"))
+                     F.col("re").alias("_cr"), part.alias("_ci"))
     src = df.select(*keys, B.gather(F.col(mask), bits).alias("_g"), B.clear(F.col(mask), bits).alias("_rest"),
                     F.col(re).alias("_vr"), (F.col(im) if im else F.lit(0.0)).alias("_vi"))
-    j = src.join(F.broadcast(c), "_g")
+    j = src.join(c, "_g")
     tgt = F.col("_rest").bitwiseOR(B.scatter(F.col("_r"), bits)).alias(mask)
     p = cx.mul((F.col("_cr"), F.col("_ci")), (F.col("_vr"), F.col("_vi")))
     out = j.select(*keys, tgt, p[0].alias(re), p[1].alias("_pi"))
     if im:
         return out.groupBy(*keys, mask).agg(F.sum(re).alias(re), F.sum("_pi").alias(im))
-    return out.groupBy(*keys, mask).agg(F.sum(re).alias(re))
+    return out.groupBy(*keys, mask).agg((F.sum(re) + 0 * F.sum("_pi")).alias(re))

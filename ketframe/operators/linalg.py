@@ -93,9 +93,13 @@ def propagate(vec: DataFrame, cells: DataFrame, schedule: Sequence, name: str =
     applies :func:`matvec`.  Returns the last vector, or with ``history`` all
     of them from step 0 with a ``step`` column.  An empty schedule returns the
     input.  Only the schedule (a short list) lives on the driver; vectors and
-    matrices stay distributed, and the plan is cut every few steps.
+    matrices stay distributed, and the plan is cut every few steps.  An entry
+    without cells raises an error.
     """
     keys = _keys(keys)
+    known = {r[0] for r in cells.filter(F.col(name).isin(*schedule)).select(name).distinct().collect()} if schedule else set()
+    if missing := [s for s in schedule if s not in known]:
+        raise ValueError(f"no matrix is named {missing[0]!r}")
     cur = vec.select(*keys, F.col(idx).alias(idx), F.col(re).alias(re), F.col(im).alias(im))
     steps = [cur.withColumn("step", F.lit(0))] if history else []
     for i, op in enumerate(schedule, start=1):

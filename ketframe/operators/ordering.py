@@ -68,8 +68,8 @@ def _is_complex(t: T.DataType) -> bool:
 def stack_tables(*dfs: DataFrame) -> DataFrame:
     """Append tables by column name, keeping duplicates.
 
-    A column missing from one input is filled with NULL.  A numeric column
-    is widened to double when another input has it as double, and lifted to
+    A column missing from one input is filled with NULL.  Whole numbers of
+    different sizes become long.  A numeric column is widened to double when another input has it as double, and lifted to
     a complex ``struct<re, im>`` (imaginary part 0) when another input has it
     complex.
     """
@@ -83,6 +83,8 @@ def stack_tables(*dfs: DataFrame) -> DataFrame:
                 types[f.name] = f.dataType
             elif prev != f.dataType and _is_complex(f.dataType) and isinstance(prev, T.NumericType):
                 types[f.name] = f.dataType
+            elif prev != f.dataType and isinstance(prev, T.IntegralType) and isinstance(f.dataType, T.IntegralType):
+                types[f.name] = T.LongType()
             elif prev != f.dataType and isinstance(prev, T.NumericType) and isinstance(f.dataType, T.NumericType):
                 types[f.name] = T.DoubleType()
     out = None

@@ -52,7 +52,11 @@ def densify(df: DataFrame, keys: Sequence[str], idx: str, values: Sequence[str],
         grid = (df.groupBy(*keys).agg(F.max(size).alias("_size"))
                 .select(*keys, F.explode(index_range("_size")).alias(idx)))
     sparse = df.select(*keys, F.col(idx).cast("long").alias(idx), *values)
-    out = grid.join(sparse, [*keys, idx], "left")
+    sparse = sparse.select(*[F.col(c).alias(f"_s_{c}") for c in [*keys, idx]], *values)
+    same = F.col(idx) == F.col(f"_s_{idx}")
+    for k in keys:  # a NULL key is a key like any other
+        same = same & F.col(k).eqNullSafe(F.col(f"_s_{k}"))
+    out = grid.join(sparse, same, "left")
     return out.select(*keys, idx, *[F.coalesce(F.col(v), F.lit(fill)).alias(v) for v in values])
 
 
@@ -99,6 +103,21 @@ def matrix_to_cells(df: DataFrame, keys: Sequence[str], m: str, width: int | Non
     return flat.select(*keys, (F.col("_p") / width).cast("int").alias(row), (F.col("_p") % width).alias(col), value)
 
 
+def _dense(entries: Column, size: Column, fill: Column) -> Column:
+    """Array of ``size`` values from structs ``(i, v)`` sorted by i, with ``fill`` in the gaps.
+
+    Each entry adds the gap before it and itself, so the time is
+    proportional to the array's length.
+    """
+    index = lambda k: F.when(k < 0, -1).when(k < F.size(entries), F.get(entries, k)["i"]).otherwise(size)
+
+    def piece(k):
+        gap = index(k) - index(k - 1) - 1
+        missing = F.when(gap >= 0, gap).otherwise(F.raise_error(F.lit("an index occurs twice")).cast("long")).cast("int")
+        return F.concat(F.array_repeat(fill, missing), F.when(k < F.size(entries), F.array(F.coalesce(F.get(entries, k)["v"], fill))).otherwise(F.array()))
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(entries)), piece))
+
+
 def rows_to_vector(df: DataFrame, keys: Sequence[str], idx: str, value: str, out: str = "vector",
                    size=None, fill=None) -> DataFrame:
     """Collect each key's values into an array in index order.
@@ -113,11 +132,12 @@ def rows_to_vector(df: DataFrame, keys: Sequence[str], idx: str, value: str, out
         return g.select(*keys, F.transform("_e", lambda e: e["v"]).alias(out))
     size_agg = F.lit(size).cast("long") if isinstance(size, int) else F.max(size).cast("long")
     g = df.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(idx).cast("long"), F.col(value)))).alias("_m"),
+        F.array_sort(F.collect_list(F.struct(F.col(idx).cast("long").alias("i"), F.col(value).alias("v")))).alias("_e"),
         size_agg.alias("_n"))
+    g = g.withColumn("_e", F.filter("_e", lambda e: (e["i"] >= 0) & (e["i"] < F.col("_n"))))
     fill_c = F.lit(fill) if not isinstance(fill, Column) else fill
     return g.select(*keys, F.col("_n").alias("size"),
-                    F.transform(index_range("_n"), lambda i: F.coalesce(F.col("_m")[i], fill_c)).alias(out))
+                    _dense(F.col("_e"), F.greatest("_n", F.lit(0)), fill_c).alias(out))
 
 
 def cells_to_matrix(df: DataFrame, keys: Sequence[str], row: str, col: str, value: str,
@@ -127,12 +147,12 @@ def cells_to_matrix(df: DataFrame, keys: Sequence[str], row: str, col: str, valu
     nr, nc = shape
     if nr < 1 or nc < 1:
         raise ValueError("shape must be positive")
-    g = df.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
-        F.struct((F.col(row).cast("long") * nc + F.col(col).cast("long")).alias("k"), F.col(value)))).alias("_m"))
+    r, c = F.col(row).cast("long"), F.col(col).cast("long")
+    g = df.where((r >= 0) & (r < nr) & (c >= 0) & (c < nc)).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct((r * nc + c).alias("i"), F.col(value).alias("v")))).alias("_e"))
     fill_c = F.lit(fill) if not isinstance(fill, Column) else fill
-    mat = F.transform(F.sequence(F.lit(0).cast("long"), F.lit(nr - 1).cast("long")),
-                      lambda r: F.transform(F.sequence(F.lit(0).cast("long"), F.lit(nc - 1).cast("long")),
-                                            lambda c: F.coalesce(F.col("_m")[r * nc + c], fill_c)))
+    g = g.withColumn("_flat", _dense(F.col("_e"), F.lit(nr * nc).cast("long"), fill_c))
+    mat = F.transform(F.sequence(F.lit(0), F.lit(nr - 1)), lambda k: F.slice("_flat", k * nc + 1, nc))
     return g.select(*keys, mat.alias(out))
 
 

@@ -50,16 +50,18 @@ def to_signal(df: DataFrame, value: str, imag: str | None = None, phase: str | N
 
 def combine_signals(a: DataFrame, b: DataFrame, on: Sequence[str], sign: int = 1,
                     re: str = "re", im: str = "im") -> DataFrame:
-    """``a + sign * b`` per key; a key missing on one side counts as zero."""
+    """``a + sign * b`` per key; a key missing on one side counts as zero, a value with a NULL part makes the sum NULL."""
     if sign not in (1, -1):
         raise ValueError("sign must be 1 or -1")
     on = _keys(on)
-    left = a.select(*on, F.col(re).alias("_ar"), F.col(im).alias("_ai"))
-    right = b.select(*on, F.col(re).alias("_br"), F.col(im).alias("_bi"))
+    left = a.select(*on, F.col(re).alias("_ar"), F.col(im).alias("_ai"), F.lit(True).alias("_a"))
+    right = b.select(*on, F.col(re).alias("_br"), F.col(im).alias("_bi"), F.lit(True).alias("_b"))
     j = left.join(right, on, "full")
     ar, ai = F.coalesce("_ar", F.lit(0.0)), F.coalesce("_ai", F.lit(0.0))
     br, bi = F.coalesce("_br", F.lit(0.0)), F.coalesce("_bi", F.lit(0.0))
-    return j.select(*on, (ar + sign * br).alias(re), (ai + sign * bi).alias(im))
+    known = ~(F.col("_a").isNotNull() & (F.col("_ar").isNull() | F.col("_ai").isNull())
+              | F.col("_b").isNotNull() & (F.col("_br").isNull() | F.col("_bi").isNull()))
+    return j.select(*on, F.when(known, ar + sign * br).alias(re), F.when(known, ai + sign * bi).alias(im))
 
 
 def cross_correlate(a: DataFrame, b: DataFrame, on: Sequence[str], keys: Sequence[str],

@@ -107,40 +107,31 @@ def fidelity_trend(cal: DataFrame) -> DataFrame:
                     F.col("_w.qubit").alias("worst_qubit"), "rows")
 
 
-def drift_forecast(cal: DataFrame, window_days: int = 14) -> DataFrame:
-    """Next-day p01 and p10 per hardware qubit from a least-squares line over recent days.
+def drift_forecast(cal: DataFrame, half_life_days: float = 5.0) -> DataFrame:
+    """Next-day p01 and p10 per hardware qubit from a weighted least-squares line over its history.
 
-    Daily means over the last ``window_days`` days with data are fitted
-    against the day number; the forecast is the line at the day after the
-    last one, clipped to [0, 0.5].  With one day of history the forecast is
+    Daily means are fitted against the day; a day weighs half as much as one
+    ``half_life_days`` later.  The forecast is the line at the day after the
+    last one, kept within [0, 1].  With one day of history the forecast is
     that day's mean.
     """
-    d = daily(cal).withColumn("x", F.datediff("day", F.lit("1970-01-01")).cast("double"))
-    last = d.groupBy("backend", "qubit").agg(F.max("x").alias("_last"))
-    d = d.join(last, ["backend", "qubit"]).filter(F.col("x") > F.col("_last") - window_days)
-
-    def fit(y):
-        n, sx, sy = F.count(F.col(y)), F.sum(F.when(F.col(y).isNotNull(), F.col("x"))), F.sum(y)
-        sxx = F.sum(F.when(F.col(y).isNotNull(), F.col("x") * F.col("x")))
-        sxy = F.sum(F.col("x") * F.col(y))
-        return n, sx, sy, sxx, sxy
-
-    aggs = []
+    d = daily(cal).withColumn("_day", F.datediff("day", F.lit("1970-01-01")))
+    last = d.groupBy("backend", "qubit").agg(F.max("_day").alias("_last"))
+    d = d.join(last, ["backend", "qubit"]).withColumn("x", (F.col("_day") - F.col("_last")).cast("double"))
+    w, x = F.pow(F.lit(0.5), -F.col("x") / half_life_days), F.col("x")
+    aggs = [F.count("p01_mean").alias("days")]
     for y in ("p01_mean", "p10_mean"):
-        n, sx, sy, sxx, sxy = fit(y)
-        aggs += [n.alias(f"{y}_n"), sx.alias(f"{y}_sx"), sy.alias(f"{y}_sy"), sxx.alias(f"{y}_sxx"), sxy.alias(f"{y}_sxy")]
+        wy = F.when(F.col(y).isNotNull(), w)
+        aggs += [F.sum(v).alias(f"{y}_{n}") for n, v in (("w", wy), ("x", wy * x), ("xx", wy * x * x), ("y", wy * F.col(y)), ("xy", wy * x * F.col(y)))]
     g = d.groupBy("backend", "qubit", "_last").agg(*aggs)
     out = []
     for y, name in (("p01_mean", "p01_forecast"), ("p10_mean", "p10_forecast")):
-        n, sx, sy, sxx, sxy = (F.col(f"{y}_{s}") for s in ("n", "sx", "sy", "sxx", "sxy"))
-        den = n * sxx - sx * sx
-        slope = F.when(den > 0, (n * sxy - sx * sy) / den).otherwise(0.0)
-        icpt = (sy - slope * sx) / n
-        pred = icpt + slope * (F.col("_last") + 1)
-        out.append(F.least(F.greatest(pred, F.lit(0.0)), F.lit(0.5)).alias(name))
-    return g.select("backend", "qubit", F.date_from_unix_date(F.col("_last").cast("int")).alias("last_day"),
-                    F.date_from_unix_date((F.col("_last") + 1).cast("int")).alias("forecast_day"),
-                    F.col("p01_mean_n").alias("days"), *out)
+        sw, sx, sxx, sy, sxy = (F.col(f"{y}_{n}") for n in ("w", "x", "xx", "y", "xy"))
+        den = sw * sxx - sx * sx
+        slope = F.when(den > 1e-12 * sw * sw, (sw * sxy - sx * sy) / den).otherwise(0.0)
+        out.append(F.least(F.greatest((sy - slope * sx) / sw + slope, F.lit(0.0)), F.lit(1.0)).alias(name))
+    return g.select("backend", "qubit", F.date_from_unix_date("_last").alias("last_day"),
+                    F.date_from_unix_date(F.col("_last") + 1).alias("forecast_day"), "days", *out)
 
 
 def alerts(forecast: DataFrame, cal: DataFrame, ceiling: float = 0.1, factor: float = 2.0) -> DataFrame:

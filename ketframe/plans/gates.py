@@ -21,13 +21,13 @@ TOL = 1e-9
 
 
 def _dim(arity):
-    return F.call_function("shiftleft", F.lit(1), arity)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), arity)
 
 
 def shape_ok(matrix: str = "matrix", arity: str = "arity"):
     """Matrix has 2^arity rows each of 2^arity cells."""
     n = _dim(F.col(arity))
-    return (F.col(arity) >= 0) & (F.col(arity) <= 20) & (F.size(F.col(matrix)) == n) & F.forall(
+    return (F.col(arity) >= 0) & (F.col(arity) < 63) & (F.size(F.col(matrix)) == n) & F.forall(
         F.col(matrix), lambda r: F.coalesce(F.size(r), F.lit(-1)) == n)
 
 

@@ -24,7 +24,7 @@ from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.ordering import top_k_per_group
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.plans import reference_views as V
-from ketframe.plans.runs import hybrid_distinct, run_catalog_of
+from ketframe.plans.runs import distinct_values, run_catalog_of
 from ketframe.sources.shots import fits_width, valid_shots
 from ketframe.sources.tables import read_table
 
@@ -141,9 +141,8 @@ def program_totals(counts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def distinct_outcomes(valid: DataFrame) -> DataFrame:
-    """Valid shots and distinct outcomes per run; exact below 10,000 distinct, sketched above."""
-    return hybrid_distinct(valid, ["run_id"], "outcome", "distinct_outcomes",
-                           extra=[F.count(F.lit(1)).alias("shots")]).select("run_id", "shots", "distinct_outcomes")
+    """Valid shots and distinct outcomes per run."""
+    return distinct_values(valid, ["run_id"], "outcome", "distinct_outcomes", "shots").select("run_id", "shots", "distinct_outcomes")
 
 
 def frequent(counts: DataFrame, min_share: float = 0.01) -> DataFrame:

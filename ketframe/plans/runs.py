@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ketframe.functions.text import strip
 from ketframe.functions.timeutil import seconds_between, utc_date, week_start
 from ketframe.functions.timeutil import epoch_seconds
-from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.ordering import first_n
 from ketframe.operators.reshape import densify, rows_to_vector
 from ketframe.operators.signals import harmonics, to_signal
@@ -212,40 +211,20 @@ def queue_wait_by_hour(dur: DataFrame, runs: DataFrame, accuracy: int = 10_000)
         F.max("wait_s").cast("double").alias("max_wait_s"))
 
 
-def distinct_estimate(col: str, lg_k: int = 14):
-    """Distinct count from a mergeable HLL sketch; small sets are counted exactly.
+def distinct_values(df: DataFrame, keys: list[str], col: str, out: str, rows: str) -> DataFrame:
+    """Distinct non-NULL values of ``col`` and rows per key, counted exactly.
 
-    The sketch stays in its exact list and set modes until it holds a few
-    thousand distinct hashes, then switches to HLL with about 1% error at
-    ``lg_k = 14``.
+    Rows are first reduced to one per key and value, in parallel for a heavy
+    key; only those are counted per key.
     """
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
-
-
-def hybrid_distinct(df: DataFrame, keys: list[str], col: str, out: str, exact_below: int = 10_000,
-                    extra=()) -> DataFrame:
-    """Distinct count of ``col`` per key: a sketch for large groups, exact for small ones.
-
-    Every group gets an HLL estimate in one pass.  Groups estimated below
-    ``exact_below`` (far above the sketch's error at that size) are then
-    counted exactly over their own rows only, selected by a semi-join, so a
-    huge group never pays for an exact distinct count.
-    """
-    # one row per group, read by the small-group filter and the final join: materialize it so the input's
-    # full pass (and any shuffle inside it) runs once for the sketch
-    sk = cut_lineage(df.groupBy(*keys).agg(distinct_estimate(col).alias("_est"), *extra))
-    small = sk.filter(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").filter(F.col(col).isNotNull())
-             .groupBy(*keys).agg(F.countDistinct(col).alias("_exact")))
-    j = sk.join(exact, keys, "left")
-    est = F.when(F.col("_est") < exact_below, F.coalesce("_exact", F.lit(0))).otherwise(F.col("_est"))
-    return j.withColumn(out, est.cast("long")).drop("_est", "_exact")
+    each = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_n"))
+    return each.groupBy(*keys).agg(F.count(col).alias(out), F.sum("_n").alias(rows))
 
 
 def active_owners(runs: DataFrame, programs: DataFrame) -> DataFrame:
     j = runs.select("program_id", "backend", "submitted_at").join(programs.select("program_id", "owner"), "program_id")
     j = j.withColumn("day", utc_date("submitted_at"))
-    return hybrid_distinct(j, ["backend", "day"], "owner", "owners", extra=[F.count(F.lit(1)).alias("runs")]).select(
+    return distinct_values(j, ["backend", "day"], "owner", "owners", "runs").select(
         "backend", "day", "runs", "owners")
 
 

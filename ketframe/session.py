@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # joins on run_id feed groupings on run_id: without this a heavy run is not split there
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # target size of shuffle partitions after coalescing; set spark.sql.shuffle.partitions high on large clusters
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",

@@ -61,7 +61,9 @@ def ingest_shots_stream(spark: SparkSession, source: str, widths: DataFrame, cle
     partitioned by day and invalid ones to ``quarantine_out``.  Both sinks
     are Spark's exactly-once file sinks and both queries keep their progress
     under ``checkpoint``, so a stop and restart resumes without loss or
-    repeats.  With ``available_now`` the queries process what is there and
+    repeats.  Shots of a run that isn't registered yet are quarantined as
+    'unknown_run'; read the result with :func:`ingested_shots`, which admits
+    them once the run is known.  With ``available_now`` the queries process what is there and
     stop; otherwise they keep running.
     """
     reader = spark.readStream
@@ -85,3 +87,17 @@ def ingest_shots_stream(spark: SparkSession, source: str, widths: DataFrame, cle
     q2 = (bad.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint.rstrip('/')}/quarantine").trigger(**trig).start(quarantine_out))
     return [q1, q2]
+
+
+def ingested_shots(spark: SparkSession, clean_out: str, quarantine_out: str, widths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean shots and quarantine of an ingest, by the runs known now.
+
+    Only quarantined shots of unknown runs are checked again.
+    """
+    clean, bad = spark.read.parquet(clean_out), spark.read.parquet(quarantine_out)
+    waiting = classify_shots(bad.filter(F.col("reason") == "unknown_run"), widths, dedup=False)
+    late = waiting.filter(F.col("reason").isNull()).select(*SHOT_COLUMNS, utc_date("measured_at").alias("day"))
+    late = late.join(clean.select("run_id", "shot"), ["run_id", "shot"], "left_anti")
+    still = waiting.filter(F.col("reason").isNotNull()).select(*SHOT_COLUMNS, "reason")
+    return (clean.select(*SHOT_COLUMNS, "day").union(late.select(*SHOT_COLUMNS, "day")),
+            bad.filter(F.col("reason") != "unknown_run").select(*SHOT_COLUMNS, "reason").union(still))

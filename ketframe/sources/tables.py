@@ -5,16 +5,21 @@ plain ``spark.read.parquet`` so Catalyst prunes columns and pushes filters
 into the scan.
 
 :class:`VersionedTable` is a managed table replaced as a whole by merge
-jobs.  Each commit writes a new ``version=N`` partition; readers take the
-highest version.  A job that stops before commit leaves only Spark's
-``_temporary`` output, which readers never see, so a rerun starts from the
-last complete version and gives the same result.
+jobs.  Each version is written to a folder of its own and then named in a
+small commit table, which is all that readers go by.  A job that stops
+halfway leaves a folder that no commit names, so a rerun starts from the last
+complete version and gives the same result.  A version may be empty.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SERVICE_TABLES = ("programs", "runs", "run_log", "shots", "amplitudes", "gate_library", "calibrations",
                   "operator_cells")
@@ -32,34 +37,37 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 class VersionedTable:
     """A table at ``path`` whose contents are replaced by whole versions."""
 
+    COMMITS = "version long, folder string, schema string"
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _all(self) -> DataFrame | None:
+    def _last(self) -> Row | None:
+        """The newest commit."""
         try:
-            return self.spark.read.parquet(self.path)
-        except Exception as e:  # no version written yet
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            commits = self.spark.read.schema(self.COMMITS).parquet(f"{self.path}/commits")
+        except AnalysisException as e:  # no version written yet
+            if e.getCondition() == "PATH_NOT_FOUND":
                 return None
             raise
+        return commits.orderBy(F.desc("version"), "folder").first()
 
     def current_version(self) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        v = df.select(F.max("version")).first()[0]
-        return None if v is None else int(v)
+        last = self._last()
+        return None if last is None else last["version"]
 
     def read(self) -> DataFrame | None:
-        """Rows of the latest committed version, without the version column."""
-        v = self.current_version()
-        if v is None:
+        """Rows of the latest committed version; None before the first one."""
+        last = self._last()
+        if last is None:
             return None
-        return self._all().filter(F.col("version") == v).drop("version")
+        return self.spark.read.schema(StructType.fromJson(json.loads(last["schema"]))).parquet(f"{self.path}/{last['folder']}")
 
     def commit(self, df: DataFrame) -> int:
         """Write ``df`` as the next version and return its number."""
         v = (self.current_version() or 0) + 1
-        df.write.mode("overwrite").parquet(f"{self.path}/version={v}")
+        folder = f"version-{v}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(f"{self.path}/{folder}")
+        self.spark.createDataFrame([(v, folder, df.schema.json())], self.COMMITS).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
         return v

@@ -108,13 +108,14 @@ def test_drift_forecast_beats_no_change_on_held_out_day(spark):
     cal = read_table(spark, data_dir(BASE), "calibrations")
     last = cal.agg(F.max("measured_at")).first()[0].date()
     train = cal.filter(F.to_date("measured_at") < F.lit(last))
-    f = calibration.drift_forecast(train, window_days=14).toPandas()
+    f = calibration.drift_forecast(train).toPandas()
     truth = calibration.daily(cal.filter(F.to_date("measured_at") == F.lit(last))).toPandas()
     j = f.merge(truth, on=["backend", "qubit"])
     assert len(j) > 0
-    assert (j["p01_forecast"].between(0, 0.5)).all()
-    err = (j["p01_forecast"] - j["p01_mean"]).abs().median()
-    assert err < 0.05
+    assert (j["p01_forecast"].between(0, 1)).all()
+    before = calibration.daily(train).toPandas().sort_values("day").groupby(["backend", "qubit"])["p01_mean"].last().rename("before")
+    j = j.merge(before.reset_index(), on=["backend", "qubit"])
+    assert (j["p01_forecast"] - j["p01_mean"]).abs().mean() < (j["before"] - j["p01_mean"]).abs().mean()
 
 
 def test_duration_quantiles_within_rank_tolerance(spark):
@@ -167,12 +168,12 @@ def test_failure_model_scores_held_out_runs(spark):
     assert acc >= majority - 0.05
 
 
-def test_distinct_estimate_exact_when_small_and_close_when_large(spark):
+def test_distinct_outcomes_are_exact(spark):
     rows = [(1, i) for i in range(999)] + [(2, i) for i in range(20000)] + [(2, 5)] * 10
     df = spark.createDataFrame(rows, "run_id long, outcome long")
     got = {r["run_id"]: r for r in outcomes.distinct_outcomes(df).collect()}
     assert got[1]["distinct_outcomes"] == 999
-    assert abs(got[2]["distinct_outcomes"] - 20000) <= 0.05 * 20000
+    assert got[2]["distinct_outcomes"] == 20000
     assert got[2]["shots"] == 20010
 
 
@@ -248,9 +249,8 @@ def test_calibration_alerts_against_brute_force(spark):
         fc = []
         for col in (1, 2):
             y = np.array([r[col] for r in rows_q])
-            keep = days > days.max() - 14
-            slope, icpt = np.polyfit(days[keep], y[keep], 1)
-            fc.append(min(max(icpt + slope * (days.max() + 1), 0.0), 0.5))
+            slope, icpt = np.polyfit(days - days.max(), y, 1, w=np.sqrt(0.5 ** ((days.max() - days) / 5)))
+            fc.append(min(max(icpt + slope, 0.0), 1.0))
         med = [float(np.median([r[c] for r in rows_q])) for c in (1, 2)]
         if fc[0] > 0.1 or fc[1] > 0.1:
             want[q] = "above_ceiling"

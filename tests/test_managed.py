@@ -9,8 +9,8 @@ from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.amplitudes import amplitude_quarantine, clean_amplitudes, write_clean_amplitudes
 from ketframe.sources.programs import ProgramTable, valid_programs
 from ketframe.sources.runlog import RunStatusTable, current_status
-from ketframe.sources.shots import ingest_shots_stream, shot_quarantine, valid_shots
-from ketframe.sources.tables import read_table
+from ketframe.sources.shots import ingest_shots_stream, ingested_shots, shot_quarantine, valid_shots
+from ketframe.sources.tables import VersionedTable, read_table
 from ketframe.streaming import jobs as S
 from tests.conftest import data_dir
 
@@ -92,3 +92,30 @@ def test_clean_amplitudes_write_and_quarantine(spark, scratch):
     bad = spark.read.parquet(f"{scratch}/bad")
     assert same(bad, amplitude_quarantine(amps))
     assert bad.filter(F.col("re").isNull() | F.col("im").isNull()).count() > 0
+
+
+def test_half_written_version_is_never_read_and_an_empty_one_is(spark, scratch):
+    t = VersionedTable(spark, f"{scratch}/table")
+    assert t.read() is None
+    t.commit(spark.range(200))
+    spark.range(50).write.parquet(f"{scratch}/table/version-2-stopped")  # made up: a job that stopped before its commit
+    assert t.read().count() == 200
+    t.commit(spark.range(0))
+    assert t.current_version() == 2 and t.read().count() == 0 and t.read().columns == ["id"]
+
+
+def test_shots_of_a_run_registered_later_are_kept(spark, scratch):
+    base = data_dir("odd")
+    shots = read_table(spark, base, "shots")
+    widths = run_catalog_of(spark, base).select("run_id", "width")
+    early = widths.filter("run_id % 2 = 0")
+    inbox, clean, bad, ck = (f"{scratch}/{n}" for n in ("inbox", "clean", "bad", "ck"))
+    _land(shots, inbox)
+    for q in ingest_shots_stream(spark, inbox, early, clean, bad, ck, schema=shots.schema):
+        q.awaitTermination()
+    good, rejected = ingested_shots(spark, clean, bad, widths)
+    assert same(good, valid_shots(shots, widths))
+    assert same(rejected, shot_quarantine(shots, widths))
+    S.start_outcome_counts(spark, inbox, f"{scratch}/counts", f"{scratch}/counts-ck", shots.schema).awaitTermination()
+    got = S.read_outcome_counts(spark, f"{scratch}/counts", widths).select("run_id", "outcome", "shots")
+    assert same(got, valid_shots(shots, widths).groupBy("run_id", "outcome").agg(F.count("*").alias("shots")))

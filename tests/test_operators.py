@@ -256,3 +256,40 @@ def test_top_k_per_group_matches_sorting_with_a_heavy_group(spark):
         want += [(g, i + 1, item, score) for i, (item, score) in enumerate(best)]
     key = lambda t: (t[0] is not None, t[0] if t[0] is not None else 0, t[1])
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_null_part_makes_a_sum_null(spark):
+    a = spark.createDataFrame([(1, 1.0, None), (2, 1.0, 1.0)], "k int, re double, im double")
+    b = spark.createDataFrame([(1, 3.0, 5.0)], "k int, re double, im double")
+    assert rows(op.combine_signals(a, b, ["k"]), "k", "re", "im") == [(1, None, None), (2, 1.0, 1.0)]
+
+
+def test_densify_keeps_values_of_a_null_key(spark):
+    df = spark.createDataFrame([(None, 1, 5.0)], "k int, i int, v double")
+    assert rows(op.densify(df, ["k"], "i", ["v"], 2), "i", "v") == [(0, 0.0), (1, 5.0)]
+
+
+def test_stacked_whole_numbers_keep_their_value(spark):
+    a, b = spark.createDataFrame([(1,)], "x int"), spark.createDataFrame([(2**53 + 1,)], "x long")
+    assert rows(op.stack_tables(a, b), "x") == [(1,), (2**53 + 1,)]
+
+
+def test_imaginary_cells_need_a_complex_weight(spark):
+    df = spark.createDataFrame([(1, 0, 1.0)], "k int, mask long, re double")
+    cells = spark.createDataFrame([(0, 0, 0.0, 1.0)], "row long, col long, re double, im double")
+    with pytest.raises(Exception, match="imaginary"):
+        op.transform_flags(df, ["k"], "mask", [0], cells).collect()
+
+
+def test_unknown_matrix_name_raises(spark):
+    vec = spark.createDataFrame([(0, 1.0, 0.0)], "idx long, re double, im double")
+    cells = spark.createDataFrame([("a", 0, 0, 1.0, 0.0)], "name string, row long, col long, re double, im double")
+    with pytest.raises(ValueError, match="'b'"):
+        op.propagate(vec, cells, ["a", "b"])
+
+
+def test_vectors_fill_gaps_at_both_ends(spark):
+    df = spark.createDataFrame([(1, 5, 2.0), (1, 2, 1.0), (1, 9, 7.0)], "k int, i int, v double")
+    assert op.rows_to_vector(df, ["k"], "i", "v", size=7, fill=0.0).first()["vector"] == [0, 0, 1, 0, 0, 2, 0]
+    m = spark.createDataFrame([(1, 1, 0, 4.0)], "k int, r int, c int, v double")
+    assert op.cells_to_matrix(m, ["k"], "r", "c", "v", (2, 2)).first()["matrix"] == [[0, 0], [4, 0]]
