@@ -26,7 +26,7 @@ LOWER_WORDS = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b >= 128 else 32
 PLAIN = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum() or chr(b) in " \t\r\n.,;:'\"?-()")
 MARKS = frozenset(b"!#$%&*+/<=>@\\^_`{|}~")
 RULES = ("symbols", "marked_words", "odd_words", "capitals", "same_words", "few_words", "insult", "insults", "plain_prose")
-BUCKETS = 1 << 18
+BUCKETS = 1 << 17
 
 
 def signs(text: bytes) -> tuple[tuple[int, ...], list[bytes], set[bytes]]:
@@ -128,7 +128,7 @@ def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, see
     if kinds < 2:
         labelled.unpersist()
         return QualityModel(np.zeros(BUCKETS), float(np.log((bad @ counts + 0.5) / ((1 - bad) @ counts + 0.5))))
-    fit = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, standardization=False, maxIter=40).fit(labelled)
+    fit = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, standardization=False, maxIter=25).fit(labelled)
     labelled.unpersist()
     return QualityModel(fit.coefficients.toArray(), float(fit.intercept))
 

@@ -38,7 +38,7 @@ class WordEncoder:
     The ids of a text are then those of its words in a row. Known words are forgotten when ``most`` are held.
     """
 
-    def __init__(self, definition: bytes, most: int = 1_000_000):
+    def __init__(self, definition: bytes, most: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
