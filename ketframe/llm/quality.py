@@ -118,12 +118,13 @@ def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, see
                                              ["bad", "features"])
 
     drawn = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
-    rows = drawn.mapInArrow(features, "bad double, features array<long>")
+    # kept before the next Python step, so that no task runs two Python workers at once
+    rows = keep(drawn.mapInArrow(features, "bad double, features array<long>"), "quality-sample")
     vector = F.udf(lambda f: SparseVector(BUCKETS, f, np.ones(len(f))), VectorUDT())
     both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("bad").alias("weight")),
                              F.struct(F.lit(0.0).alias("label"), (1 - F.col("bad")).alias("weight"))))
-    labelled = keep(rows.select(vector("features").alias("features"), both.alias("y")).where("y.weight > 0.05")
-                    .select("features", "y.label", "y.weight"), "quality-sample").repartition(4).persist()
+    labelled = (rows.select(vector("features").alias("features"), both.alias("y")).where("y.weight > 0.05")
+                .select("features", "y.label", "y.weight").repartition(4).persist())
     kinds = labelled.select("label").distinct().count()
     if kinds < 2:
         labelled.unpersist()
