@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
-from ketframe.functions.text import strip
+from ketframe.functions.text import norm_code, strip
 from ketframe.functions.timeutil import utc_date, week_start
 from ketframe.operators.flags import pack_flags, unpack_flags
 from ketframe.operators.linalg import cut_lineage, propagate
@@ -69,9 +69,11 @@ def parse_programs(programs: DataFrame) -> DataFrame:
 
 
 def _library_keys(library: DataFrame) -> DataFrame:
-    """Per normalized opcode: the arities and count of usable library rows."""
-    u = usable_library(library)
-    return u.groupBy("opcode_key").agg(F.collect_set("arity").alias("_arities"), F.count(F.lit(1)).alias("_matches"))
+    """Per normalized opcode: the arities of its library rows, and one entry per usable row in ``_usable``."""
+    every = library.select(norm_code("opcode").alias("opcode_key"), "arity", F.lit(False).alias("_ok"))
+    usable = usable_library(library).select("opcode_key", "arity", F.lit(True).alias("_ok"))
+    return every.union(usable).groupBy("opcode_key").agg(
+        F.collect_set("arity").alias("_arities"), F.collect_list(F.when(F.col("_ok"), F.col("arity"))).alias("_usable"))
 
 
 def classify_lines(programs: DataFrame, library: DataFrame) -> DataFrame:
@@ -81,10 +83,11 @@ def classify_lines(programs: DataFrame, library: DataFrame) -> DataFrame:
     j = p.join(lib, p["opcode"] == lib["opcode_key"], "left")
     a = F.col("_args")
     reason = (F.when(~F.col("_instr"), "syntax")
-              .when(F.col("_matches").isNull(), "unknown_opcode")
+              .when(F.col("_arities").isNull(), "unknown_opcode")
               .when(~F.array_contains(F.col("_arities"), F.size(a)), "arity")
               .when(F.exists(a, lambda x: x.isNull() | (x < 0) | (x >= F.col("qubits"))), "out_of_range")
-              .when(F.size(F.array_distinct(a)) != F.size(a), "repeated_qubit"))
+              .when(F.size(F.array_distinct(a)) != F.size(a), "repeated_qubit")
+              .when(F.size(F.filter("_usable", lambda n: n == F.size(a))) != 1, "unusable_gate"))
     return j.withColumn("reason", reason)
 
 
@@ -96,13 +99,13 @@ def quarantine_lines(programs: DataFrame, library: DataFrame) -> DataFrame:
 def resolve(programs: DataFrame, library: DataFrame) -> DataFrame:
     """Runnable instructions with the library's arity and matrix.
 
-    Runnable: no quarantine reason applies and exactly one usable library
-    row matches the opcode.
+    Runnable: no quarantine reason applies, so exactly one usable library
+    row matches the opcode and the number of arguments.
     """
-    c = (classify_lines(programs, library).filter(F.col("reason").isNull() & (F.col("_matches") == 1))
-         .select("program_id", "step", "opcode", "_args"))
+    c = (classify_lines(programs, library).filter(F.col("reason").isNull())
+         .select("program_id", "step", "opcode", "_args", F.size("_args").alias("arity")))
     u = usable_library(library).select(F.col("opcode_key").alias("opcode"), "arity", "matrix")
-    j = resolve_codes(c, u, "opcode", unknown="drop")
+    j = resolve_codes(c, u, ["opcode", "arity"], unknown="drop")
     return j.select("program_id", "step", "opcode", _int_args(F.col("_args")).alias("args"), "arity", "matrix")
 
 

@@ -1,77 +1,85 @@
-"""Predicting run failure from program, backend and calibration features.
+"""Features of runs, and a model that predicts which waiting runs will fail.
 
-Features are built with the same joins as the other jobs (one row per run),
-and the model is Spark ML's logistic regression, trained with distributed
-gradient passes over the feature table.  Runs are split into training and
-held-out sets by a hash of the run id, so the split is stable across reruns
-and does not depend on partitioning.
+The model is Spark ML's logistic regression over one feature row per run.  It
+learns from finished runs; a hash of the run id holds some of them out, so the
+split is stable across reruns.  Unfinished runs are scored too.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ketframe.plans.calibration import calibration_at_submit
-from ketframe.plans.circuits import depth, gate_counts, resolve
-from ketframe.plans.runs import run_catalog_of
+from ketframe.operators.linalg import cut_lineage
+from ketframe.operators.reshape import one_hot
+from ketframe.plans import circuits
+from ketframe.plans import reference_views as V
+from ketframe.plans.calibration import CALIBRATION_ASOF_SQL, calibration_at_submit
+from ketframe.plans.runs import HOUR_US, run_catalog_of
 from ketframe.sources.programs import valid_programs
 from ketframe.sources.tables import read_table
 
-NUMERIC = ["qubits", "width", "shots_req", "instructions", "two_qubit", "multi_qubit", "depth",
-           "p01_mean", "p10_mean", "p_max", "is_hardware"]
-
-
-def failure_features(catalog: DataFrame, programs: DataFrame, library: DataFrame, cal: DataFrame) -> DataFrame:
-    """One row per finished run: numeric features, backend and label (1 = failed)."""
-    instr = resolve(programs, library)
-    counts = gate_counts(instr).select("program_id", "instructions", "two_qubit", "multi_qubit")
-    d = depth(instr, programs).select("program_id", "depth")
-    calib = (calibration_at_submit(catalog, cal).groupBy("run_id")
-             .agg(F.avg("p01").alias("p01_mean"), F.avg("p10").alias("p10_mean"),
-                  F.greatest(F.max("p01"), F.max("p10")).alias("p_max")))
-    runs = catalog.filter(F.col("status").isin("done", "failed", "cancelled"))
-    j = runs.join(counts, "program_id", "left").join(d, "program_id", "left").join(calib, "run_id", "left")
-    return j.select(
-        "run_id", "backend",
-        F.col("qubits").cast("double"), F.col("width").cast("double"),
-        F.coalesce(F.col("shots"), F.lit(0)).cast("double").alias("shots_req"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
-          for c in ("instructions", "two_qubit", "multi_qubit", "depth", "p01_mean", "p10_mean", "p_max")],
-        (F.col("kind") == "hardware").cast("double").alias("is_hardware"),
-        (F.col("status") == "failed").cast("double").alias("label"))
-
-
-def split_of(run_id, holdout_percent: int = 20):
-    return F.when(F.pmod(F.xxhash64(run_id, F.lit("split")), F.lit(100)) < holdout_percent, "test").otherwise("train")
-
-
-def train_failure_model(features: DataFrame, reg: float = 0.01, holdout_percent: int = 20):
-    """Fit on the training split; returns the fitted pipeline and scored rows of both splits."""
-    f = features.withColumn("split", split_of(F.col("run_id"), holdout_percent))
-    pipe = Pipeline(stages=[
-        StringIndexer(inputCol="backend", outputCol="_bi", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_bi"], outputCols=["_bv"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*NUMERIC, "_bv"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, standardization=True,
-                           maxIter=50),
-    ])
-    model = pipe.fit(f.filter(F.col("split") == "train"))
-    scored = model.transform(f)
-    out = scored.select("run_id", "backend", "split", F.col("label").cast("int").alias("label"),
-                        F.get(vector_to_array("probability"), 1).alias("p_failed"),
-                        F.col("prediction").cast("int").alias("predicted"))
-    return model, out
+
+def features(catalog: DataFrame, backends: list[str], instr: DataFrame, programs: DataFrame, asof: DataFrame) -> DataFrame:
+    """One row per run in the catalog; an unknown readout error or result stays NULL."""
+    cost = circuits.gate_counts(instr).select("program_id", "instructions", (F.col("two_qubit") + F.col("multi_qubit")).alias("entangling"))
+    depth = circuits.depth(instr, programs).select("program_id", "depth")
+    readout = asof.groupBy("run_id").agg(F.avg((F.col("p01") + F.col("p10")) / 2).alias("readout_error"))
+    place = F.array_position(F.array(*map(F.lit, backends)), F.col("backend")) - 1
+    r = one_hot(catalog.withColumn("_place", place), "_place", max(1, len(backends)), "backend_flags")
+    j = r.join(cost, "program_id", "left").join(depth, "program_id", "left").join(readout, "run_id", "left")
+    hour = F.floor(F.pmod(F.unix_micros("submitted_at"), F.lit(24 * HOUR_US)) / HOUR_US).cast("int")
+    return j.na.fill(0, ["instructions", "entangling", "depth"]).select(
+        "run_id", "backend_flags", "shots", "qubits", "width", "instructions", "entangling", "depth", hour.alias("hour"), "readout_error",
+        F.when(F.col("status") == "failed", 1).when(F.col("status") == "done", 0).alias("failed"))
+
+
+def predict_failures(rows: DataFrame, reg: float = 0.01, holdout_percent: int = 20) -> DataFrame:
+    """Every run's probability of failing, from :func:`features`; pass a materialized table.
+
+    ``split`` is 'train', 'test' or, for runs without a result, 'open'.  An unknown readout error counts as the mean of
+    the known ones, with a flag of its own.  With no finished run to learn from, the result is empty.
+    """
+    held = F.pmod(F.xxhash64("run_id", F.lit("split")), F.lit(100)) < holdout_percent
+    usual = rows.agg(F.avg("readout_error")).first()[0] or 0.0
+    angle = F.col("hour") * (2 * 3.141592653589793 / 24)
+    numbers = F.array(*(F.coalesce(F.col(c), F.lit(0)).cast("double") for c in ("shots", "qubits", "width", "instructions", "entangling", "depth")),
+                      F.coalesce("readout_error", F.lit(usual)), F.col("readout_error").isNull().cast("double"), F.sin(angle), F.cos(angle))
+    x = rows.select("run_id", F.when(F.col("failed").isNull(), "open").when(held, "test").otherwise("train").alias("split"),
+                    F.col("failed").alias("label"),
+                    array_to_vector(F.concat(numbers, F.transform("backend_flags", lambda f: f.cast("double")))).alias("features"))
+    train = x.filter(F.col("split") == "train")
+    if train.isEmpty():
+        return x.limit(0).select("run_id", "split", "label", F.lit(0.0).alias("p_failed"), F.lit(0).alias("predicted"))
+    model = LogisticRegression(regParam=reg, maxIter=50).fit(train)
+    return model.transform(x).select("run_id", "split", "label", F.get(vector_to_array("probability"), 1).alias("p_failed"),
+                                     F.col("prediction").cast("int").alias("predicted"))
+
+
+# ---------------------------------------------------------------- jobs over the service tables
+
+def run_features(spark: SparkSession, base: str) -> DataFrame:
+    backends = sorted(r[0] for r in read_table(spark, base, "runs").select("backend").distinct().collect())  # one row per device
+    catalog = cut_lineage(run_catalog_of(spark, base))
+    instr = cut_lineage(circuits.runnable(spark, base).select("program_id", "step", "opcode", "args", "arity"))
+    return features(catalog, backends, instr, valid_programs(read_table(spark, base, "programs")),
+                    calibration_at_submit(catalog, read_table(spark, base, "calibrations")))
 
 
 def run_failure_model(spark: SparkSession, base: str) -> DataFrame:
-    """Per finished run: split, true label, predicted failure probability and class."""
-    progs = valid_programs(read_table(spark, base, "programs"))
-    feats = failure_features(run_catalog_of(spark, base), progs, read_table(spark, base, "gate_library"),
-                             read_table(spark, base, "calibrations"))
-    _, out = train_failure_model(feats)
-    return out
+    """Per run: split, result if known, predicted probability of failing and class."""
+    return predict_failures(cut_lineage(run_features(spark, base)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RUN_FEATURES_SQL = f"""
+SELECT c.run_id, list_transform((SELECT list(DISTINCT backend ORDER BY backend) FROM runs), lambda b: CAST(b = c.backend AS INTEGER)) AS backend_flags,
+       c.shots, c.qubits, c.width, coalesce(g.instructions, 0) AS instructions, coalesce(g.two_qubit + g.multi_qubit, 0) AS entangling,
+       coalesce(d.depth, 0) AS depth, CAST((epoch_us(c.submitted_at) // 3600000000) % 24 AS INTEGER) AS hour, a.readout_error,
+       CASE c.status WHEN 'failed' THEN 1 WHEN 'done' THEN 0 END AS failed
+FROM ({V.sql([V.PROGRAMS, V.STATUS, V.CATALOG], "SELECT * FROM catalog")}) c
+LEFT JOIN ({circuits.PROGRAM_GATE_COUNTS_SQL}) g USING (program_id) LEFT JOIN ({circuits.CIRCUIT_DEPTH_SQL}) d USING (program_id)
+LEFT JOIN (SELECT run_id, avg((p01 + p10) / 2) AS readout_error FROM ({CALIBRATION_ASOF_SQL}) GROUP BY run_id) a USING (run_id)"""

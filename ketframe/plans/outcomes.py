@@ -25,8 +25,8 @@ from ketframe.operators.ordering import top_k_per_group
 from ketframe.operators.reshape import rows_to_vector
 from ketframe.plans import reference_views as V
 from ketframe.plans.runs import distinct_values, run_catalog_of
-from ketframe.sources.shots import fits_width, valid_shots
-from ketframe.sources.tables import read_table
+from ketframe.sources.shots import fits_width, valid_shots, write_shots
+from ketframe.sources.tables import new_folder, read_table
 
 
 def counts_from_shots(shots: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -243,11 +243,15 @@ def _counts_and_catalog(spark: SparkSession, base: str):
     return outcome_counts_of(spark, base, cat), cat
 
 
-def ingest_shots(spark: SparkSession, base: str) -> DataFrame:
-    """Valid shots, copies once, with their UTC day (what the incremental load writes)."""
+def valid_shots_of(spark: SparkSession, base: str) -> DataFrame:
     return valid_shots(read_table(spark, base, "shots"), run_catalog_of(spark, base))
 
 
+def ingest_shots(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write clean and quarantined shots by day to ``path`` (a new folder by default) and return the clean ones."""
+    return write_shots(read_table(spark, base, "shots"), run_catalog_of(spark, base), path or new_folder(spark, "shots"))
+
+
 def outcome_counts(spark: SparkSession, base: str) -> DataFrame:
     return outcome_counts_of(spark, base)
 
@@ -301,7 +305,7 @@ def program_outcome_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_outcomes_approx(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_outcomes(ingest_shots(spark, base))
+    return distinct_outcomes(valid_shots_of(spark, base))
 
 
 def frequent_outcomes_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -309,7 +313,7 @@ def frequent_outcomes_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shot_sample_per_run(spark: SparkSession, base: str) -> DataFrame:
-    return sample(ingest_shots(spark, base))
+    return sample(valid_shots_of(spark, base))
 
 
 def bootstrap_outcome_intervals(spark: SparkSession, base: str) -> DataFrame:

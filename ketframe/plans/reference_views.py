@@ -67,21 +67,24 @@ lib_usable AS (
     AND list_bool_and(list_transform(matrix, lambda r: coalesce(len(r) = (1 << arity), false)))
     AND NOT list_bool_or(list_transform(matrix, lambda r: list_bool_or(list_transform(r,
             lambda c: c IS NULL OR c.re IS NULL OR c.im IS NULL))))),
-lib_keys AS (SELECT okey, list(DISTINCT arity) AS arities, count(*) AS matches FROM lib_usable GROUP BY okey)"""
+lib_keys AS (SELECT upper({trimmed('opcode')}) AS okey, list(DISTINCT arity) AS arities FROM gate_library GROUP BY 1),
+lib_matches AS (SELECT okey, arity, count(*) AS matches FROM lib_usable GROUP BY ALL)"""
 
 CLASSIFIED = """
 line_reasons AS (
-  SELECT p.*, k.matches,
+  SELECT p.*,
     CASE WHEN NOT is_instr THEN 'syntax'
-         WHEN k.matches IS NULL THEN 'unknown_opcode'
+         WHEN k.okey IS NULL THEN 'unknown_opcode'
          WHEN NOT list_contains(k.arities, CAST(len(largs) AS INTEGER)) THEN 'arity'
          WHEN list_bool_or(list_transform(largs, lambda x: x IS NULL OR x < 0 OR x >= qubits)) THEN 'out_of_range'
-         WHEN len(list_distinct(largs)) <> len(largs) THEN 'repeated_qubit' END AS reason
-  FROM parsed_lines p LEFT JOIN lib_keys k ON p.opcode = k.okey),
+         WHEN len(list_distinct(largs)) <> len(largs) THEN 'repeated_qubit'
+         WHEN coalesce(m.matches, 0) <> 1 THEN 'unusable_gate' END AS reason
+  FROM parsed_lines p LEFT JOIN lib_keys k ON p.opcode = k.okey
+  LEFT JOIN lib_matches m ON p.opcode = m.okey AND len(p.largs) = m.arity),
 runnable AS (
   SELECT r.program_id, r.step, r.opcode, list_transform(r.largs, lambda x: CAST(x AS INTEGER)) AS args, u.arity, u.matrix
-  FROM line_reasons r JOIN lib_usable u ON r.opcode = u.okey
-  WHERE r.reason IS NULL AND r.matches = 1)"""
+  FROM line_reasons r JOIN lib_usable u ON r.opcode = u.okey AND len(r.largs) = u.arity
+  WHERE r.reason IS NULL)"""
 
 STATUS = f"""
 log_d AS (SELECT DISTINCT run_id, seq, lower({trimmed('status')}) AS status, logged_at, detail FROM run_log),

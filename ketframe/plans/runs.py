@@ -19,8 +19,8 @@ from ketframe.operators.reshape import densify, rows_to_vector
 from ketframe.operators.signals import harmonics, to_signal
 from ketframe.plans import reference_views as V
 from ketframe.sources.programs import valid_programs
-from ketframe.sources.runlog import LIFECYCLE, TERMINAL, current_status, normalized_log
-from ketframe.sources.tables import read_table
+from ketframe.sources.runlog import LIFECYCLE, TERMINAL, RunStatusTable, current_status, normalized_log
+from ketframe.sources.tables import VersionedTable, new_folder, read_table
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
 HOUR_US = 3_600_000_000
@@ -255,9 +255,11 @@ def hourly_profile(runs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs over the service tables
 
-def run_status_current(spark: SparkSession, base: str) -> DataFrame:
-    """Current status per run from the whole status log."""
-    return current_status(read_table(spark, base, "run_log"))
+def run_status_current(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Merge the status log into the run state table at ``path`` (a new one by default) and return each run's status."""
+    table = RunStatusTable(spark, path or new_folder(spark, "run-status"))
+    table.merge(read_table(spark, base, "run_log"))
+    return table.read()
 
 
 def run_durations(spark: SparkSession, base: str) -> DataFrame:
@@ -281,8 +283,11 @@ def orphan_runs(spark: SparkSession, base: str) -> DataFrame:
     return orphans(read_table(spark, base, "runs"), raw, valid_programs(raw))
 
 
-def run_catalog(spark: SparkSession, base: str) -> DataFrame:
-    return run_catalog_of(spark, base)
+def run_catalog(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write the run catalog to the managed table at ``path`` (a new one by default) and return it."""
+    table = VersionedTable(spark, path or new_folder(spark, "run-catalog"))
+    table.commit(run_catalog_of(spark, base))
+    return table.read()
 
 
 def backend_daily_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -23,8 +23,8 @@ from ketframe.operators.signals import calibrate, cross_correlate, signal_power
 from ketframe.plans import reference_views as V
 from ketframe.plans.outcomes import correlations, counts_from_shots, distribution
 from ketframe.plans.runs import run_catalog_of
-from ketframe.sources.amplitudes import AMP_COLUMNS, clean_amplitudes
-from ketframe.sources.tables import read_table
+from ketframe.sources.amplitudes import AMP_COLUMNS, clean_amplitudes, write_clean_amplitudes
+from ketframe.sources.tables import new_folder, read_table
 
 PIVOT_MIN = 1e-12
 
@@ -144,24 +144,26 @@ def ideal_per_program(final: DataFrame, catalog: DataFrame) -> DataFrame:
     return ip.join(pick, ip["run_id"] == pick["ideal_run"]).select("program_id", "ideal_run", "width", "outcome", "p")
 
 
-def _hardware_counts(counts: DataFrame, catalog: DataFrame) -> DataFrame:
-    hw = catalog.filter(F.col("kind") == "hardware").select("run_id", "program_id")
-    return counts.join(hw, "run_id")
+def _hardware_runs(catalog: DataFrame) -> DataFrame:
+    return catalog.filter(F.col("kind") == "hardware").select("run_id", "program_id")
 
 
 def tvd(counts: DataFrame, catalog: DataFrame, final: DataFrame) -> DataFrame:
     """Total variation distance and overlap of each hardware run with its program's ideal.
 
     Outcomes seen only in the ideal add ``P_total - sum of matched p``, so the
-    ideal is never replicated per hardware run.
+    ideal is never replicated per hardware run.  A run without valid shots
+    has all shares at zero.
     """
     ideal = cut_lineage(ideal_per_program(final, catalog))
     totals = ideal.groupBy("program_id", "ideal_run").agg(F.sum("p").alias("_ptot"))
-    hw = _hardware_counts(counts, catalog).join(totals, "program_id")
-    j = hw.join(ideal.select("program_id", "outcome", "p"), ["program_id", "outcome"], "left")
+    hw = _hardware_runs(catalog).join(totals, "program_id")
+    j = counts.join(hw.select("run_id", "program_id"), "run_id").join(
+        ideal.select("program_id", "outcome", "p"), ["program_id", "outcome"], "left")
     p = F.coalesce("p", F.lit(0.0))
-    g = j.groupBy("run_id", "ideal_run", "_ptot").agg(F.sum(F.abs(F.col("share") - p)).alias("_abs"),
-                                                      F.sum(p).alias("_pm"), F.sum(F.least(F.col("share"), p)).alias("overlap"))
+    g = j.groupBy("run_id").agg(F.sum(F.abs(F.col("share") - p)).alias("_abs"), F.sum(p).alias("_pm"),
+                                F.sum(F.least(F.col("share"), p)).alias("overlap"))
+    g = hw.join(g, "run_id", "left").na.fill(0.0, ["_abs", "_pm", "overlap"])
     return g.select("run_id", "ideal_run", (0.5 * (F.col("_abs") + F.col("_ptot") - F.col("_pm"))).alias("tvd"), "overlap")
 
 
@@ -170,7 +172,8 @@ def heavy_output(counts: DataFrame, catalog: DataFrame, final: DataFrame) -> Dat
 
     The median is over all 2^width outcomes, absent ones at zero: the two
     middle ranks are located among the sorted non-zero probabilities by
-    offsetting with the number of zeros.
+    offsetting with the number of zeros.  A run without valid shots has no
+    share and no verdict.
     """
     # the ideal distribution feeds the ranks, the zero counts, the heavy set and the program filter
     ideal = cut_lineage(ideal_per_program(final, catalog).filter(F.col("p") > 0))
@@ -186,13 +189,11 @@ def heavy_output(counts: DataFrame, catalog: DataFrame, final: DataFrame) -> Dat
     med = mids.select("program_id", ((F.coalesce("_p1", F.lit(0.0)) + F.coalesce("_p2", F.lit(0.0))) / 2).alias("median"))
     heavy = ideal.join(med, "program_id").filter(F.col("p") > F.col("median")).select("program_id", "outcome")
     n_heavy = heavy.groupBy("program_id").agg(F.count(F.lit(1)).alias("heavy_outputs"))
-    hw = _hardware_counts(counts, catalog)
-    progs = ideal.select("program_id").distinct()
-    hw = hw.join(progs, "program_id", "left_semi")
-    hit = hw.join(heavy.withColumn("_h", F.lit(True)), ["program_id", "outcome"], "left")
-    g = hit.groupBy("run_id", "program_id").agg(F.sum(F.when(F.col("_h"), F.col("shots")).otherwise(0)).alias("_hs"),
-                                                F.sum("shots").alias("_n"))
-    out = g.join(n_heavy, "program_id", "left")
+    hw = _hardware_runs(catalog).join(ideal.select("program_id").distinct(), "program_id")
+    hit = counts.join(hw, "run_id").join(heavy.withColumn("_h", F.lit(True)), ["program_id", "outcome"], "left")
+    g = hit.groupBy("run_id").agg(F.sum(F.when(F.col("_h"), F.col("shots")).otherwise(0)).alias("_hs"),
+                                  F.sum("shots").alias("_n"))
+    out = hw.join(g, "run_id", "left").join(n_heavy, "program_id", "left")
     hop = F.col("_hs") / F.col("_n")
     return out.select("run_id", F.coalesce("heavy_outputs", F.lit(0)).alias("heavy_outputs"), hop.alias("hop"),
                       (hop > 2.0 / 3.0).alias("passed"))
@@ -235,7 +236,7 @@ def crosstalk(counts: DataFrame, catalog: DataFrame, final: DataFrame, min_runs:
 def leaderboard(t: DataFrame, h: DataFrame, runs: DataFrame) -> DataFrame:
     j = t.join(h, "run_id").join(runs.select("run_id", "backend"), "run_id")
     g = j.groupBy("backend").agg(F.count(F.lit(1)).alias("runs"), F.avg("tvd").alias("mean_tvd"),
-                                 F.avg("hop").alias("mean_hop"), F.avg(F.col("passed").cast("double")).alias("pass_rate"))
+                                 F.avg("hop").alias("mean_hop"), F.avg(F.coalesce(F.col("passed").cast("double"), F.lit(0.0))).alias("pass_rate"))
     w = Window.orderBy("mean_tvd", "backend")
     return g.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -246,8 +247,9 @@ def _amps(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "amplitudes").select(*AMP_COLUMNS)
 
 
-def clean_amplitudes_job(spark: SparkSession, base: str) -> DataFrame:
-    return clean_amplitudes(_amps(spark, base))
+def clean_amplitudes_job(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Write clean and quarantined states below ``path`` (a new folder by default) and return the clean ones."""
+    return write_clean_amplitudes(_amps(spark, base), path or new_folder(spark, "amplitudes"))
 
 
 def final_states(spark: SparkSession, base: str) -> DataFrame:
@@ -332,7 +334,7 @@ pick AS (SELECT program_id, min(run_id) AS ideal_run FROM catalog
 pideal AS (SELECT pick.program_id, pick.ideal_run, i.width, i.outcome, i.p FROM pick JOIN ideal i ON i.run_id = pick.ideal_run),
 hw AS (SELECT c.run_id, cat.program_id, c.outcome, c.shots, c.share FROM counts c JOIN catalog cat USING (run_id)
        WHERE cat.kind = 'hardware' AND cat.program_id IN (SELECT program_id FROM pick)),
-hw_runs AS (SELECT DISTINCT run_id, program_id FROM hw),
+hw_runs AS (SELECT run_id, program_id FROM catalog WHERE kind = 'hardware' AND program_id IN (SELECT program_id FROM pick)),
 allo AS (SELECT run_id, program_id, outcome FROM hw
          UNION SELECT r.run_id, r.program_id, p.outcome FROM hw_runs r JOIN pideal p USING (program_id)),
 x AS (SELECT a.run_id, a.program_id, coalesce(h.share, 0) AS s, coalesce(p.p, 0) AS q FROM allo a
@@ -346,10 +348,11 @@ dense AS (SELECT g.program_id, g.outcome, coalesce(p.p, 0) AS p FROM grid g LEFT
 med AS (SELECT program_id, median(p) AS m FROM dense GROUP BY program_id),
 heavy AS (SELECT d.program_id, d.outcome FROM dense d JOIN med USING (program_id) WHERE d.p > med.m),
 nh AS (SELECT program_id, count(*) AS n FROM heavy GROUP BY program_id),
-hop AS (SELECT h.run_id, coalesce(max(nh.n), 0) AS heavy_outputs,
+hop AS (SELECT r.run_id, coalesce(max(nh.n), 0) AS heavy_outputs,
                sum(CASE WHEN hv.outcome IS NOT NULL THEN h.shots ELSE 0 END) / sum(h.shots) AS hop
-        FROM hw h LEFT JOIN heavy hv ON hv.program_id = h.program_id AND hv.outcome = h.outcome
-        LEFT JOIN nh ON nh.program_id = h.program_id GROUP BY h.run_id)"""
+        FROM hw_runs r LEFT JOIN hw h ON h.run_id = r.run_id
+        LEFT JOIN heavy hv ON hv.program_id = h.program_id AND hv.outcome = h.outcome
+        LEFT JOIN nh ON nh.program_id = r.program_id GROUP BY r.run_id)"""
 _HW_ALL = _IDEAL + [V.SHOTS, _HW]
 
 CLEAN_AMPLITUDES_SQL = V.sql(_AMPS, "SELECT run_id, step, basis, re, im FROM clean")

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ketframe.sources.tables import VersionedTable
+
 AMP_COLUMNS = ["run_id", "step", "basis", "re", "im"]
 
 
@@ -31,7 +33,9 @@ def amplitude_quarantine(amplitudes: DataFrame) -> DataFrame:
     return d.join(_bad_states(d), ["run_id", "step"], "left_semi").withColumn("reason", F.lit("missing_part"))
 
 
-def write_clean_amplitudes(amplitudes: DataFrame, clean_out: str, quarantine_out: str) -> None:
-    """Write the clean table and the quarantine; a rerun overwrites both with the same rows."""
-    clean_amplitudes(amplitudes).write.mode("overwrite").parquet(clean_out)
-    amplitude_quarantine(amplitudes).write.mode("overwrite").parquet(quarantine_out)
+def write_clean_amplitudes(amplitudes: DataFrame, path: str) -> DataFrame:
+    """Write the managed tables ``clean`` and ``quarantine`` below ``path`` and return the clean one."""
+    VersionedTable(amplitudes.sparkSession, f"{path}/quarantine").commit(amplitude_quarantine(amplitudes))
+    clean = VersionedTable(amplitudes.sparkSession, f"{path}/clean")
+    clean.commit(clean_amplitudes(amplitudes))
+    return clean.read()

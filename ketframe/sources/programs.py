@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ketframe.functions.text import norm_key
 from ketframe.plans import reference_views as V
-from ketframe.sources.tables import VersionedTable, read_table
+from ketframe.sources.tables import VersionedTable, new_folder, read_table
 
 RAW_COLUMNS = ["program_id", "owner", "submitted_at", "qubits", "measurements", "source"]
 CLEAN_COLUMNS = ["program_id", "owner", "submitted_at", "qubits", "measurements", "width", "source"]
@@ -77,9 +77,14 @@ def rejected_programs(programs: DataFrame) -> DataFrame:
     return quarantine_view(classify_programs(programs))
 
 
-def load_programs(spark: SparkSession, base: str) -> DataFrame:
-    """Clean programs table from the raw ``programs`` table under ``base``."""
-    return valid_programs(read_table(spark, base, "programs"))
+def load_programs(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Load the raw ``programs`` table under ``base`` into the managed table at ``path`` and return its clean rows.
+
+    Without ``path`` the table gets a new folder.
+    """
+    table = ProgramTable(spark, path or new_folder(spark, "programs"))
+    table.load(read_table(spark, base, "programs"))
+    return table.clean()
 
 
 class ProgramTable:

@@ -51,6 +51,18 @@ def shot_quarantine(shots: DataFrame, widths: DataFrame) -> DataFrame:
     return c.filter(F.col("reason").isNotNull()).select(*SHOT_COLUMNS, "reason")
 
 
+def write_shots(shots: DataFrame, widths: DataFrame, path: str) -> DataFrame:
+    """Write every shot once below the new folder ``path`` and return the valid ones.
+
+    One pass writes both tables: rows are partitioned by ``reason`` (NULL for clean shots, else why a shot is
+    quarantined) and then by UTC day.
+    """
+    rows = classify_shots(shots, widths).select(*SHOT_COLUMNS, "reason", utc_date("measured_at").alias("day"))
+    rows.write.partitionBy("reason", "day").parquet(path)
+    written = shots.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.filter(F.col("reason").isNull()).select(*SHOT_COLUMNS, "day")
+
+
 def ingest_shots_stream(spark: SparkSession, source: str, widths: DataFrame, clean_out: str, quarantine_out: str,
                         checkpoint: str, schema=None, glob: str | None = None,
                         available_now: bool = True) -> list[StreamingQuery]:

@@ -14,6 +14,7 @@ complete version and gives the same result.  A version may be empty.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder name below ``spark.checkpoint.dir``; in a local session without it, a temporary folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="ketframe-")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 class VersionedTable:
     """A table at ``path`` whose contents are replaced by whole versions."""
 

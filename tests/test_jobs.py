@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ketframe.plans import calibration, circuits, gates, models, operators, outcomes, runs, states
+from ketframe.plans import calibration, circuits, devices, gates, models, operators, outcomes, runs, states
 from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.tables import read_table
 from tests.conftest import data_dir
@@ -158,14 +158,40 @@ def test_bootstrap_intervals_cover_the_observed_share(spark):
     assert inside > 0.9
 
 
-def test_failure_model_scores_held_out_runs(spark):
-    out = models.run_failure_model(spark, data_dir("sf0.01")).toPandas()
-    assert set(out["split"]) == {"train", "test"}
-    assert out["p_failed"].between(0, 1).all()
-    test = out[out["split"] == "test"]
-    majority = max(test["label"].mean(), 1 - test["label"].mean())
-    acc = (test["label"] == test["predicted"]).mean()
-    assert acc >= majority - 0.05
+def test_failure_model_finds_a_planted_cause_and_scores_open_runs(spark):
+    # made-up runs that fail exactly when readout errors are high; every tenth has no result yet
+    rng = np.random.default_rng(4)
+    rows = [(i, [i % 2, 1 - i % 2], 100, 5, 3, 10, 4, 6, i % 24, float(e), None if i % 10 == 0 else int(e > 0.1))
+            for i, e in enumerate(rng.uniform(0, 0.2, 1000))]
+    df = spark.createDataFrame(rows, "run_id long, backend_flags array<int>, shots int, qubits int, width int, instructions long, "
+                                     "entangling long, depth int, hour int, readout_error double, failed int")
+    out = models.predict_failures(df).toPandas().set_index("run_id")
+    cause = pd.Series({r[0]: int(r[9] > 0.1) for r in rows})
+    assert len(out) == 1000 and (out["split"] == "open").sum() == 100
+    for split in ("test", "open"):
+        part = out[out["split"] == split]
+        assert (part["predicted"] == cause[part.index]).mean() > 0.93
+    assert models.predict_failures(df.filter("failed is null")).count() == 0
+
+
+def test_signal_left_is_one_for_ideal_and_zero_for_flat_results(spark):
+    # made-up results: backend qpu-a reproduces the ideal distribution, qpu-b gives every outcome equally often
+    catalog = spark.createDataFrame([(1, 7, "qpu-a", "hardware"), (2, 7, "qpu-b", "hardware")], "run_id long, program_id long, backend string, kind string")
+    ideal = spark.createDataFrame([(7, 2, 0, 0.75), (7, 2, 3, 0.25)], "program_id long, width int, outcome long, p double")
+    counts = spark.createDataFrame([(1, 0, 0.75), (1, 3, 0.25), *((2, o, 0.25) for o in range(4))], "run_id long, outcome long, share double")
+    got = devices.signal_by_depth(counts, catalog, ideal, spark.createDataFrame([(7, 5)], "program_id long, two_qubit_depth int"))
+    assert {r["backend"]: (r["depth"], r["runs"], round(r["fidelity"], 12)) for r in got.collect()} == {"qpu-a": (5, 1, 1.0), "qpu-b": (5, 1, 0.0)}
+
+
+def test_lines_that_cannot_run_and_why(spark):
+    gate = [[(1.0, 0.0), (0.0, 0.0)], [(0.0, 0.0), (1.0, 0.0)]]
+    library = spark.createDataFrame([("I", 1, gate), ("torn", 1, gate[:1]), ("D", 1, gate), ("d ", 1, gate)],
+                                    "opcode string, arity int, matrix array<array<struct<re:double,im:double>>>")
+    source = "i: 0;\n-- note\nTORN: 0\nD: 1\nQ: 0\nI: 0,1\nI: 2\nI 0"
+    programs = spark.createDataFrame([(1, 2, source)], "program_id long, qubits int, source string")
+    got = {r["step"]: r["reason"] for r in circuits.quarantine_lines(programs, library).collect()}
+    assert got == {3: "unusable_gate", 4: "unusable_gate", 5: "unknown_opcode", 6: "arity", 7: "out_of_range", 8: "syntax"}
+    assert [r["step"] for r in circuits.resolve(programs, library).collect()] == [1]
 
 
 def test_distinct_outcomes_are_exact(spark):

@@ -86,10 +86,11 @@ def test_status_stream_restarts_from_checkpoint(spark, scratch):
 
 def test_clean_amplitudes_write_and_quarantine(spark, scratch):
     amps = read_table(spark, data_dir("odd"), "amplitudes")
-    write_clean_amplitudes(amps, f"{scratch}/clean", f"{scratch}/bad")
-    write_clean_amplitudes(amps, f"{scratch}/clean", f"{scratch}/bad")
-    assert same(spark.read.parquet(f"{scratch}/clean"), clean_amplitudes(amps))
-    bad = spark.read.parquet(f"{scratch}/bad")
+    write_clean_amplitudes(amps, scratch)
+    clean = write_clean_amplitudes(amps, scratch)
+    bad = VersionedTable(spark, f"{scratch}/quarantine").read()
+    assert same(clean, clean_amplitudes(amps))
+    bad = bad
     assert same(bad, amplitude_quarantine(amps))
     assert bad.filter(F.col("re").isNull() | F.col("im").isNull()).count() > 0
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from ketframe.plans import calibration, circuits, devices, gates, observables, operators, outcomes, runs, states
+from ketframe.plans import calibration, circuits, devices, gates, models, observables, operators, outcomes, runs, states
 from ketframe.sources import programs
 from ketframe.streaming import jobs as streaming
 from tests.compare import diff, duck
@@ -79,6 +79,7 @@ CASES = [
     (operators.propagate_operators, operators.PROPAGATE_OPERATORS_SQL),
     (operators.compose_operators, operators.COMPOSE_OPERATORS_SQL),
     (operators.apply_gate_to_states, operators.APPLY_GATE_TO_STATES_SQL),
+    (models.run_features, models.RUN_FEATURES_SQL),
     (devices.calibration_staleness, devices.CALIBRATION_STALENESS_SQL),
     (devices.backend_utilization, devices.BACKEND_UTILIZATION_SQL),
     (devices.shot_drift_within_run, devices.SHOT_DRIFT_WITHIN_RUN_SQL),
