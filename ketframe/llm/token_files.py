@@ -35,14 +35,15 @@ MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words across ASCII white space, each distinct word once.
 
-    The ids of a text are then those of its words in a row. Known words are forgotten when ``most`` are held.
+    The ids of a text are then those of its words in a row. About ``most`` words are remembered: each time half as many are
+    known, those not seen since the time before are forgotten.
     """
 
     def __init__(self, definition: bytes, most: int = 400_000):
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most, self.known = most, {}
+        self.most, self.known, self.older = most, {}, {}
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         #: such tokenizers give "Word," the ids of "word ,", so fewer distinct words are left
         self.plain = ids("A") == ids("a") and all(ids("a" + m) == ids("a") + ids(m) for m in ".,")
@@ -62,10 +63,13 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.most:
-            self.known.clear()
+        if len(self.known) > self.most // 2:
+            self.older, self.known = self.known, {}
         split = list(map(self.split, texts))
-        self._learn(list(set().union(*split) - self.known.keys()))
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        self._learn(list(new - again))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, new: list[bytes]) -> None:
