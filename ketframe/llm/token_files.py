@@ -118,14 +118,19 @@ def batches_of_texts(column: pa.Array, most: int = 4 << 20) -> Iterator[tuple[in
 def train_dictionary(docs: DataFrame, text: str, definition: bytes, end_id: int, samples: int, size: int) -> bytes:
     """A zstandard dictionary from the id arrays of ``samples`` documents at most; empty if there is too little to learn from.
 
-    It only affects how small the frames get, so it may come from a part of the documents.
+    It only affects how small the frames get, so it may come from a part of the documents. A task trains it, as the
+    tokenizer takes more memory than the driver should give.
     """
-    encoder = word_encoder(definition)
-    texts = [r[0] for r in docs.select(F.substring(F.col(text), 1, 4000).cast("binary").alias("t")).where("length(t) > 0").limit(samples).collect()]
-    arrays = [ids + np.array([end_id], "<u4").tobytes() for ids in encoder.encode(list(map(bytes, texts)))]
-    if sum(map(len, arrays)) < 20 * size or len(arrays) < 20:
-        return b""
-    return zstandard.train_dictionary(size, arrays).as_bytes()
+    sample = docs.select(F.substring(F.col(text), 1, 4000).cast("binary").alias("text")).where("length(text) > 0").limit(samples).collect()
+
+    def run(batches):
+        texts = [t.as_py() for b in batches for t in b.column(0)]
+        arrays = [ids + np.array([end_id], "<u4").tobytes() for ids in word_encoder(definition).encode(texts)]
+        enough = sum(map(len, arrays)) >= 20 * size and len(arrays) >= 20
+        yield pa.RecordBatch.from_arrays([pa.array([zstandard.train_dictionary(size, arrays).as_bytes() if enough else b""], pa.binary())], ["bytes"])
+
+    one_task = docs.sparkSession.createDataFrame(sample, "text binary").coalesce(1)
+    return bytes(one_task.mapInArrow(run, "bytes binary").first()[0]) if sample else b""
 
 
 def write_tokens(docs: DataFrame, path: str, definition: bytes, end_id: int, doc_id: str = "doc_id", text: str = "text",
