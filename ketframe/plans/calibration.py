@@ -16,10 +16,12 @@ from ketframe.functions import bits as B
 from ketframe.functions.timeutil import epoch_seconds, utc_date, week_start
 from ketframe.operators.flags import missing_members
 from ketframe.operators.linalg import cut_lineage
+from ketframe.operators.reshape import vector_to_rows
 from ketframe.operators.signals import harmonics
 from ketframe.plans import reference_views as V
 from ketframe.plans.outcomes import counts_from_shots
 from ketframe.plans.runs import run_catalog_of
+from ketframe.plans.states import comparison_inputs, ideal_per_program
 from ketframe.sources.tables import read_table
 
 CAL_COLUMNS = ["backend", "qubit", "measured_at", "p01", "p10", "t1_us", "t2_us"]
@@ -52,8 +54,8 @@ def asof(hw_bits: DataFrame, cal: DataFrame) -> DataFrame:
 
 def run_bits(catalog: DataFrame) -> DataFrame:
     hw = catalog.filter(F.col("kind") == "hardware")
-    return hw.select("run_id", "backend", F.col("submitted_at").alias("t"),
-                     F.posexplode("measurements").alias("bit", "qubit"))
+    hw = hw.select("run_id", "backend", F.col("submitted_at").alias("t"), "measurements")
+    return vector_to_rows(hw, ["run_id", "backend", "t"], "measurements", idx="bit", value="qubit")
 
 
 def calibration_at_submit(catalog: DataFrame, cal: DataFrame) -> DataFrame:
@@ -159,36 +161,19 @@ def _bit_factor(inv: dict, t: int, g):
     return F.when(inv[(0, 0)].isNull(), ident).otherwise(entry)
 
 
-def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs: float = 1e-6,
-             bits_per_step: int = 2) -> DataFrame:
-    """Readout-corrected shares: the per-bit inverse confusion applied a few bits per step.
+def through_bits(v: DataFrame, factors: DataFrame, bits_per_step: int = 2) -> DataFrame:
+    """Vectors ``(run_id, outcome, v)`` times the tensor product of their runs' 2x2 matrices, one per bit.
 
-    The inverse of a tensor product is the product of the per-bit inverses.
-    Each step joins the vectors of all runs with their runs' 2x2 inverses for
-    ``bits_per_step`` bits and sends every entry to the 2^k settings of those
-    bits, then sums per run and outcome.  Two bits per step halve the number of
-    shuffles against one bit per step for the same number of products.
+    ``factors`` has ``run_id, width, bit`` and the entries ``i00, i01, i10, i11``, row first; it is read at every step.
+    Each step joins the vectors of all runs with the matrices of ``bits_per_step`` bits and sends every entry to the 2^k
+    settings of those bits, then sums per run and outcome.  Two bits per step halve the number of shuffles against one
+    bit per step for the same number of products.
     """
-    hw = catalog.filter(F.col("kind") == "hardware").select("run_id", "width")
-    cb = cal_bits.select("run_id", "bit", "p01", "p10")
-    unusable = F.col("p01").isNull() | F.col("p10").isNull() | (F.col("p01") + F.col("p10") == 1.0)
-    # a run is corrected only when every measured bit has a usable calibration
-    per_run = cb.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"), F.max(unusable.cast("int")).alias("_bad"))
-    runs = hw.join(per_run, "run_id").filter((F.col("_nb") == F.col("width")) & (F.col("_bad") == 0))
-    det = 1 - F.col("p01") - F.col("p10")
-    # inverse of [[1-p01, p10], [p01, 1-p10]], entry [true bit t][read bit g]; materialized once, since the
-    # loop reads it every step and the kept runs and the widest register are derived from it
-    inv = cut_lineage(cb.join(runs.select("run_id", "width"), "run_id").select(
-        "run_id", "width", "bit", ((1 - F.col("p10")) / det).alias("i00"), (-F.col("p10") / det).alias("i01"),
-        (-F.col("p01") / det).alias("i10"), ((1 - F.col("p01")) / det).alias("i11")))
-    max_w = inv.agg(F.max("width")).first()[0] or 0
-    kept = inv.filter(F.col("bit") == 0).select("run_id")
-    obs = cut_lineage(counts.join(kept, "run_id", "left_semi").select("run_id", "outcome", F.col("share").alias("v")))
-    v = obs
+    max_w = factors.agg(F.max("width")).first()[0] or 0
     for step, j0 in enumerate(range(0, max_w, bits_per_step), start=1):
         chunk = list(range(j0, min(j0 + bits_per_step, max_w)))
         names = {(j, t, g): f"_m{j}_{t}{g}" for j in chunk for t in (0, 1) for g in (0, 1)}
-        per_run = inv.filter(F.col("bit").isin(chunk)).groupBy("run_id").agg(
+        per_run = factors.filter(F.col("bit").isin(chunk)).groupBy("run_id").agg(
             *[F.max(F.when(F.col("bit") == j, F.col(f"i{t}{g}"))).alias(n) for (j, t, g), n in names.items()])
         row = v.join(per_run, "run_id", "left")
         o = F.col("outcome")
@@ -208,11 +193,62 @@ def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs
              .groupBy("run_id", F.col("t.o").alias("outcome")).agg(F.sum("t.x").alias("v")))
         if step % 3 == 0 and chunk[-1] + 1 < max_w:
             v = cut_lineage(v)
+    return v
+
+
+def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs: float = 1e-6,
+             bits_per_step: int = 2) -> DataFrame:
+    """Readout-corrected shares: the per-bit inverse confusion applied a few bits per step.
+
+    The inverse of a tensor product is the product of the per-bit inverses.
+    """
+    hw = catalog.filter(F.col("kind") == "hardware").select("run_id", "width")
+    cb = cal_bits.select("run_id", "bit", "p01", "p10")
+    unusable = F.col("p01").isNull() | F.col("p10").isNull() | (F.col("p01") + F.col("p10") == 1.0)
+    # a run is corrected only when every measured bit has a usable calibration
+    per_run = cb.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"), F.max(unusable.cast("int")).alias("_bad"))
+    runs = hw.join(per_run, "run_id").filter((F.col("_nb") == F.col("width")) & (F.col("_bad") == 0))
+    det = 1 - F.col("p01") - F.col("p10")
+    # inverse of [[1-p01, p10], [p01, 1-p10]], entry [true bit t][read bit g]; materialized once, since the
+    # loop reads it every step and the kept runs and the widest register are derived from it
+    inv = cut_lineage(cb.join(runs.select("run_id", "width"), "run_id").select(
+        "run_id", "width", "bit", ((1 - F.col("p10")) / det).alias("i00"), (-F.col("p10") / det).alias("i01"),
+        (-F.col("p01") / det).alias("i10"), ((1 - F.col("p01")) / det).alias("i11")))
+    kept = inv.filter(F.col("bit") == 0).select("run_id")
+    obs = cut_lineage(counts.join(kept, "run_id", "left_semi").select("run_id", "outcome", F.col("share").alias("v")))
+    v = through_bits(obs, inv, bits_per_step)
     out = v.filter(F.abs(F.col("v")) >= min_abs).join(
         obs.select("run_id", "outcome", F.col("v").alias("observed")), ["run_id", "outcome"], "left")
     return out.select("run_id", "outcome", F.coalesce("observed", F.lit(0.0)).alias("observed"), F.col("v").alias("corrected"))
 
 
+def error_budget(counts: DataFrame, catalog: DataFrame, final: DataFrame, cal_bits: DataFrame) -> DataFrame:
+    """How far each hardware run is from its ideal, and how much of that readout error alone predicts.
+
+    ``readout_tvd`` is the distance between the ideal and what the run's calibration would make of it, ``residual_tvd`` the distance
+    from there to what was observed.  Runs without an ideal, a valid shot or a calibration of every bit are left out.
+    """
+    ideal = cut_lineage(ideal_per_program(final, catalog).select("program_id", "outcome", "p"))
+    known = cal_bits.where("p01 is not null and p10 is not null").select("run_id", "bit", "p01", "p10")
+    complete = known.groupBy("run_id").agg(F.count(F.lit(1)).alias("_nb"))
+    runs = cut_lineage(catalog.where("kind = 'hardware'").select("run_id", "program_id", "width").join(complete, "run_id")
+                       .where("_nb = width").join(counts, "run_id", "left_semi").join(ideal, "program_id", "left_semi"))
+    confusion = cut_lineage(known.join(runs.select("run_id", "width"), "run_id").select(
+        "run_id", "width", "bit", (1 - F.col("p01")).alias("i00"), F.col("p10").alias("i01"), F.col("p01").alias("i10"),
+        (1 - F.col("p10")).alias("i11")))
+    expected = runs.select("run_id", "program_id").join(ideal, "program_id").select("run_id", "outcome", F.col("p").alias("v"))
+    observed = counts.join(runs, "run_id", "left_semi").select("run_id", "outcome", F.col("share").alias("v"))
+    rows = None
+    for kind, v in (("observed", observed), ("ideal", expected), ("predicted", through_bits(expected, confusion))):
+        part = v.select("run_id", "outcome", F.lit(kind).alias("kind"), "v")
+        rows = part if rows is None else rows.unionByName(part)
+    share = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("v")).otherwise(0.0)).alias(kind)
+    each = rows.groupBy("run_id", "outcome").agg(share("observed"), share("ideal"), share("predicted"))
+    distance = lambda a, b: 0.5 * F.sum(F.abs(F.col(a) - F.col(b)))
+    return each.groupBy("run_id").agg(distance("observed", "ideal").alias("tvd"), distance("predicted", "ideal").alias("readout_tvd"),
+                                      distance("observed", "predicted").alias("residual_tvd"))
+
+
 # ---------------------------------------------------------------- jobs over the service tables
 
 def _cal(spark: SparkSession, base: str) -> DataFrame:
@@ -260,6 +296,12 @@ def readout_error_mitigation(spark: SparkSession, base: str) -> DataFrame:
     return mitigate(counts, cat, calibration_at_submit(cat, _cal(spark, base)))
 
 
+def readout_error_budget(spark: SparkSession, base: str) -> DataFrame:
+    """Whether readout or gates need work: each hardware run's error, split into readout error and the rest."""
+    counts, cat, final = comparison_inputs(spark, base)
+    return error_budget(counts, cat, final, calibration_at_submit(cat, _cal(spark, base)))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CALIBRATION_ASOF_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.CALIBRATIONS, """

@@ -11,10 +11,14 @@ skewed owners or submissions are.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ketframe.functions import bits as B
+from ketframe.functions.gate_pairs import GatePairs
 from ketframe.functions.text import norm_code, strip
 from ketframe.functions.timeutil import utc_date, week_start
 from ketframe.operators.flags import pack_flags, unpack_flags
@@ -120,11 +124,13 @@ def runnable(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- canonical text and duplicates
 
+def _entry(opcode, args):
+    return F.concat(opcode, F.lit(": "), F.array_join(F.transform(args, lambda x: x.cast("string")), ","), F.lit(";"))
+
+
 def canonical_text(instr: DataFrame) -> DataFrame:
     """Per program, its runnable instructions as canonical text in step order."""
-    entry = F.concat(F.col("opcode"), F.lit(": "), F.array_join(F.transform("args", lambda x: x.cast("string")), ","),
-                     F.lit(";"))
-    e = instr.select("program_id", "step", entry.alias("entry"))
+    e = instr.select("program_id", "step", _entry(F.col("opcode"), F.col("args")).alias("entry"))
     return ordered_concat(e, ["program_id"], ["step"], "entry", "\n", out="text", count="n_instructions")
 
 
@@ -182,6 +188,34 @@ def depth(instr: DataFrame, programs: DataFrame) -> DataFrame:
                     _layers(multi, F.col("qubits")).cast("int").alias("two_qubit_depth"))
 
 
+def gate_pairs(library: DataFrame) -> GatePairs:
+    """The matrices of the gate library, a fixed-size dimension, ready to find cancelling instructions."""
+    rows = usable_library(library).select("opcode_key", "arity", "matrix").collect()
+    return GatePairs({(r["opcode_key"], r["arity"]): np.array([[complex(c["re"], c["im"]) for c in row] for row in r["matrix"]]) for r in rows})
+
+
+def simplify(instr: DataFrame, programs: DataFrame, pairs: GatePairs) -> DataFrame:
+    """Each program without the instructions that undo each other, with its depth before and after.
+
+    Two instructions cancel if the later one takes back the earlier, both act on the same qubits, and nothing left between
+    them touches these.  A program with no instruction left has an empty text and depth 0.
+    """
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def remaining(opcodes: pa.Array, args: pa.Array) -> pa.Array:
+        return pa.array([pairs.remaining(o, a) for o, a in zip(opcodes.to_pylist(), args.to_pylist())], pa.list_(pa.int32()))
+
+    g = (instr.groupBy("program_id")
+         .agg(F.array_sort(F.collect_list(F.struct("step", "opcode", "args"))).alias("_i"))
+         .join(programs.select("program_id", "qubits"), "program_id"))
+    g = g.withColumn("_kept", remaining(F.transform("_i", lambda e: e["opcode"]), F.transform("_i", lambda e: e["args"])))
+    g = g.withColumn("_left", F.transform("_kept", lambda k: F.get(F.col("_i"), k)))
+    depth_of = lambda steps: _layers(F.transform(steps, lambda e: e["args"]), F.col("qubits")).cast("int")
+    n = F.size("_i").cast("long")
+    return g.select("program_id", n.alias("instructions"), (n - F.size("_left")).alias("removed"), depth_of("_i").alias("depth"),
+                    depth_of("_left").alias("new_depth"),
+                    F.array_join(F.transform("_left", lambda e: _entry(e["opcode"], e["args"])), "\n").alias("text"))
+
+
 def usage_mask(instr: DataFrame, programs: DataFrame) -> DataFrame:
     """Bit mask of touched qubits for every valid program (0 when none)."""
     used = pack_flags(instr.select("program_id", F.explode("args").alias("q")), ["program_id"], "q", out="_m")
@@ -389,6 +423,12 @@ def run_cost(spark: SparkSession, base: str) -> DataFrame:
     return run_costs(instr, progs, run_catalog_of(spark, base))
 
 
+def simplify_programs(spark: SparkSession, base: str) -> DataFrame:
+    """Shorter programs with the same result, for their owners."""
+    progs, lib = _inputs(spark, base)
+    return simplify(resolve(progs, lib), progs, gate_pairs(lib))
+
+
 def circuit_depth(spark: SparkSession, base: str) -> DataFrame:
     progs, lib = _inputs(spark, base)
     return depth(resolve(progs, lib), progs)

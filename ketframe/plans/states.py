@@ -281,7 +281,8 @@ def statevector_distribution(spark: SparkSession, base: str) -> DataFrame:
     return statevector_report(finals(_amps(spark, base)), run_catalog_of(spark, base))
 
 
-def _hw_inputs(spark: SparkSession, base: str):
+def comparison_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcome counts, run catalog and final states, for comparing hardware runs with their ideal."""
     # the catalog and the final states each feed several branches (ideal pick, ideal probabilities, hardware
     # counts); materialize both once instead of recomputing them per branch
     cat = cut_lineage(run_catalog_of(spark, base))
@@ -290,15 +291,15 @@ def _hw_inputs(spark: SparkSession, base: str):
 
 
 def hardware_vs_ideal_tvd(spark: SparkSession, base: str) -> DataFrame:
-    return tvd(*_hw_inputs(spark, base))
+    return tvd(*comparison_inputs(spark, base))
 
 
 def heavy_output_probability(spark: SparkSession, base: str) -> DataFrame:
-    return heavy_output(*_hw_inputs(spark, base))
+    return heavy_output(*comparison_inputs(spark, base))
 
 
 def backend_fidelity_leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    c, cat, fin = _hw_inputs(spark, base)
+    c, cat, fin = comparison_inputs(spark, base)
     # both scores read the counts; compute them once
     c = cut_lineage(c)
     return leaderboard(tvd(c, cat, fin), heavy_output(c, cat, fin), read_table(spark, base, "runs"))
@@ -306,7 +307,7 @@ def backend_fidelity_leaderboard(spark: SparkSession, base: str) -> DataFrame:
 
 def crosstalk_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Physical qubit pairs per backend whose hardware correlations exceed the ideal ones, for calibration work."""
-    return crosstalk(*_hw_inputs(spark, base))
+    return crosstalk(*comparison_inputs(spark, base))
 
 
 def stack_distributions(spark: SparkSession, base: str) -> DataFrame:

@@ -385,3 +385,73 @@ def test_bootstrap_matches_numpy_replicates(spark):
         assert row["shots"] == c and row["replicates"] == reps
         assert approx((row["lower"], row["upper"]), np.percentile(s, [2.5, 97.5]), 1e-12)
         assert abs(row["std_error"] - s.std(ddof=1)) <= 1e-12
+
+
+def test_readout_budget_matches_dense_confusion(spark):
+    base = data_dir(BASE)
+    got = {r["run_id"]: r for r in calibration.readout_error_budget(spark, base).collect()}
+    tvd = {r["run_id"]: r for r in states.hardware_vs_ideal_tvd(spark, base).collect()}
+    width = {r["run_id"]: r["width"] for r in run_catalog_of(spark, base).collect()}
+    cal = {}
+    for r in calibration.calibration_asof(spark, base).where("p01 is not null").collect():
+        cal.setdefault(r["run_id"], {})[r["bit"]] = (r["p01"], r["p10"])
+    counts = outcomes_by_run(outcomes.outcome_counts(spark, base), "share")
+    _, cat, final = states.comparison_inputs(spark, base)
+    ideal = outcomes_by_run(states.ideal_probabilities(final, cat), "p")
+    assert set(got) == {i for i in tvd if i in counts and len(cal.get(i, ())) == width[i]} and got
+    for i, r in got.items():
+        confusion = np.array([[1.0]])
+        for j in reversed(range(width[i])):
+            p01, p10 = cal[i][j]
+            confusion = np.kron(confusion, np.array([[1 - p01, p10], [p01, 1 - p10]]))
+        seen, true = np.zeros(len(confusion)), np.zeros(len(confusion))
+        seen[list(counts[i])] = list(counts[i].values())
+        true[list(ideal[tvd[i]["ideal_run"]])] = list(ideal[tvd[i]["ideal_run"]].values())
+        want = [abs(a - b).sum() / 2 for a, b in ((seen, true), (confusion @ true, true), (seen, confusion @ true))]
+        assert approx((r["tvd"], r["readout_tvd"], r["residual_tvd"]), want, 1e-9)
+        assert abs(r["tvd"] - tvd[i]["tvd"]) < 1e-9
+
+
+def test_cancelling_instructions_go(spark):
+    base = data_dir(BASE)
+    pairs = circuits.gate_pairs(read_table(spark, base, "gate_library"))
+    cases = {  # program: instructions that stay
+        "H 0; H 0": [], "H 0; CX 0 1; CX 0 1; H 0": [], "CX 0 1; CX 1 0": [0, 1], "CZ 0 1; CZ 1 0": [], "SWAP 0 1; SWAP 1 0": [],
+        "S 0; SDG 0; S 0": [2], "X 0; H 1; X 0": [1], "X 0; CX 0 1; X 0": [0, 1, 2], "S 0; S 0": [0, 1], "CCX 0 1 2; CCX 1 0 2": [],
+        "CCX 0 1 2; CCX 0 2 1": [0, 1], "H 0; H 1; CX 0 1; H 0": [0, 1, 2, 3], "RESET 0; RESET 0": [0, 1],
+    }
+    for text, want in cases.items():
+        steps = [s.split() for s in text.split("; ")]
+        assert pairs.remaining([s[0] for s in steps], [[int(q) for q in s[1:]] for s in steps]) == want, text
+
+
+def test_simplified_programs_match_repeated_search_for_pairs(spark):
+    base = data_dir(BASE)
+    pairs = circuits.gate_pairs(read_table(spark, base, "gate_library"))
+    got = {r["program_id"]: r for r in circuits.simplify_programs(spark, base).collect()}
+    text = {r["program_id"]: r["text"] for r in circuits.canonical_program_text(spark, base).collect()}
+    depth = {r["program_id"]: r["depth"] for r in circuits.circuit_depth(spark, base).collect()}
+    assert set(got) == set(text)
+
+    def parse(t):
+        return [(line.split(": ")[0], [int(q) for q in line.split(": ")[1][:-1].split(",")]) for line in t.split("\n") if line]
+
+    def cancelling(steps):
+        for i, j in itertools.combinations(range(len(steps)), 2):
+            (a, x), (b, y) = steps[i], steps[j]
+            if set(x) == set(y) and not any(set(x) & set(s[1]) for s in steps[i + 1:j]) and pairs.undoes(b, a, tuple(map(x.index, y))):
+                return i, j
+        return None
+
+    for i, r in got.items():
+        steps = parse(text[i])
+        assert r["instructions"] == len(steps) and r["depth"] == depth[i]
+        while (pair := cancelling(steps)) is not None:
+            steps = [s for k, s in enumerate(steps) if k not in pair]
+        left = parse(r["text"])
+        assert len(left) == len(steps) == r["instructions"] - r["removed"] and cancelling(left) is None
+        level = {}
+        for _, qubits in left:
+            level |= dict.fromkeys(qubits, 1 + max(level.get(q, 0) for q in qubits))
+        assert r["new_depth"] == max(level.values(), default=0)
+    assert any(r["removed"] for r in got.values())
