@@ -12,7 +12,7 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ketframe.llm.common import keep, read_table
@@ -197,6 +197,12 @@ class TreeMatcher:
         return pairs
 
 
+def _if_small(table: DataFrame, name: str, size: Column, most: int) -> DataFrame:
+    """``table``, written once, and sent to every task if its rows take up to ``most`` bytes together."""
+    table = keep(table, name)
+    return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= most else table
+
+
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", most: float = 0.5,
               broadcast_bytes: int = 64 << 20) -> DataFrame:
     """``(page_id, url, text, n_chars)`` of every page: its article, one line per block.
@@ -208,9 +214,9 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
     chosen = rows.where("length(html) > 0").groupBy("host").agg(F.min_by("page_id", F.xxhash64("page_id")).alias("page_id"))
-    models = keep(rows.join(chosen, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("model")), "page-models")
-    size = models.agg(F.sum(F.length("model"))).first()[0] or 0
-    paired = rows.join(F.broadcast(models) if size <= broadcast_bytes else models, "host", "left")
+    chosen = _if_small(chosen, "chosen-pages", F.length("host") + 32, broadcast_bytes)
+    models = rows.join(chosen, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("model"))
+    paired = rows.join(_if_small(models, "page-models", F.length("model"), broadcast_bytes), "host", "left")
 
     def run(batches):
         matcher, trees = TreeMatcher(), {}
@@ -239,6 +245,7 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     counts = blocks.where(F.size("texts") > 0).groupBy("host").agg(F.count("*").alias("pages"), F.min(F.xxhash64("texts")).alias("x"), F.max(F.xxhash64("texts")).alias("y"))
     template = (seen.join(counts.where("pages > 1 and x != y"), "host").where((F.col("slot") >= 0) & (F.col("count") > most * F.col("pages")))
                 .groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template")))  # at most a few per slot of one page
+    template = _if_small(template, "page-templates", F.length("host") + 32 * F.size("template"), broadcast_bytes)
     article = F.exists("articles", lambda x: x)
     kept = F.filter(F.arrays_zip("slots", "texts", "articles"), lambda b: b["articles"] | ~F.coalesce(F.col("inside"), F.lit(False)) & ~F.coalesce(
         F.array_contains("template", F.struct(b["slots"].alias("slot"), F.xxhash64(b["texts"]).alias("text"))), F.lit(False)))
