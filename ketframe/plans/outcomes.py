@@ -161,7 +161,7 @@ def sample(valid: DataFrame, k: int = 100, seed: int = 17, buckets: int = 64) ->
     Shots are ranked by a seeded hash of ``(run_id, shot)``.  The ranking runs
     in two levels so that no run, however many shots it has, is ranked in one
     task: first the k smallest keys within each of ``buckets`` slices of a run
-    (an exchange on run and slice, with a per-task pre-limit before it), then
+    (after an exchange of all shots on run and slice), then
     the k smallest among those at most ``k * buckets`` candidates per run.
     The run's k smallest keys are always among the candidates.
     """
