@@ -156,6 +156,18 @@ def test_scores_match_counts_and_beat_them_on_new_texts(spark):
     assert sum(got[i]["score"] for i in new) > sum(got[i]["base_score"] for i in new)
 
 
+def test_scores_see_the_word_before(spark):
+    """Known words in a learned order are likelier than the same words in another one."""
+    r, follows = random.Random(5), dict(zip("red blue green black white".split(), "apple river forest night snow".split()))
+    line = lambda pairs: " ".join(w for p in pairs for w in p)
+    train = [line(r.choices(list(follows.items()), k=40)) for _ in range(200)]
+    usual, odd = r.choices(list(follows.items()), k=40), list(follows.values())
+    mixed = [(a, odd[(odd.index(b) + 1) % 5]) for a, b in usual]
+    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate([*train, line(usual), line(mixed)])], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(df, F.col("doc_id") < 200, F.col("lang")).collect()}
+    assert got[200] > got[201] + 10
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.standard_normal((6000, 16))
