@@ -1,17 +1,20 @@
 """Main text of web pages by wrapper induction over the pages of a host.
 
 Each page's element tree is aligned with that of one page of its host by simple tree matching: the largest set of pairs of
-equal elements that keeps order and nesting. An aligned block whose text is the same on most pages of the host belongs to
-the template; blocks whose text varies are content slots. Elements that by name or role hold no article text are
-left out before, and text inside an article element counts as content even where copies repeat it.
+equal elements that keeps order and nesting. Pages are compared within a host's layouts. An aligned block whose text is the same on
+most pages belongs to the template; blocks whose text varies are content slots, whatever element they are in. Names of
+advertising, navigation and the like only count for elements that hold a small part of the varying text. An article element
+decides where too few pages can be compared.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,14 +47,14 @@ class Node:
 
 
 class PageTree(HTMLParser):
-    """Block elements of a page, and its text blocks as ``(node, text, in an article)``."""
+    """Block elements of a page, and its text blocks as ``(node, text, in an article, enclosing elements with a name of NO_TEXT_NAMES)``."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("", 0)
-        self.nodes, self.blocks, self.text = 1, [], []
-        #: open elements: tag, block node, whether text is skipped, whether inside an article
-        self.open = [("", self.root, False, False)]
+        self.nodes, self.names, self.blocks, self.text = 1, 0, [], []
+        #: open elements: tag, block node, whether text is skipped, whether inside an article, enclosing named elements
+        self.open = [("", self.root, False, False, ())]
         self.feed(html)
         self.close()
         self.flush()
@@ -61,7 +64,7 @@ class PageTree(HTMLParser):
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append((self.open[-1][1], text, self.open[-1][3]))
+                self.blocks.append((self.open[-1][1], text, *self.open[-1][3:]))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -77,14 +80,14 @@ class PageTree(HTMLParser):
             self._close(CLOSED_BY[tag], {"ul", "ol", "dl", "table", "select"})
         elif tag in ENDS_PARAGRAPH:
             self._close({"p"}, {"td", "th", "li", "div", "article", "section", "main", "blockquote", "body"})
-        _, node, skipped, article = self.open[-1]
+        _, node, skipped, article, named = self.open[-1]
         if tag in BLOCKS:
             child = Node(tag, self.nodes)
             self.nodes += 1
             node.children.append(child)
             node = child
-        skipped = skipped or self._no_text(tag, attrs, article)
-        self.open.append((tag, node, skipped, article or tag in ("article", "main") and not skipped))
+        skipped = skipped or self._no_text(tag, attrs, article) or self._named(tag, attrs, article)
+        self.open.append((tag, node, skipped, article or tag in ("article", "main") and not skipped, named))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash doesn't close an HTML element
@@ -118,14 +121,15 @@ class PageTree(HTMLParser):
             value = (value or "").lower()
             if name == "role" and value in NO_TEXT_ROLES or name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id"):
-                for word in value.split():
-                    if not NO_TEXT_NAMES.isdisjoint(NAME_PART.split(word)) or not article and NAME_PART.sub("", word) in HEADERS:
-                        return True
             if name == "style" and "display:none" in value.replace(" ", ""):
                 return True
         return False
 
+    @staticmethod
+    def _named(tag: str, attrs: list, article: bool) -> bool:
+        words = [] if tag in ("html", "body", "main") else [w for name, value in attrs if name in ("class", "id") for w in (value or "").lower().split()]
+        return any(not NO_TEXT_NAMES.isdisjoint(NAME_PART.split(w)) or not article and NAME_PART.sub("", w) in HEADERS for w in words)
+
     @staticmethod
     def _shape(root: Node) -> None:
         order = [root]
@@ -203,55 +207,80 @@ def _if_small(table: DataFrame, name: str, size: Column, most: int) -> DataFrame
     return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= most else table
 
 
-def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", most: float = 0.5,
+def content(texts: list[str], constant: list[bool], articles: list[bool], named: list[list[int]], compared: bool) -> str:
+    """The blocks of a page that vary over its host, or those in an article if there were too few pages to compare.
+
+    Named elements go, unless one holds most of what is left.
+    """
+    hint = not compared and any(articles)
+    left = [i for i in range(len(texts)) if (articles[i] if hint else not constant[i])]
+    held = Counter()
+    for i in left:
+        held.update(dict.fromkeys(named[i], len(texts[i])))
+    half = sum(len(texts[i]) for i in left) / 2
+    return "\n".join(texts[i] for i in left if all(held[e] > half for e in named[i]))
+
+
+def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", most: float = 0.5, fewest: int = 4,
               broadcast_bytes: int = 64 << 20) -> DataFrame:
     """``(page_id, url, text, n_chars)`` of every page: its article, one line per block.
 
-    A block outside an article element goes if more than ``most`` of its host's pages have the same text in the aligned
-    place, and some block of the host varies. Pages without a usable address share one host. NULL and empty pages give an
-    empty text; repeated rows come back as often as they came.
+    A block goes if more than ``most`` of the different pages of its host and layout have the same text in the aligned place.
+    Layouts with less than ``fewest`` pages are compared together; if these are fewer too, text in article elements is kept and
+    other text left out where a page has such elements. Pages without a usable address share one host. NULL and empty pages
+    give an empty text; repeated rows come back as often as they came, and count once in comparisons.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    chosen = rows.where("length(html) > 0").groupBy("host").agg(F.min_by("page_id", F.xxhash64("page_id")).alias("page_id"))
-    chosen = _if_small(chosen, "chosen-pages", F.length("host") + 32, broadcast_bytes)
-    models = rows.join(chosen, ["host", "page_id"]).groupBy("host").agg(F.min("html").alias("model"))
-    paired = rows.join(_if_small(models, "page-models", F.length("model"), broadcast_bytes), "host", "left")
+    rows = rows.withColumn("layout", F.xxhash64("host"))
+    first = F.min_by("page_id", F.xxhash64("page_id")).alias("page_id")
+    layouts = rows.where("length(html) > 0").groupBy("host", "layout").agg(F.count("*").alias("n"), first)
+    layouts = keep(layouts.withColumn("site", F.when(F.col("n") >= fewest, F.col("layout")).otherwise(F.xxhash64("host"))), "page-layouts")
+    chosen = _if_small(layouts.groupBy("host", "site").agg(first), "chosen-pages", F.length("host") + 32, broadcast_bytes)
+    models = rows.drop("layout").join(chosen, ["host", "page_id"]).groupBy("site").agg(F.min("html").alias("model"))
+    sites = _if_small(layouts.select("layout", "site"), "page-sites", F.lit(32), broadcast_bytes)
+    paired = rows.join(sites, "layout", "left").join(_if_small(models, "page-models", F.length("model"), broadcast_bytes), "site", "left")
+    kind = dict(rows.dtypes)["page_id"]
 
     def run(batches):
         matcher, trees = TreeMatcher(), {}
         for batch in batches:
-            hosts, slots, texts, articles = batch.column(0), [], [], []
+            sites, found = batch.column(0), []
             for i, page in enumerate(batch.column(3)):
                 tree = PageTree(page.as_py() or "")
-                name = hosts[i].as_py()
+                name = sites[i].as_py()
                 if name not in trees:
                     if len(trees) > 500:
                         trees.clear()
                     trees[name] = PageTree(batch.column(4)[i].as_py() or "").root
                 aligned = matcher.align(tree.root, trees[name]) if tree.blocks else {}
-                slots.append([aligned.get(node.number, -1) for node, _, _ in tree.blocks])
-                texts.append([text for _, text, _ in tree.blocks])
-                articles.append([article for _, _, article in tree.blocks])
-            yield pa.RecordBatch.from_arrays([hosts, batch.column(1), batch.column(2), pa.array(slots, pa.list_(pa.int32())),
-                                              pa.array(texts, pa.list_(pa.string())), pa.array(articles, pa.list_(pa.bool_()))],
-                                             ["host", "page_id", "url", "slots", "texts", "articles"])
-
-    blocks = keep(paired.select("host", "page_id", "url", "html", "model").mapInArrow(
-        run, f"host string, page_id {dict(rows.dtypes)['page_id']}, url string, slots array<int>, texts array<string>, articles array<boolean>"), "page-blocks")
-    outside = blocks.where(F.exists("articles", lambda x: ~x)).select(
-        "host", F.explode(F.array_distinct(F.arrays_zip("slots", F.transform("texts", lambda t: F.xxhash64(t)).alias("text")))).alias("b"))
-    seen = outside.groupBy("host", F.col("b.slots").alias("slot"), F.col("b.text").alias("text")).count()
-    counts = blocks.where(F.size("texts") > 0).groupBy("host").agg(F.count("*").alias("pages"), F.min(F.xxhash64("texts")).alias("x"), F.max(F.xxhash64("texts")).alias("y"))
-    template = (seen.join(counts.where("pages > 1 and x != y"), "host").where((F.col("slot") >= 0) & (F.col("count") > most * F.col("pages")))
-                .groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template")))  # at most a few per slot of one page
-    template = _if_small(template, "page-templates", F.length("host") + 32 * F.size("template"), broadcast_bytes)
-    article = F.exists("articles", lambda x: x)
-    kept = F.filter(F.arrays_zip("slots", "texts", "articles"), lambda b: b["articles"] | ~F.coalesce(F.col("inside"), F.lit(False)) & ~F.coalesce(
+                same = xxhash.xxh3_64_intdigest("\n".join(text for _, text, _, named in tree.blocks if not named)) - (1 << 63)
+                found.append(([aligned.get(b[0].number, -1) for b in tree.blocks], *([b[k] for b in tree.blocks] for k in (1, 2, 3)), same))
+            types = pa.list_(pa.int32()), pa.list_(pa.string()), pa.list_(pa.bool_()), pa.list_(pa.list_(pa.int32())), pa.int64()
+            yield pa.RecordBatch.from_arrays([sites, batch.column(1), batch.column(2), *(pa.array([f[k] for f in found], t) for k, t in enumerate(types))],
+                                             ["site", "page_id", "url", "slots", "texts", "articles", "named", "same"])
+
+    blocks = keep(paired.select("site", "page_id", "url", "html", "model").mapInArrow(
+        run, f"site long, page_id {kind}, url string, slots array<int>, texts array<string>, articles array<boolean>, named array<array<int>>, same long"), "page-blocks")
+    hashed = F.array_distinct(F.arrays_zip("slots", F.transform("texts", lambda t: F.xxhash64(t)).alias("text")))
+    different = blocks.where(F.size("texts") > 0).select("site", "same", hashed.alias("blocks")).groupBy("site", "same").agg(F.first("blocks").alias("blocks"))
+    different = keep(different, "different-pages")
+    seen = different.select("site", F.explode("blocks").alias("b")).groupBy("site", F.col("b.slots").alias("slot"), F.col("b.text").alias("text")).count()
+    counts = different.groupBy("site").agg(F.count("*").alias("pages")).where("pages > 1")
+    common = (seen.where("count > 1").join(counts, "site").where((F.col("slot") >= 0) & (F.col("count") > most * F.col("pages")))
+              .groupBy("site").agg(F.collect_list(F.struct("slot", "text")).alias("template")))  # at most a few per slot of one page
+    template = _if_small(counts.join(common, "site", "left"), "page-templates", 32 + 32 * F.greatest(F.size("template"), F.lit(0)), broadcast_bytes)
+    constant = F.transform(F.arrays_zip("slots", "texts"), lambda b: F.coalesce(
         F.array_contains("template", F.struct(b["slots"].alias("slot"), F.xxhash64(b["texts"]).alias("text"))), F.lit(False)))
-    text = F.array_join(F.transform(kept, lambda b: b["texts"]), "\n")
-    return (blocks.withColumn("inside", article).join(template, "host", "left").select("page_id", "url", text.alias("text"))
-            .withColumn("n_chars", F.length("text").cast("long")))
+
+    def choose(batches):
+        for b in batches:
+            texts = [content(*(c[i].as_py() for c in b.columns[2:])) for i in range(b.num_rows)]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    ready = blocks.join(template, "site", "left").select("page_id", "url", "texts", constant.alias("constant"), "articles", "named",
+                                                         F.coalesce(F.col("pages") >= fewest, F.lit(False)).alias("compared"))
+    return ready.mapInArrow(choose, f"page_id {kind}, url string, text string").withColumn("n_chars", F.length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, base: str) -> DataFrame:

@@ -195,6 +195,19 @@ def test_main_text_of_pages(spark):
     assert [got[i]["text"] for i in range(3, 9)] == [f"Story number {i}" for i in range(3, 7)] + ["", ""]
 
 
+def texts_of(spark, pages):
+    rows = [(i, f"http://a.x/{i}", html) for i, html in enumerate(pages)]
+    got = main_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(got, key=lambda r: r["page_id"])]
+
+
+def test_page_slots_decide_inside_and_outside_articles(spark):
+    notice = "<body><article><p>Story %d</p><p>All rights reserved</p></article></body>"
+    assert texts_of(spark, [notice % i for i in range(6)]) == [f"Story {i}" for i in range(6)]
+    teaser = "<body><div><p>Long story %d</p></div><article><p>Read our best of</p></article></body>"
+    assert texts_of(spark, [teaser % i for i in range(6)]) == [f"Long story {i}" for i in range(6)]
+
+
 def test_fingerprint_follows_its_definition():
     words = prose(50, 4).lower().split()
     h = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)]
