@@ -86,7 +86,10 @@ class PageTree(HTMLParser):
             self.nodes += 1
             node.children.append(child)
             node = child
-        skipped = skipped or self._no_text(tag, attrs, article) or self._named(tag, attrs, article)
+        skipped = skipped or self._no_text(tag, attrs, article)
+        if self._named(tag, attrs, article):
+            self.names += 1
+            named = *named, self.names
         self.open.append((tag, node, skipped, article or tag in ("article", "main") and not skipped, named))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:

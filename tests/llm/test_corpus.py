@@ -208,6 +208,12 @@ def test_page_slots_decide_inside_and_outside_articles(spark):
     assert texts_of(spark, [teaser % i for i in range(6)]) == [f"Long story {i}" for i in range(6)]
 
 
+def test_element_names_do_not_hide_the_story(spark):
+    page = '<body><article class="post category-social"><div class="elementor-widget-container"><p>A long story, number %d</p><div class="ad">Buy %d</div></div></article></body>'
+    assert texts_of(spark, [page % (i, i) for i in range(6)]) == [f"A long story, number {i}" for i in range(6)]
+    assert texts_of(spark, [page % (1, 1)]) == ["A long story, number 1"]
+
+
 def test_fingerprint_follows_its_definition():
     words = prose(50, 4).lower().split()
     h = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)]
