@@ -35,6 +35,26 @@ NO_TEXT_NAMES = frozenset("ad ads adsense advert advertisement adverts banner br
                           "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 NAME_PART = re.compile(r"[^a-z0-9]+")
 HEADERS = frozenset(("siteheader", "pageheader", "header", "topbar"))
+UPPER = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<(/?)(div|main|article|section|table|form|nav|header|footer|aside)\b([^>]*)>", re.S | re.I)
+NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+
+
+def upper_tree(html: str) -> str:
+    """The layout of a page: tags and names, without digits, of its outermost sections, below elements that wrap the whole page."""
+    levels, depth = [[], [], []], 0
+    for m in UPPER.finditer(html):
+        if not m[3]:
+            continue
+        if m[2]:
+            depth = max(0, depth - 1)
+            continue
+        if depth < len(levels):
+            tag = m[3].lower()
+            names = "" if tag in ("article", "main") else " ".join("".join(x) for x in NAMES.findall(m[4]))
+            levels[depth].append(tag + " " + re.sub(r"\d+", "", names))
+        depth += 1
+    wrappers = next((i for i, level in enumerate(levels[:-1]) if len(level) != 1 or level[0].startswith(("article", "main"))), len(levels) - 1)
+    return "|".join(x for level in levels[:wrappers + 1] for x in dict.fromkeys(level))
 
 
 class Node:
@@ -233,9 +253,13 @@ def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html
     other text left out where a page has such elements. Pages without a usable address share one host. NULL and empty pages
     give an empty text; repeated rows come back as often as they came, and count once in comparisons.
     """
+    @F.arrow_udf("string")
+    def layout(pages: pa.Array) -> pa.Array:
+        return pa.array([upper_tree(p.as_py() or "") for p in pages], pa.string())
+
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), F.col(html).alias("html"), host.alias("host"))
-    rows = rows.withColumn("layout", F.xxhash64("host"))
+    rows = rows.withColumn("layout", F.xxhash64("host", layout("html")))
     first = F.min_by("page_id", F.xxhash64("page_id")).alias("page_id")
     layouts = rows.where("length(html) > 0").groupBy("host", "layout").agg(F.count("*").alias("n"), first)
     layouts = keep(layouts.withColumn("site", F.when(F.col("n") >= fewest, F.col("layout")).otherwise(F.xxhash64("host"))), "page-layouts")

@@ -214,6 +214,13 @@ def test_element_names_do_not_hide_the_story(spark):
     assert texts_of(spark, [page % (1, 1)]) == ["A long story, number 1"]
 
 
+def test_each_layout_of_a_host_has_its_own_template(spark):
+    layouts = ['<body><div class="top"><p>News of the day</p></div><div class="text"><p>Story %d</p></div></body>',
+               '<body><div class="text"><p>Story %d</p></div><table><tr><td>Shop</td></tr></table></body>',
+               '<body><section><p>Club</p></section><div class="text"><p>Story %d</p></div></body>']
+    assert texts_of(spark, [layouts[i % 3] % i for i in range(15)]) == [f"Story {i}" for i in range(15)]
+
+
 def test_fingerprint_follows_its_definition():
     words = prose(50, 4).lower().split()
     h = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)]
