@@ -3,6 +3,8 @@
 Every rule sees one sign of a bad or a good document and may keep silent. How accurate each one is follows from where they
 overlap: only how often each combination of votes occurs is needed, so all documents take part. The posterior of a
 document's votes is the label from which a hashed linear model is trained, which then scores every whole text.
+
+Words of abuse, in any language, are those that stand out in the toxic ones of a bounded sample of labelled documents.
 """
 
 from __future__ import annotations
@@ -25,11 +27,11 @@ INSULTS = frozenset(b"clown disgusting dumbass idiot idiots imbecile loser loser
 LOWER_WORDS = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b >= 128 else 32 for b in range(128)) + bytes(range(128, 256))
 PLAIN = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum() or chr(b) in " \t\r\n.,;:'\"?-()")
 MARKS = frozenset(b"!#$%&*+/<=>@\\^_`{|}~")
-RULES = ("symbols", "marked_words", "odd_words", "capitals", "same_words", "few_words", "insult", "insults", "plain_prose")
+RULES = ("symbols", "marked_words", "odd_words", "capitals", "same_words", "few_words", "insult", "insults", "abuse", "much_abuse", "plain_prose")
 BUCKETS = 1 << 17
 
 
-def signs(text: bytes) -> tuple[tuple[int, ...], list[bytes], set[bytes]]:
+def signs(text: bytes, abusive: frozenset[bytes] = frozenset()) -> tuple[tuple[int, ...], list[bytes], set[bytes]]:
     """The rules' votes (1 bad, -1 good, 0 silent), marks of the text's shape, and its distinct words."""
     raw, words = text.split(), text.translate(LOWER_WORDS).split()
     n, known = max(1, len(raw)), set(words)
@@ -39,16 +41,42 @@ def signs(text: bytes) -> tuple[tuple[int, ...], list[bytes], set[bytes]]:
     capitals = sum(map(bytes.isupper, raw)) / n
     repeated = sum(map(eq, raw, raw[1:])) / n
     variety = len(known) / max(1, len(words))
-    insults = len(known & INSULTS)
+    insults, abuse = len(known & INSULTS), len(known & abusive)
     shares = (("symbols", symbols), ("marked", marked), ("odd", odd), ("capitals", capitals), ("repeated", repeated))
     shape = [b"%s %d" % (name.encode(), min(9, int(20 * share))) for name, share in shares if share >= 0.05]
     if insults:
         shape.append(b"insult")
-    bad = (symbols > 0.04, marked > 0.2, odd > 0.2, capitals > 0.5 and n > 5, repeated > 0.2, variety < 0.1 and n > 50, insults > 0, insults > 1)
+    if abuse > 1:  # a single word may stand out by chance
+        shape.append(b"abuse")
+    bad = (symbols > 0.04, marked > 0.2, odd > 0.2, capitals > 0.5 and n > 5, repeated > 0.2, variety < 0.1 and n > 50, insults > 0, insults > 1,
+           abuse > 1, abuse > 2)
     good = not shape and 0.15 < variety and n >= 5
     return (*map(int, bad), -int(good)), shape, known
 
 
+def abusive_words(docs: DataFrame, labels: DataFrame, sample: int = 4000, least: int = 4, ratio: float = 20.0, most: int = 20_000) -> frozenset[bytes]:
+    """Words that are ``ratio`` times as frequent in toxic documents as in others, and in ``least`` toxic ones.
+
+    ``docs`` has ``doc_id, text``, ``labels`` has ``doc_id, toxic``. About ``sample`` labelled documents are read, drawn by a
+    hash of the id, and the ``most`` commonest of the words found are returned.
+    """
+    share = int(min(1.0, sample / max(1, labels.count())) * (1 << 30))
+    drawn = labels.where(F.col("toxic").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share))
+    texts = docs.join(F.broadcast(drawn), "doc_id").select((F.col("toxic") > 0).alias("toxic"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    texts = keep(texts, "labelled-texts")
+    sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+
+    def words(batches):
+        for b, items in _texts(batches):
+            for toxic, text in zip(b.column(0).to_pylist(), items):
+                known = list(set(text.translate(LOWER_WORDS).split()))
+                yield pa.RecordBatch.from_arrays([pa.array(known, pa.binary()), pa.array([toxic] * len(known), pa.bool_())], ["word", "toxic"])
+
+    counts = texts.mapInArrow(words, "word binary, toxic boolean").groupBy("word").agg(F.count_if("toxic").alias("bad"), F.count_if(~F.col("toxic")).alias("good"))
+    often = F.col("bad") * (sizes.get(False, 0) + 1) >= ratio * (F.col("good") + 1) * sizes.get(True, 0)
+    return frozenset(bytes(r["word"]) for r in counts.where((F.col("bad") >= least) & often).orderBy(F.desc("bad"), "word").limit(most).collect())
+
+
 def vote_accuracies(votes: np.ndarray, counts: np.ndarray, prior: tuple[float, float] = (18.0, 2.0), bad: float = 0.2,
                     rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Each rule's accuracy and each vote combination's probability of being bad, by expectation maximisation.
@@ -85,23 +113,24 @@ def _texts(batches) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes]]]:
 class QualityModel:
     """Weights of the linear scorer. ``score`` is the probability that a text is bad."""
 
-    def __init__(self, weights: np.ndarray, bias: float):
-        self.weights, self.bias = weights, bias
+    def __init__(self, weights: np.ndarray, bias: float, abusive: frozenset[bytes] = frozenset()):
+        self.weights, self.bias, self.abusive = weights, bias, abusive
 
     def score(self, text: bytes) -> float:
-        _, shape, words = signs(text)
+        _, shape, words = signs(text, self.abusive)
         z = self.bias + self.weights[hashed(shape, words)].sum()
         return float(1 / (1 + np.exp(-np.clip(z, -500, 500))))
 
 
-def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, seed: int = 42) -> QualityModel:
+def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, seed: int = 42,
+                  abusive: frozenset[bytes] = frozenset()) -> QualityModel:
     """Weigh the rules over all documents, then fit the scorer to about ``sample`` of them, drawn by a hash of the text."""
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
 
     def votes(batches):
         for b, items in _texts(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([list(signs(t)[0]) for t in items], pa.list_(pa.int32()))], ["votes"])
+            yield pa.RecordBatch.from_arrays([pa.array([list(signs(t, abusive)[0]) for t in items], pa.list_(pa.int32()))], ["votes"])
 
     patterns = texts.mapInArrow(votes, "votes array<int>").groupBy("votes").count().collect()  # at most 2 ** len(RULES) rows
     if not patterns:
@@ -113,7 +142,7 @@ def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, see
 
     def features(batches):
         for b, items in _texts(batches):
-            rows = [(posterior[v], hashed(shape, words)) for v, shape, words in map(signs, items)]
+            rows = [(posterior[v], hashed(shape, words)) for v, shape, words in (signs(t, abusive) for t in items)]
             yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in rows], pa.float64()), pa.array([f for _, f in rows], pa.list_(pa.int64()))],
                                              ["bad", "features"])
 
@@ -128,10 +157,10 @@ def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, see
     kinds = labelled.select("label").distinct().count()
     if kinds < 2:
         labelled.unpersist()
-        return QualityModel(np.zeros(BUCKETS), float(np.log((bad @ counts + 0.5) / ((1 - bad) @ counts + 0.5))))
+        return QualityModel(np.zeros(BUCKETS), float(np.log((bad @ counts + 0.5) / ((1 - bad) @ counts + 0.5))), abusive)
     fit = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, standardization=False, maxIter=25).fit(labelled)
     labelled.unpersist()
-    return QualityModel(fit.coefficients.toArray(), float(fit.intercept))
+    return QualityModel(fit.coefficients.toArray(), float(fit.intercept), abusive)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "bad", text: str = "text") -> DataFrame:
@@ -148,9 +177,11 @@ def with_quality(docs: DataFrame, model: QualityModel, column: str = "bad", text
 def document_quality(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
     """Every document with its probability of being bad, and whether it is kept."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
-    return with_quality(docs, train_quality(docs)).select("doc_id", "bad", (F.col("bad") < threshold).alias("kept"))
+    model = train_quality(docs, abusive=abusive_words(docs, read_table(spark, base, "labels").select("doc_id", "toxic")))
+    return with_quality(docs, model).select("doc_id", "bad", (F.col("bad") < threshold).alias("kept"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str, threshold: float = 0.5) -> DataFrame:
     """The documents that the scorer keeps, trained on the same documents."""
-    return with_quality(docs, train_quality(docs), "_bad").where(F.col("_bad") < threshold).drop("_bad")
+    model = train_quality(docs, abusive=abusive_words(docs.select("doc_id", "text"), read_table(spark, base, "labels").select("doc_id", "toxic")))
+    return with_quality(docs, model, "_bad").where(F.col("_bad") < threshold).drop("_bad")

@@ -133,6 +133,19 @@ def test_quality_keeps_plain_texts_and_drops_bad_ones(spark):
     assert quality.with_quality(df.limit(0), quality.train_quality(df.limit(0))).count() == 0
 
 
+def test_abuse_is_learned_in_any_language(spark):
+    """The words of abuse are made up for the test."""
+    abuse, r = ["grumpfel", "schnodrig", "vaurienne", "canallote", "zopenco"], random.Random(2)
+    texts = [prose(60, i) + (" " + " ".join(r.sample(abuse, 3)) if i % 8 == 0 else "") for i in range(320)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(160)], "doc_id long, toxic int")
+    words = quality.abusive_words(df, labels)
+    assert words >= {w.encode() for w in abuse}
+    scored = {x["doc_id"]: x["bad"] for x in quality.with_quality(df, quality.train_quality(df, abusive=words)).collect()}
+    assert sum(scored[i] >= 0.5 for i in range(160, 320, 8)) >= 19
+    assert sum(scored[i] >= 0.5 for i in range(320) if i % 8) <= 3
+
+
 def test_languages_on_held_out_texts(spark):
     sounds = {"en": ("the", "ing", "wh", "and"), "de": ("sch", "ung", "ein", "ich"), "fr": ("eau", "oi", "que", "ai"), "es": ("cion", "ado", "os", "ll")}
     make = lambda seed: [(lang, prose(40, seed + i, s)) for lang, s in sounds.items() for i in range(40)]
