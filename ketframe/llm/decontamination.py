@@ -1,7 +1,7 @@
 """Benchmark passages in documents, by SimHash over windows as long as each benchmark item.
 
 A window of an item's length is fingerprinted wherever a document shares a shingle with any item; elsewhere the similarity
-is zero. Fingerprints are looked up in a multi-index: two of them within the radius agree in at least one of
+is zero. A document shorter than the item is one window as a whole. Fingerprints are looked up in a multi-index: two of them within the radius agree in at least one of
 ``radius + 1`` blocks. What is found is then compared shingle by shingle.
 """
 
@@ -140,8 +140,10 @@ class LeakFinder:
             for n in lengths:
                 count, windows, held = n - width + 1, [], 0
                 for i, shingles, at in hits[width]:
-                    for low, high in _stretches(at, count, len(shingles)) if len(shingles) >= count else ():
-                        windows.append((i, low, shingles[low:high], window_fingerprints(shingles[low:high], count)))
+                    if len(shingles) < self.least * count:
+                        continue  # too short to be similar enough
+                    for low, high in _stretches(at, count, len(shingles)) if len(shingles) >= count else [(0, len(shingles))]:
+                        windows.append((i, low, shingles[low:high], window_fingerprints(shingles[low:high], min(count, high - low))))
                         held += high - low
                         if held > 1 << 18:
                             self._verify(n, count, windows, best)
@@ -160,7 +162,7 @@ class LeakFinder:
             i, low, shingles, _ = windows[w]
             alike = weighted_similarity(Counter(shingles[q:q + count].tolist()), bags[k])
             if alike >= self.least and alike > best[i].get(ids[k], (0, 0, 0.0))[2]:
-                best[i][ids[k]] = low + q, n, alike
+                best[i][ids[k]] = low + q, n - max(0, count - len(shingles)), alike
 
 
 def _stretches(at: np.ndarray, count: int, end: int) -> Iterator[tuple[int, int]]:

@@ -112,6 +112,13 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert all(not r["leaks"] for r in decontamination.with_leaks(df, bench.limit(0)).collect())
 
 
+def test_documents_shorter_than_a_benchmark_item_are_compared_whole():
+    words = prose(59, 98).split()
+    finder = decontamination.LeakFinder([(7, " ".join(words))], 5, 16, 0.8)
+    [[(item, first, n, alike)], far] = finder.find([" ".join(words[:-2]), " ".join(words[:40])])
+    assert (item, first, n, far) == (7, 0, 57, []) and alike == pytest.approx(53 / 55)
+
+
 def test_index_finds_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(5)
     stored, q = rng.integers(0, 2**63, 200, dtype=np.uint64), None
