@@ -14,7 +14,6 @@ lookup and one small frame to read, not a whole block.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,13 +22,13 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ketframe.llm.common import read_table, shared_folder, tokenizer_file
 
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-MARK = re.compile(rb"(?<=[a-z])([.,])(?=[ \n])")
+MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
 
 
 class WordEncoder:
@@ -37,51 +36,68 @@ class WordEncoder:
 
     The ids of a text are then those of its words in a row. About ``most`` words are remembered: each time half as many are
     known, those not seen since the time before are forgotten.
+
+    Most new words are letters with or without marks behind them. Where the tokenizer treats the two apart and ignores case
+    (``plain``), the letters go to its model in bulk, past the patterns that would only find the same words again.
     """
 
-    def __init__(self, definition: bytes, most: int = 400_000):
+    def __init__(self, definition: bytes, most: int = 600_000):
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.most, self.known, self.older = most, {}, {}
-        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        #: such tokenizers give "Word," the ids of "word ,", so fewer distinct words are left
-        self.plain = ids("A") == ids("a") and all(ids("a" + m) == ids("a") + ids(m) for m in ".,")
-        #: which ids end a run of letters, where the vocabulary marks them
+        self.most, self.known, self.older = most, {b"": b""}, {}
+        ids = lambda text, by=self.tokenizer: by.encode(text, add_special_tokens=False).ids
+        #: which ids end a word, where the vocabulary marks them
         suffix, vocabulary = json.loads(definition)["model"].get("end_of_word_suffix"), self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for t, i in vocabulary.items() if suffix and t.endswith(suffix)]] = True
         self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ascii, self.letters = Tokenizer(self.tokenizer.model), Tokenizer(self.tokenizer.model)
+        self.ascii.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.plain = (self.ends.any() and ids("A") == ids("a") and all(ids("a" + m) == ids("a") + ids(m) for m in MARKS.decode())
+                      and ids("plain words") == ids("plain words", self.ascii) and ids("\u00c9t\u00e9 \u6f22") == ids("\u00c9t\u00e9 \u6f22", self.letters))
 
     def split(self, text: bytes) -> list[bytes]:
         """Words that the tokenizer treats one by one."""
-        if self.plain:
-            lower = text.translate(LOWER)
-            if not any(s in lower for s in self.special):
-                return MARK.sub(rb" \1", lower).split()
-        return text.split()
+        return (text.translate(LOWER) if self.plain and not any(s in text for s in self.special) else text).split()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids, as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.most // 2:
-            self.older, self.known = self.known, {}
+            self.older, self.known = self.known, {b"": b""}
         split = list(map(self.split, texts))
-        new = set().union(*split) - self.known.keys()
-        again = new & self.older.keys()
-        self.known.update((w, self.older[w]) for w in again)
-        self._learn(list(new - again))
+        known, older = self.known, self.older
+        new = [w for w in set().union(*split) if w not in known]
+        known.update((w, older[w]) for w in new if w in older)
+        self._learn([w for w in new if w not in older])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def _learn(self, new: list[bytes]) -> None:
-        letters = [w for w in new if w.decode().isalpha()] if self.ends.any() else []
-        for i in range(0, len(letters), 1000):
-            part = letters[i:i + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
+        if self.plain:
+            self._learn_letters([w for w in new if w.isalpha() and w.islower()], self.ascii, self.known)
+            new = [w for w in new if w not in self.known]
+            stems = [w.rstrip(MARKS) for w in new]
+            unknown = {s for s in stems if s not in self.known}
+            found = {s: self.known[s] for s in stems if s in self.known}
+            self._learn_letters([s for s in unknown if s.isalpha() and s.islower()], self.ascii, found)
+            self._learn_letters([s for s in unknown if not s.isascii() and s.decode().lower().isalpha()], self.letters, found)
+            marked = [(w, s, w[len(s):]) for w, s in zip(new, stems) if s in found]
+            self._learn_whole([m for m in {m for _, _, m in marked} if m not in self.known])
+            self.known.update((w, found[s] + self.known[m]) for w, s, m in marked)
+        self._learn_whole([w for w in new if w not in self.known])
+
+    def _learn_letters(self, new: list[bytes], tokenizer: Tokenizer, found: dict[bytes, bytes]) -> None:
+        for i in range(0, len(new), 1000):
+            part = new[i:i + 1000]
+            ids = np.array(tokenizer.encode_batch_fast([b" ".join(part).decode()], add_special_tokens=False)[0].ids, "<u4")
             ends = np.flatnonzero(self.ends[ids]) + 1
-            if len(ends) == len(part):  # else some word isn't one run of letters to the tokenizer
+            if len(ends) == len(part):  # else the model has no token for some letter
                 data, ends = ids.tobytes(), (4 * ends).tolist()
-                self.known.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
-        new = [w for w in new if w not in self.known]
+                found.update((w, data[a:b]) for w, a, b in zip(part, [0, *ends], ends))
+
+    def _learn_whole(self, new: list[bytes]) -> None:
         for i in range(0, len(new), 2000):
             part = new[i:i + 2000]
             e = self.tokenizer.encode([w.decode() for w in part], is_pretokenized=True, add_special_tokens=False)
