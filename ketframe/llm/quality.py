@@ -15,8 +15,6 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,18 +147,45 @@ def train_quality(docs: DataFrame, text: str = "text", sample: int = 10_000, see
     drawn = texts.where(F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) < int(share * (1 << 30)))
     # kept before the next Python step, so that no task runs two Python workers at once
     rows = keep(drawn.mapInArrow(features, "bad double, features array<long>"), "quality-sample")
-    vector = F.udf(lambda f: SparseVector(BUCKETS, f, np.ones(len(f))), VectorUDT())
-    both = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("bad").alias("weight")),
-                             F.struct(F.lit(0.0).alias("label"), (1 - F.col("bad")).alias("weight"))))
-    labelled = (rows.select(vector("features").alias("features"), both.alias("y")).where("y.weight > 0.05")
-                .select("features", "y.label", "y.weight").repartition(4).persist())
-    kinds = labelled.select("label").distinct().count()
-    if kinds < 2:
-        labelled.unpersist()
-        return QualityModel(np.zeros(BUCKETS), float(np.log((bad @ counts + 0.5) / ((1 - bad) @ counts + 0.5))), abusive)
-    fit = LogisticRegression(weightCol="weight", regParam=0.002, elasticNetParam=1.0, standardization=False, maxIter=25).fit(labelled)
-    labelled.unpersist()
-    return QualityModel(fit.coefficients.toArray(), float(fit.intercept), abusive)
+    weights, bias = fit_scorer(rows)
+    return QualityModel(weights, bias, abusive)
+
+
+def logistic_weights(features: list[np.ndarray], bad: np.ndarray, penalty: float = 0.002, rate: float = 0.1, rounds: int = 5) -> tuple[np.ndarray, float]:
+    """A sparse logistic model of soft labels: one weight per bucket and a bias.
+
+    The rows are gone through ``rounds`` times, each moving the weights of its own buckets. A bucket keeps a weight only if the
+    errors of its rows add up to more than ``penalty`` of all rows, so words that say nothing stay at zero.
+    """
+    pull, seen, weights = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
+    least = np.full(BUCKETS + 1, penalty * len(bad))
+    least[BUCKETS] = 0.0  # the bias
+    rows = [np.append(f, BUCKETS) for f in features]
+    for _ in range(rounds):
+        for at, y in zip(rows, bad.tolist()):
+            w, n, z = weights[at], seen[at], pull[at]
+            error = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - y
+            more = n + error * error
+            z += error - (np.sqrt(more) - np.sqrt(n)) / rate * w
+            seen[at], pull[at] = more, z
+            weights[at] = np.where(np.abs(z) <= least[at], 0.0, (np.sign(z) * least[at] - z) * rate / (1 + np.sqrt(more)))
+    return weights[:BUCKETS], float(weights[BUCKETS])
+
+
+def fit_scorer(rows: DataFrame) -> tuple[np.ndarray, float]:
+    """The scorer's weights from the bounded sample ``(bad, features)``. One task fits them and returns those that aren't zero."""
+    def fit(batches):
+        found = sorted(((r["features"], r["bad"]) for b in batches for r in b.to_pylist()), key=lambda r: (crc32(repr(r[0]).encode()), r))
+        weights, bias = logistic_weights([np.array(f, np.int64) for f, _ in found], np.array([p for _, p in found]))
+        at = np.flatnonzero(weights)
+        yield pa.RecordBatch.from_arrays([pa.array([bias]), pa.array([at.tolist()], pa.list_(pa.int64())), pa.array([weights[at].tolist()], pa.list_(pa.float64()))],
+                                         ["bias", "buckets", "weights"])
+
+    model, weights = rows.coalesce(1).mapInArrow(fit, "bias double, buckets array<long>, weights array<double>").first(), np.zeros(BUCKETS)
+    if model is None:
+        return weights, -1.0
+    weights[model["buckets"]] = model["weights"]
+    return weights, model["bias"]
 
 
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "bad", text: str = "text") -> DataFrame:
