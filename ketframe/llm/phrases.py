@@ -75,7 +75,7 @@ class Phrases:
         return b" ".join(self.buffer[self.starts[first]:self.ends[first + n - 1]].split())
 
 
-def phrases_of(batches: Iterator[pa.RecordBatch], size: int = 2 << 20) -> Iterator[tuple[str, Phrases]]:
+def phrases_of(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[tuple[str, Phrases]]:
     """The phrases of rows ``(lang, text)``, taken together in runs of about ``size`` bytes."""
     held, total = {}, 0
     for batch in batches:
@@ -130,7 +130,7 @@ def added_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     return h[first], np.add.reduceat(c, first)
 
 
-def shard_phrases(texts: DataFrame, lengths: tuple[int, ...], pairs: bytes | None, shards: int, least: int, most_held: int = 3_000_000) -> DataFrame:
+def shard_phrases(texts: DataFrame, lengths: tuple[int, ...], pairs: bytes | None, shards: int, least: int, most_held: int = 1_500_000) -> DataFrame:
     """Hashes of the phrases of some ``lengths`` that occur ``least`` times in one of the ``shards``.
 
     Phrases of three words and more are only counted where each of their pairs is in the bit map ``pairs``.
@@ -152,7 +152,7 @@ def shard_phrases(texts: DataFrame, lengths: tuple[int, ...], pairs: bytes | Non
                     use = use & often[i:i + len(use)]
                 h, c = np.unique(p.hashes[n - 1][use], return_counts=True)
                 hashes.append(h)
-                counts.append(c)
+                counts.append(c.astype(np.int32))
                 held += len(h)
             if held >= most_held:
                 hashes, counts = map(lambda x: [x], added_up(hashes, counts))
@@ -163,11 +163,11 @@ def shard_phrases(texts: DataFrame, lengths: tuple[int, ...], pairs: bytes | Non
         if held:
             yield from rows()
 
-    counted = texts.mapInArrow(count, "hash long, n long").withColumn("shard", (F.spark_partition_id() % shards).cast("byte"))
+    counted = texts.mapInArrow(count, "hash long, n int").withColumn("shard", (F.spark_partition_id() % shards).cast("byte"))
     return counted.groupBy("hash", "shard").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("hash").distinct()
 
 
-def candidate_counts(texts: DataFrame, short: bytes, long: bytes, most_held: int = 500_000) -> DataFrame:
+def candidate_counts(texts: DataFrame, short: bytes, long: bytes, most_held: int = 250_000) -> DataFrame:
     """Exact counts ``(lang, phrase, words, a)`` of the phrases in two bit maps: up to two words, and more.
 
     An empty phrase of 0 words carries the number of all words of the language.
