@@ -127,7 +127,7 @@ def added_up(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
     order = np.argsort(h)
     h, c = h[order], c[order]
     first = np.flatnonzero(np.concatenate(([True], h[1:] != h[:-1])))
-    return h[first], np.add.reduceat(c, first)
+    return h[first], np.add.reduceat(c, first, dtype=c.dtype)
 
 
 def shard_phrases(texts: DataFrame, lengths: tuple[int, ...], pairs: bytes | None, shards: int, least: int, most_held: int = 1_500_000) -> DataFrame:
