@@ -77,7 +77,7 @@ def marginalize(df: DataFrame, keys: Sequence[str], mask: str, weight: str, bits
     """
     keys = _keys(keys)
     w = cx.norm((F.col(weight), F.col(complex_im))) if complex_im else F.col(weight)
-    return (df.select(*keys, B.gather(F.col(mask), bits).alias(out), w.alias("_w"))
+    return (remap_flags(df.select(*keys, F.col(mask).alias(out), w.alias("_w")), out, bits, "gather")
             .groupBy(*keys, out).agg(F.sum("_w").alias(weight)))
 
 

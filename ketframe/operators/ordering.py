@@ -65,11 +65,21 @@ def _is_complex(t: T.DataType) -> bool:
     return isinstance(t, T.StructType) and [f.name for f in t.fields] == ["re", "im"]
 
 
+def _common_decimal(name: str, *types: T.DataType) -> T.DecimalType:
+    """The smallest decimal that holds every value of the given decimals and whole numbers."""
+    sizes = [(t.precision - t.scale, t.scale) if isinstance(t, T.DecimalType) else (19, 0) for t in types]
+    whole, scale = max(s[0] for s in sizes), max(s[1] for s in sizes)
+    if whole + scale > 38:
+        raise ValueError(f"column {name!r} needs {whole + scale} digits; a decimal has 38 at most")
+    return T.DecimalType(whole + scale, scale)
+
+
 def stack_tables(*dfs: DataFrame) -> DataFrame:
     """Append tables by column name, keeping duplicates.
 
     A column missing from one input is filled with NULL.  Whole numbers of
-    different sizes become long.  A numeric column is widened to double when another input has it as double, and lifted to
+    different sizes become long.  Decimals keep every digit; a column that would need over 38 raises an error.
+    A numeric column is widened to double when another input has it as double, and lifted to
     a complex ``struct<re, im>`` (imaginary part 0) when another input has it
     complex.
     """
@@ -85,6 +95,8 @@ def stack_tables(*dfs: DataFrame) -> DataFrame:
                 types[f.name] = f.dataType
             elif prev != f.dataType and isinstance(prev, T.IntegralType) and isinstance(f.dataType, T.IntegralType):
                 types[f.name] = T.LongType()
+            elif prev != f.dataType and all(isinstance(t, T.IntegralType | T.DecimalType) for t in (prev, f.dataType)):
+                types[f.name] = _common_decimal(f.name, prev, f.dataType)
             elif prev != f.dataType and isinstance(prev, T.NumericType) and isinstance(f.dataType, T.NumericType):
                 types[f.name] = T.DoubleType()
     out = None

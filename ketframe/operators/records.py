@@ -40,12 +40,12 @@ NAME_ARGS = r"^([A-Za-z0-9_]+)\s*:\s*([-+]?[0-9]+(?:\s*,\s*[-+]?[0-9]+)*)$"
 
 def extract_records(df: DataFrame, keys: Sequence[str], record: str, pattern: str = NAME_ARGS,
                     arg_sep: str = r"\s*,\s*", name: str = "name", args: str = "args",
-                    keep: Sequence[str] = ()) -> DataFrame:
+                    keep: Sequence[str] = (), oversized: str = "error") -> DataFrame:
     """Extract ``name: 1,2,3`` records into ``(keys..., name, args array<int>)``.
 
     ``pattern`` must capture the name as group 1 and the argument list as
-    group 2.  Rows that do not match are dropped.  An argument too large for
-    an int makes the whole list NULL rather than failing the job.
+    group 2.  Rows that do not match are dropped.  An argument that is no int
+    raises an error; with ``oversized='null'`` it makes the whole list NULL.
     """
     keys, keep = _keys(keys), _keys(keep)
     m = df.filter(F.col(record).rlike(pattern))
@@ -53,22 +53,26 @@ def extract_records(df: DataFrame, keys: Sequence[str], record: str, pattern: st
     longs = F.transform(raw, lambda a: a.try_cast("long"))
     ints = F.when(F.forall(longs, lambda x: x.between(-(2 ** 31), 2 ** 31 - 1)),
                   F.transform(longs, lambda x: x.cast("int")))
+    if oversized == "error":
+        ints = F.coalesce(ints, F.raise_error(F.concat(F.lit("not a list of ints: "), F.col(record))).cast("array<int>"))
+    elif oversized != "null":
+        raise ValueError("oversized must be 'error' or 'null'")
     return m.select(*keys, *keep, F.regexp_extract(F.col(record), pattern, 1).alias(name), ints.alias(args))
 
 
 def resolve_codes(log: DataFrame, catalog: DataFrame, on: Sequence[str] | str, unknown: str = "error") -> DataFrame:
     """Attach catalog attributes to every log row.
 
-    The catalog is a small dimension and is broadcast.  Unknown codes raise
-    with ``unknown='error'`` or are dropped with ``'drop'``.
+    How the two meet is left to Spark; pass ``broadcast(catalog)`` for a
+    catalog of known small size.  Unknown codes raise with ``unknown='error'`` or are dropped with ``'drop'``.
     """
     on = _keys(on)
     if unknown == "drop":
-        return log.join(F.broadcast(catalog), on, "inner")
+        return log.join(catalog, on, "inner")
     if unknown != "error":
         raise ValueError("unknown must be 'error' or 'drop'")
     cat = catalog.withColumn("_known", F.lit(True))
-    j = log.join(F.broadcast(cat), on, "left")
+    j = log.join(cat, on, "left")
     # a filter is never pruned, so every row is checked even when no later column is read
     message = F.concat(F.lit("unknown code: "), F.concat_ws(",", *[F.col(c).cast("string") for c in on]))
     return j.filter(F.when(F.col("_known").isNull(), F.raise_error(message)).otherwise(F.lit(True))).drop("_known")

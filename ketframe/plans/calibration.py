@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
 from ketframe.functions.timeutil import epoch_seconds, utc_date, week_start
-from ketframe.operators.flags import missing_members
+from ketframe.operators.flags import distribution_report, missing_members
 from ketframe.operators.linalg import cut_lineage
-from ketframe.operators.reshape import vector_to_rows
+from ketframe.operators.reshape import cells_to_matrix, matrix_lookup, vector_to_rows
 from ketframe.operators.signals import harmonics
 from ketframe.plans import reference_views as V
 from ketframe.plans.outcomes import counts_from_shots
@@ -222,6 +222,48 @@ def mitigate(counts: DataFrame, catalog: DataFrame, cal_bits: DataFrame, min_abs
     return out.select("run_id", "outcome", F.coalesce("observed", F.lit(0.0)).alias("observed"), F.col("v").alias("corrected"))
 
 
+def confusion_matrices(cal: DataFrame) -> DataFrame:
+    """``(backend, qubit, matrix)`` from each qubit's latest calibration: ``matrix[read bit][true bit]`` is a probability."""
+    last = clean_calibrations(cal).groupBy("backend", "qubit").agg(F.max(F.struct("measured_at", "p01", "p10")).alias("c"))
+    cell = lambda read, true, p: F.struct(F.lit(read).alias("read"), F.lit(true).alias("true"), p.alias("p"))
+    p01, p10 = F.col("c.p01"), F.col("c.p10")
+    cells = last.select("backend", "qubit", F.explode(F.array(cell(0, 0, 1 - p01), cell(0, 1, p10), cell(1, 0, p01), cell(1, 1, 1 - p10))).alias("x"))
+    return cells_to_matrix(cells.select("backend", "qubit", "x.*"), ["backend", "qubit"], "read", "true", "p", (2, 2))
+
+
+def trusted_outcomes(counts: DataFrame, catalog: DataFrame, cal: DataFrame) -> DataFrame:
+    """Each hardware run's most frequent outcome, with the chance that readout shows it when it is the true one.
+
+    ``weakest_qubit`` is the measured qubit most likely to spoil it (the smallest of equals). Runs with a qubit that was never
+    calibrated are left out.
+    """
+    runs = catalog.where("kind = 'hardware'").select("run_id", "backend", "width", "measurements")
+    top = counts.groupBy("run_id").agg(F.max_by(F.struct("outcome", "share"), F.struct("shots", -F.col("outcome"))).alias("top"))
+    bits = vector_to_rows(top.join(runs, "run_id").select("run_id", "backend", "width", "top.outcome", "top.share", "measurements"),
+                          ["run_id", "backend", "width", "outcome", "share"], "measurements", idx="bit", value="qubit")
+    value = B.bit_of(F.col("outcome"), F.col("bit"))
+    read = matrix_lookup(bits, confusion_matrices(cal), ["backend", "qubit"], value, value, out="right")
+    g = read.groupBy("run_id", "backend", "width", "outcome", "share").agg(
+        F.product("right").alias("chance"), F.min(F.struct("right", "qubit")).alias("weakest"), F.count("right").alias("known"))
+    return g.where("known = width").select("run_id", "backend", B.label(F.col("outcome"), F.col("width")).alias("bits"), "share", "chance",
+                                           F.col("weakest.qubit").cast("int").alias("weakest_qubit"))
+
+
+def expected_results(ideal: DataFrame, programs: DataFrame, pairs: DataFrame, cal: DataFrame) -> DataFrame:
+    """What every backend of ``pairs`` would report for a program: its ideal distribution seen through the backend's readout errors.
+
+    ``ideal`` has ``program_id, outcome, p``, ``pairs`` has ``program_id, backend``; pass materialized tables.
+    """
+    pair = F.struct("program_id", "backend").alias("run_id")
+    fit = pairs.join(programs.select("program_id", "width", "measurements"), "program_id").join(ideal, "program_id", "left_semi")
+    bits = vector_to_rows(fit, ["program_id", "backend", "width"], "measurements", idx="bit", value="qubit")
+    cell = lambda read, true: F.col("matrix")[read][true].alias(f"i{read}{true}")
+    factors = cut_lineage(bits.join(confusion_matrices(cal), ["backend", "qubit"]).select(pair, "width", "bit", cell(0, 0), cell(0, 1), cell(1, 0), cell(1, 1)))
+    start = fit.select("program_id", "backend").join(ideal, "program_id").select(pair, "outcome", F.col("p").alias("v"))
+    seen = through_bits(start, factors).join(factors.where("bit = 0").select("run_id", "width"), "run_id")
+    return distribution_report(seen.select("run_id.*", "outcome", "v", "width"), ["program_id", "backend"], "outcome", "v", "width")
+
+
 def error_budget(counts: DataFrame, catalog: DataFrame, final: DataFrame, cal_bits: DataFrame) -> DataFrame:
     """How far each hardware run is from its ideal, and how much of that readout error alone predicts.
 
@@ -296,6 +338,12 @@ def readout_error_mitigation(spark: SparkSession, base: str) -> DataFrame:
     return mitigate(counts, cat, calibration_at_submit(cat, _cal(spark, base)))
 
 
+def trusted_top_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """How far each hardware run's most frequent outcome can be trusted, given its backend's readout errors."""
+    catalog = cut_lineage(run_catalog_of(spark, base))
+    return trusted_outcomes(counts_from_shots(read_table(spark, base, "shots"), catalog), catalog, _cal(spark, base))
+
+
 def readout_error_budget(spark: SparkSession, base: str) -> DataFrame:
     """Whether readout or gates need work: each hardware run's error, split into readout error and the rest."""
     counts, cat, final = comparison_inputs(spark, base)

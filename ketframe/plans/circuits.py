@@ -68,7 +68,7 @@ def _int_args(c):
 def parse_programs(programs: DataFrame) -> DataFrame:
     """Instruction rows ``program_id, step, opcode, args`` of valid programs."""
     rec = extract_records(program_lines(programs), ["program_id"], "line", INSTRUCTION, ARG_SEP,
-                          name="opcode", keep=["step"])
+                          name="opcode", keep=["step"], oversized="null")
     return rec.select("program_id", "step", F.upper("opcode").alias("opcode"), "args")
 
 
@@ -109,7 +109,7 @@ def resolve(programs: DataFrame, library: DataFrame) -> DataFrame:
     c = (classify_lines(programs, library).filter(F.col("reason").isNull())
          .select("program_id", "step", "opcode", "_args", F.size("_args").alias("arity")))
     u = usable_library(library).select(F.col("opcode_key").alias("opcode"), "arity", "matrix")
-    j = resolve_codes(c, u, ["opcode", "arity"], unknown="drop")
+    j = resolve_codes(c, F.broadcast(u), ["opcode", "arity"], unknown="drop")  # the library has a fixed size
     return j.select("program_id", "step", "opcode", _int_args(F.col("_args")).alias("args"), "arity", "matrix")
 
 
@@ -301,9 +301,11 @@ def transitions(instr: DataFrame) -> DataFrame:
 
 
 def markov_forecast(trans: DataFrame, k: int = 5) -> DataFrame:
-    """Opcode mix k instructions after each start opcode."""
+    """Opcode mix k instructions after each start opcode; no transitions give no rows. ``trans`` is read in every step."""
     if k < 0:
         raise ValueError("k must be >= 0")
+    if trans.isEmpty():
+        return trans.select(F.col("from_opcode").alias("start_opcode"), F.col("to_opcode").alias("opcode"), F.col("p").alias("weight"))
     cells = trans.select(F.lit("t").alias("name"), F.col("to_opcode").alias("row"), F.col("from_opcode").alias("col"),
                          F.col("p").alias("re"), F.lit(0.0).alias("im"))
     start = trans.select(F.col("from_opcode").alias("start_opcode")).distinct().select(
@@ -465,7 +467,7 @@ def opcode_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opcode_markov_forecast(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    return markov_forecast(transitions(runnable(spark, base)), k)
+    return markov_forecast(cut_lineage(transitions(runnable(spark, base))), k)  # a row per pair of opcodes
 
 
 def near_duplicate_programs(spark: SparkSession, base: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ketframe.functions.timeutil import utc_date
 from ketframe.operators.linalg import cut_lineage
 from ketframe.plans import reference_views as V
-from ketframe.plans.calibration import calibration_at_submit, clean_calibrations
+from ketframe.plans.calibration import calibration_at_submit, clean_calibrations, expected_results
 from ketframe.plans.circuits import depth, runnable
 from ketframe.plans.outcomes import counts_from_shots
 from ketframe.plans.runs import run_catalog_of
@@ -89,23 +89,51 @@ def drift_within_runs(shots: DataFrame) -> DataFrame:
         F.sum(gap * gap / (F.col("a") + F.col("b"))).alias("chi2"))
 
 
-def signal_by_depth(counts: DataFrame, catalog: DataFrame, ideal: DataFrame, depths: DataFrame) -> DataFrame:
-    """Share of the ideal signal left per hardware backend and two-qubit depth, as a least-squares slope over runs.
+def run_signals(counts: DataFrame, catalog: DataFrame, ideal: DataFrame) -> DataFrame:
+    """``run_id, program_id, backend, x, y`` per hardware run with an ideal that isn't flat: the ideal and the observed signal.
 
-    A run's signal is how much its shares, weighted by the ideal probabilities, exceed a flat distribution.
+    A signal is how much shares, weighted by the ideal probabilities, exceed a flat distribution.
     """
     flat = F.pow(F.lit(2.0), -F.col("width"))
     x = ideal.groupBy("program_id", "width").agg(F.sum(F.col("p") * F.col("p")).alias("_pp")).select(
         "program_id", flat.alias("flat"), (F.col("_pp") - flat).alias("x")).filter(F.col("x") / F.col("flat") > 1e-6)
     runs = catalog.filter(F.col("kind") == "hardware").select("run_id", "program_id", "backend").join(x, "program_id")
     hits = counts.join(runs, "run_id").join(ideal.select("program_id", "outcome", "p"), ["program_id", "outcome"], "left")
-    y = hits.groupBy("run_id", "program_id", "backend", "flat", "x").agg(
-        F.sum(F.col("share") * F.coalesce("p", F.lit(0.0))).alias("_sp")).withColumn("y", F.col("_sp") - F.col("flat"))
+    y = hits.groupBy("run_id", "program_id", "backend", "flat", "x").agg(F.sum(F.col("share") * F.coalesce("p", F.lit(0.0))).alias("_sp"))
+    return y.select("run_id", "program_id", "backend", "x", (F.col("_sp") - F.col("flat")).alias("y"))
+
+
+def signal_by_depth(counts: DataFrame, catalog: DataFrame, ideal: DataFrame, depths: DataFrame) -> DataFrame:
+    """Share of the ideal signal left per hardware backend and two-qubit depth, as a least-squares slope over runs."""
+    y = run_signals(counts, catalog, ideal)
     d = y.join(depths.select("program_id", "two_qubit_depth"), "program_id", "left")
     return d.groupBy("backend", F.coalesce("two_qubit_depth", F.lit(0)).alias("depth")).agg(
         F.count("*").alias("runs"), (F.sum(F.col("x") * F.col("y")) / F.sum(F.col("x") * F.col("x"))).alias("fidelity"))
 
 
+def agreement_of_repeats(counts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How far each hardware run is from the other runs of its program on its backend, taken together.
+
+    Outcomes that only the others have enter through totals, so a run isn't joined with all outcomes of its program.
+    """
+    group = ["program_id", "backend"]
+    rows = cut_lineage(counts.select("run_id", "outcome", "shots").join(
+        catalog.where("kind = 'hardware'").select("run_id", *group), "run_id"))
+    pooled = rows.groupBy(*group, "outcome").agg(F.sum("shots").alias("pool"))
+    sizes = rows.groupBy("run_id", *group).agg(F.sum("shots").alias("own"))
+    totals = sizes.groupBy(*group).agg(F.sum("own").alias("all"), (F.count("*") - 1).alias("siblings")).where("siblings > 0").join(
+        pooled.groupBy(*group).agg(F.count("*").alias("outcomes")), group)
+    runs = sizes.join(totals, group).select("run_id", "siblings", "outcomes", "own", (F.col("all") - F.col("own")).alias("others"))
+    each = rows.join(pooled, [*group, "outcome"]).select("run_id", F.col("shots").alias("a"), (F.col("pool") - F.col("shots")).alias("b")).join(runs, "run_id")
+    gap = F.col("a") * F.sqrt(F.col("others") / F.col("own")) - F.col("b") * F.sqrt(F.col("own") / F.col("others"))
+    g = each.groupBy("run_id", "siblings", "outcomes", "own", "others").agg(
+        F.sum(F.abs(F.col("a") * F.col("others").cast("double") - F.col("b") * F.col("own").cast("double"))).alias("apart"),
+        F.sum(gap * gap / (F.col("a") + F.col("b"))).alias("chi2"), F.sum("b").alias("met"))
+    rest = F.col("others") - F.col("met")  # shots of the others with outcomes that the run never gave
+    return g.select("run_id", "siblings", F.col("own").alias("shots"), "outcomes", ((F.col("apart") + rest * F.col("own")) / (2.0 * F.col("own") * F.col("others"))).alias("tvd"),
+                    (F.col("chi2") + rest * F.col("own") / F.col("others")).alias("chi2"))
+
+
 def backend_ranking(programs: DataFrame, cal: DataFrame) -> DataFrame:
     """Backends that can hold each program, by the chance that every measured qubit is read without error."""
     c = clean_calibrations(cal).groupBy("backend", "qubit").agg(F.max(F.struct("measured_at", "p01", "p10")).alias("c"))
@@ -141,6 +169,21 @@ def fidelity_by_depth(spark: SparkSession, base: str) -> DataFrame:
     return signal_by_depth(counts_from_shots(read_table(spark, base, "shots"), cat), cat, ideal, depths)
 
 
+def expected_hardware_results(spark: SparkSession, base: str) -> DataFrame:
+    """What every backend that can hold a program would report for it."""
+    catalog = cut_lineage(run_catalog_of(spark, base))
+    programs = cut_lineage(valid_programs(read_table(spark, base, "programs")).select("program_id", "qubits", "measurements", "width"))
+    cal = read_table(spark, base, "calibrations")
+    ideal = cut_lineage(ideal_per_program(cut_lineage(finals(read_table(spark, base, "amplitudes"))), catalog).select("program_id", "outcome", "p"))
+    return expected_results(ideal, programs, backend_ranking(programs, cal).select("program_id", "backend"), cal)
+
+
+def repeat_run_agreement(spark: SparkSession, base: str) -> DataFrame:
+    """Each hardware run against the other runs of the same program on the same backend."""
+    catalog = cut_lineage(run_catalog_of(spark, base))
+    return agreement_of_repeats(counts_from_shots(read_table(spark, base, "shots"), catalog), catalog)
+
+
 def program_backend_ranking(spark: SparkSession, base: str) -> DataFrame:
     return backend_ranking(valid_programs(read_table(spark, base, "programs")), read_table(spark, base, "calibrations"))
 
@@ -183,3 +226,14 @@ m AS (SELECT program_id, qubits, width, unnest(measurements) AS qubit FROM prog_
 fit AS (SELECT m.program_id, l.backend, product(l.ok) AS success FROM m JOIN latest l USING (qubit) JOIN room USING (backend)
         WHERE room.size >= m.qubits GROUP BY m.program_id, l.backend, m.width HAVING count(*) = m.width)"""], """
 SELECT *, CAST(row_number() OVER (PARTITION BY program_id ORDER BY success DESC, backend) AS INTEGER) AS rank FROM fit""")
+
+REPEAT_RUN_AGREEMENT_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.SHOTS, """
+h AS (SELECT c.run_id, c.outcome, c.shots, t.program_id, t.backend FROM counts c JOIN catalog t USING (run_id) WHERE t.kind = 'hardware'),
+r AS (SELECT run_id, program_id, backend, sum(shots) AS own FROM h GROUP BY ALL),
+pairs AS (SELECT a.run_id, a.own, count(*) AS siblings, sum(b.own) AS others FROM r a JOIN r b
+          ON a.program_id = b.program_id AND a.backend = b.backend AND a.run_id <> b.run_id GROUP BY ALL),
+pool AS (SELECT program_id, backend, outcome, sum(shots) AS pool FROM h GROUP BY ALL),
+x AS (SELECT p.*, o.outcome, coalesce(h.shots, 0) AS a, o.pool - coalesce(h.shots, 0) AS b FROM pairs p JOIN r USING (run_id) JOIN pool o USING (program_id, backend)
+      LEFT JOIN h ON h.run_id = p.run_id AND h.outcome = o.outcome)"""], """
+SELECT run_id, siblings, CAST(own AS BIGINT) AS shots, count(*) AS outcomes, sum(abs(a * others - b * own)) / (2 * own * others) AS tvd,
+       sum(pow(a * sqrt(others / own) - b * sqrt(own / others), 2) / (a + b)) AS chi2 FROM x GROUP BY run_id, siblings, own, others""")

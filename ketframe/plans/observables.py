@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ketframe.functions import bits as B
 from ketframe.functions import complex as cx
 from ketframe.operators.linalg import cut_lineage
+from ketframe.operators.signals import combine_signals
 from ketframe.plans import reference_views as V
 from ketframe.plans.runs import run_catalog_of
 from ketframe.plans.states import finals
@@ -66,9 +67,10 @@ def differences(final: DataFrame, runs: DataFrame, tol: float = 1e-9, least_over
         "run_id", "reference_run", F.when(size > least_overlap, F.col("_sr") / size).otherwise(1.0).alias("_ur"),
         F.when(size > least_overlap, F.col("_si") / size).otherwise(0.0).alias("_ui"))
     turned = cx.mul(a, cx.conj((F.col("_ur"), F.col("_ui"))))
-    both = (amps.join(phase, ["run_id", "reference_run"]).select("run_id", "reference_run", "basis", turned[0].alias("re"), turned[1].alias("im"))
-            .unionByName(compared.join(refs, "reference_run").select("run_id", "reference_run", "basis", (-F.col("_rr")).alias("re"), (-F.col("_ri")).alias("im"))))
-    d = both.groupBy("run_id", "reference_run", "basis").agg(F.sum("re").alias("re"), F.sum("im").alias("im"))
+    keys = ["run_id", "reference_run", "basis"]
+    states = amps.join(phase, ["run_id", "reference_run"]).select(*keys, turned[0].alias("re"), turned[1].alias("im"))
+    expected = compared.join(refs, "reference_run").select(*keys, F.col("_rr").alias("re"), F.col("_ri").alias("im"))
+    d = combine_signals(states, expected, keys, sign=-1)
     return d.filter((F.abs("re") > tol) | (F.abs("im") > tol))
 
 
