@@ -248,7 +248,7 @@ def valid_shots_of(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_shots(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """Write clean and quarantined shots by day to ``path`` (a new folder by default) and return the clean ones."""
+    """Add new shots, clean and quarantined, by day to the table at ``path`` (a new folder by default) and return all clean ones."""
     return write_shots(read_table(spark, base, "shots"), run_catalog_of(spark, base), path or new_folder(spark, "shots"))
 
 

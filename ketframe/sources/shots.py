@@ -9,6 +9,7 @@ broadcasts when it is small and otherwise joins with skew splitting.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,15 +53,26 @@ def shot_quarantine(shots: DataFrame, widths: DataFrame) -> DataFrame:
 
 
 def write_shots(shots: DataFrame, widths: DataFrame, path: str) -> DataFrame:
-    """Write every shot once below the new folder ``path`` and return the valid ones.
+    """Add the shots that aren't there yet to the table at ``path``, and return all valid ones of it.
 
-    One pass writes both tables: rows are partitioned by ``reason`` (NULL for clean shots, else why a shot is
-    quarantined) and then by UTC day.
+    One pass writes both clean and quarantined shots: rows are partitioned by ``reason`` (NULL for clean shots, else why a shot is
+    quarantined) and then by UTC day, in files whose number follows from the size of a day. Repeating a load that
+    stopped completes it. A shot whose run was unknown is added again once the run is known.
     """
     rows = classify_shots(shots, widths).select(*SHOT_COLUMNS, "reason", utc_date("measured_at").alias("day"))
-    rows.write.partitionBy("reason", "day").parquet(path)
-    written = shots.sparkSession.read.schema(rows.schema).parquet(path)
-    return written.filter(F.col("reason").isNull()).select(*SHOT_COLUMNS, "day")
+    spark, schema = shots.sparkSession, rows.schema
+    try:
+        there = spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:  # the first load
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        unknown = F.coalesce(F.col("reason") == "unknown_run", F.lit(False))
+        held = there.groupBy("run_id", "shot").agg(F.bool_and(unknown).alias("_waits"))
+        new = F.col("_waits").isNull() | (F.col("_waits") & ~unknown)
+        rows = rows.join(held, ["run_id", "shot"], "left").where(new).select(*schema.names)
+    rows.hint("rebalance", F.col("reason"), F.col("day")).write.mode("append").partitionBy("reason", "day").parquet(path)
+    return spark.read.schema(schema).parquet(path).filter(F.col("reason").isNull()).select(*SHOT_COLUMNS, "day")
 
 
 def ingest_shots_stream(spark: SparkSession, source: str, widths: DataFrame, clean_out: str, quarantine_out: str,

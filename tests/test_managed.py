@@ -9,7 +9,7 @@ from ketframe.plans.runs import run_catalog_of
 from ketframe.sources.amplitudes import amplitude_quarantine, clean_amplitudes, write_clean_amplitudes
 from ketframe.sources.programs import ProgramTable, valid_programs
 from ketframe.sources.runlog import RunStatusTable, current_status
-from ketframe.sources.shots import ingest_shots_stream, ingested_shots, shot_quarantine, valid_shots
+from ketframe.sources.shots import ingest_shots_stream, ingested_shots, shot_quarantine, valid_shots, write_shots
 from ketframe.sources.tables import VersionedTable, read_table
 from ketframe.streaming import jobs as S
 from tests.conftest import data_dir
@@ -71,6 +71,19 @@ def test_shot_ingest_resumes_without_loss_or_repeats(spark, scratch):
                 shot_quarantine(shots, widths))
 
 
+def test_loading_again_adds_only_new_shots_in_few_files(spark, scratch):
+    base, path = data_dir("odd"), f"{scratch}/shots"
+    shots, widths = read_table(spark, base, "shots").repartition(7), run_catalog_of(spark, base).select("run_id", "width")
+    early = widths.filter("run_id % 2 = 0")  # the other runs are registered later
+    write_shots(shots.filter("shot % 3 = 0"), early, path)
+    first = len(glob.glob(f"{path}/*/*/*.parquet"))
+    assert first <= 1.2 * len(glob.glob(f"{path}/*/*"))
+    assert same(write_shots(shots, widths, path), valid_shots(shots, widths))
+    before = len(glob.glob(f"{path}/*/*/*.parquet"))
+    assert same(write_shots(shots, widths, path), valid_shots(shots, widths))
+    assert len(glob.glob(f"{path}/*/*/*.parquet")) == before
+
+
 def test_status_stream_restarts_from_checkpoint(spark, scratch):
     log = read_table(spark, data_dir("odd"), "run_log")
     inbox, out, ck = f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ck"
