@@ -3,7 +3,7 @@
 import pytest
 
 from ketframe.plans import calibration, circuits, devices, gates, models, observables, operators, outcomes, runs, states, waits
-from ketframe.sources import erasure, programs
+from ketframe.sources import archive, erasure, programs
 from ketframe.streaming import jobs as streaming
 from tests.compare import diff, duck
 from tests.conftest import data_dir
@@ -87,6 +87,7 @@ CASES = [
     (observables.operator_expectations, observables.OPERATOR_EXPECTATIONS_SQL),
     (observables.qubit_reduced_states, observables.QUBIT_REDUCED_STATES_SQL),
     (observables.state_differences, observables.STATE_DIFFERENCES_SQL),
+    (archive.archive_old_shots, archive.ARCHIVE_OLD_SHOTS_SQL),
     (devices.repeat_run_agreement, devices.REPEAT_RUN_AGREEMENT_SQL),
     (waits.queue_wait_survival, waits.QUEUE_WAIT_SURVIVAL_SQL),
     (erasure.erase_owner, erasure.ERASE_OWNER_SQL),
