@@ -176,6 +176,19 @@ def test_scores_match_counts_and_beat_them_on_new_texts(spark):
     assert sum(got[i]["score"] for i in new) > sum(got[i]["base_score"] for i in new)
 
 
+def test_probabilities_of_all_texts_stay_below_one(spark):
+    """Texts made of one learned line, of short words, and of every way to break them into lines."""
+    learned = [(i, "\n".join(["a b"] * 3), "x") for i in range(50)] + [(50 + i, "b a\na", "x") for i in range(10)]
+    words = [[]]
+    for _ in range(3):
+        words += [[*w, x] for w in words if len(w) == max(map(len, words)) for x in ("a", "b", "c")]
+    short = {"".join(x + (" " if k >> i & 1 else "\n") for i, x in enumerate(w)).strip() for w in words for k in range(1 << len(w))}
+    asked = sorted(short | {"\n".join(["a b"] * n) for n in range(1, 400)})
+    df = spark.createDataFrame(learned + [(1000 + i, t, None) for i, t in enumerate(asked)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_texts(df, F.col("doc_id") < 1000, F.col("lang")).collect()}
+    assert 0.2 < sum(10 ** got[1000 + i] for i in range(len(asked))) <= 1
+
+
 def test_scores_see_the_word_before(spark):
     """Known words in a learned order are likelier than the same words in another one."""
     r, follows = random.Random(5), dict(zip("red blue green black white".split(), "apple river forest night snow".split()))
