@@ -230,13 +230,21 @@ def _if_small(table: DataFrame, name: str, size: Column, most: int) -> DataFrame
     return F.broadcast(table) if (table.agg(F.sum(size)).first()[0] or 0) <= most else table
 
 
+PARAGRAPH, SENTENCE = 200, 80
+
+
 def content(texts: list[str], constant: list[bool], articles: list[bool], named: list[list[int]], compared: bool) -> str:
     """The blocks of a page that vary over its host, or those in an article if there were too few pages to compare.
 
+    Where a host repeats an article with small changes, most of it is constant. So if that is more than half of a page's article and
+    a paragraph or more, the article's blocks stay, or on pages without article elements all blocks as long as a sentence.
     Named elements go, unless one holds most of what is left.
     """
-    hint = not compared and any(articles)
-    left = [i for i in range(len(texts)) if (articles[i] if hint else not constant[i])]
+    inside = [i for i in range(len(texts)) if articles[i]] or range(len(texts))
+    repeated = sum(len(texts[i]) for i in inside if constant[i])
+    copied = repeated >= PARAGRAPH and 2 * repeated > sum(len(texts[i]) for i in inside)
+    hint = (copied or not compared) and any(articles)
+    left = [i for i in range(len(texts)) if (articles[i] if hint else not constant[i] or copied and len(texts[i]) >= SENTENCE)]
     held = Counter()
     for i in left:
         held.update(dict.fromkeys(named[i], len(texts[i])))

@@ -241,6 +241,14 @@ def test_page_slots_decide_inside_and_outside_articles(spark):
     assert texts_of(spark, [teaser % i for i in range(6)]) == [f"Long story {i}" for i in range(6)]
 
 
+def test_articles_that_a_host_repeats_with_small_changes_stay(spark):
+    story = "\n".join(prose(20, i) for i in range(4))
+    body = "".join(f"<p>{line}</p>" for line in story.split("\n"))
+    for page in ("<body><ul><li>News</li></ul><article>" + body + "<p>Updated on day %d</p></article></body>",
+                 "<body><ul><li>News</li></ul><div>" + body + "<p>Updated on day %d</p></div></body>"):
+        assert texts_of(spark, [page % i for i in range(6)]) == [f"{story}\nUpdated on day {i}" for i in range(6)]
+
+
 def test_element_names_do_not_hide_the_story(spark):
     page = '<body><article class="post category-social"><div class="elementor-widget-container"><p>A long story, number %d</p><div class="ad">Buy %d</div></div></article></body>'
     assert texts_of(spark, [page % (i, i) for i in range(6)]) == [f"A long story, number {i}" for i in range(6)]
