@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ketframe.llm.common import read_table
@@ -173,9 +173,9 @@ def _stretches(at: np.ndarray, count: int, end: int) -> Iterator[tuple[int, int]
             yield i, min(end, int(part[-1]) + count, i + (1 << 16) + count - 1)
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", shingle: int = 5, least: float = 0.8, radius: int = 16,
-               text: str = "text", item_id: str = "item_id", item_text: str = "text", items_at_once: int = 50_000) -> DataFrame:
-    """``docs`` with an array of the benchmark items that each text contains, nearly or exactly; empty if there are none.
+def leaks_of(docs: DataFrame, benchmark: DataFrame, shingle: int = 5, least: float = 0.8, radius: int = 16, text: str = "text",
+             item_id: str = "item_id", item_text: str = "text", items_at_once: int = 50_000) -> Column:
+    """An array of the benchmark items that each text of ``docs`` contains, nearly or exactly; empty if there are none.
 
     Items are sent to the tasks in blocks of ``items_at_once``; a larger benchmark takes more passes over the texts.
     Words are compared without case and punctuation. NULL and empty texts and items match nothing.
@@ -200,7 +200,12 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", shi
             block = []
     if block or not found:
         found.append(finder_of(block))
-    return docs.withColumn(column, found[0] if len(found) == 1 else F.concat(*found))
+    return found[0] if len(found) == 1 else F.concat(*found)
+
+
+def with_leaks(docs: DataFrame, benchmark: DataFrame, column: str = "leaks", **options) -> DataFrame:
+    """``docs`` with :func:`leaks_of` as ``column``, which takes the place of a column of that name."""
+    return docs.withColumn(column, leaks_of(docs, benchmark, **options))
 
 
 def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -211,5 +216,5 @@ def contaminated_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return with_leaks(docs, read_table(spark, base, "benchmark"), "_leaks").where(F.size("_leaks") == 0).drop("_leaks")
+    """The documents that hold no benchmark item, with all their columns. NULL and empty texts hold none."""
+    return docs.where(F.size(leaks_of(docs, read_table(spark, base, "benchmark"))) == 0)

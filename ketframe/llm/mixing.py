@@ -47,14 +47,14 @@ def repetition_rates(docs: DataFrame, source: Column, size: Column, weights: dic
         "source", F.when((F.col("size") > 0) & (F.col("weights") > 0), rate).otherwise(0.0).alias("rate"))
 
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5, epochs: float = 1.0, seed: int = 42,
-        doc_id: str = "doc_id", source: str = "source", text: str = "text", most_broadcast: int = 100_000) -> DataFrame:
-    """The documents repeated to their source's target weight, in random order, with ``copy`` numbered from 1.
+def repeated_rows(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.5, epochs: float = 1.0, seed: int = 42,
+                  doc_id: str = "doc_id", source: str = "source", text: str = "text", most_broadcast: int = 100_000) -> DataFrame:
+    """``(row, copy)``: the documents repeated to their source's target weight, in random order, with copies numbered from 1.
 
     A document's number of copies is read off the Poisson distribution of its source's rate at a uniform number hashed from
     its id and the seed. So a run gives the same copies each time, on any cluster, and rows that share an id share
     their number. A document's size is its text's length, plus one so that empty texts count. Documents without a source
-    form a source of their own. All columns are kept.
+    form a source of their own, and those without an id share one number. All columns are kept, inside ``row``.
     """
     name = F.col(source).cast("string")
     sizes = F.coalesce(F.length(text), F.lit(0)).cast("long") + 1
@@ -64,19 +64,22 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float
         for b in batches:
             found = [poisson_steps(r) for r in b.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([f[0] for f in found], pa.int32()),
-                                              pa.array([f[1] for f in found], pa.list_(pa.float64()))], ["_source", "_low", "_steps"])
+                                              pa.array([f[1] for f in found], pa.list_(pa.float64()))], ["of", "low", "steps"])
 
-    steps_of = keep(rates.mapInArrow(steps, "_source string, _low int, _steps array<double>"), "rates")
-    if steps_of.count() <= most_broadcast:
-        joined = docs.join(F.broadcast(steps_of), name.eqNullSafe(F.col("_source")))
-    else:
-        joined = docs.join(steps_of, name.eqNullSafe(F.col("_source")))
-    uniform = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) * F.lit(UNIT)
-    copies = F.col("_low") + F.size(F.filter("_steps", lambda p: p <= uniform))
-    counted = joined.withColumn("_n", copies).where("_n > 0").drop("_source", "_low", "_steps")
-    repeated = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).drop("_n")
-    place = F.xxhash64(doc_id, "copy", F.lit(seed + 1))
-    return repeated.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place").drop("_place")
+    steps_of = keep(rates.mapInArrow(steps, "of string, low int, steps array<double>"), "rates")
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), name.alias("source"))
+    joined = rows.join(F.broadcast(steps_of) if steps_of.count() <= most_broadcast else steps_of, F.col("source").eqNullSafe(F.col("of")))
+    uniform = F.shiftrightunsigned(F.xxhash64("id", F.lit(seed)), 11) * F.lit(UNIT)
+    copies = F.col("low") + F.size(F.filter("steps", lambda p: p <= uniform))
+    repeated = joined.select("row", "id", copies.alias("n")).where("n > 0").select("row", "id", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    place = F.xxhash64("id", "copy", F.lit(seed + 1))
+    return repeated.select("row", "copy", place.alias("place")).repartition("place").sortWithinPartitions("place").drop("place")
+
+
+def mix(docs: DataFrame, **options) -> DataFrame:
+    """The rows of :func:`repeated_rows` with the columns of ``docs``. ``copy`` takes the place of a column of that name."""
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c != "copy"]
+    return repeated_rows(docs, **options).select(*kept, "copy")
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -85,5 +88,5 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The mixture with the columns of ``docs``."""
-    return mix(docs).select(*docs.columns)
+    """The mixture with the columns of ``docs``, whatever their names. Odd rows are treated as in :func:`repeated_rows`."""
+    return repeated_rows(docs).select("row.*")

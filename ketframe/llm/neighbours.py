@@ -57,7 +57,7 @@ def forest_search(vectors: np.ndarray, queries: np.ndarray, trees: int, least: i
     return out
 
 
-def nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, share: float, floor: int) -> pd.DataFrame:
+def nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, share: float) -> pd.DataFrame:
     """The ``k`` nearest rows of one slice for each query, by cosine, ties to the smaller id."""
     empty = pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
     if rows.empty or queries.empty:
@@ -74,7 +74,7 @@ def nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, share
     norm_x, norm_y = np.sqrt((x * x).sum(1)), np.sqrt((y * y).sum(1))
     unit_x, unit_y = x / norm_x[:, None], y / norm_y[:, None]
     found = []
-    for q, near in enumerate(forest_search(unit_x, unit_y, trees, max(floor, int(share * len(x))), 42)):
+    for q, near in enumerate(forest_search(unit_x, unit_y, trees, int(share * len(x)), 42)):
         query_id = queries["vec_id"].iat[q]
         near = near[ids[near] != query_id]
         rough = unit_x[near] @ unit_y[q]
@@ -86,19 +86,20 @@ def nearest(rows: pd.DataFrame, queries: pd.DataFrame, k: int, trees: int, share
     return pd.concat(found) if found else empty
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 24, share: float = 0.75, floor: int = 2000,
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int = 24, share: float = 0.85,
                     slice_rows: int = 16_384, slice_queries: int = 4096, vec_id: str = "vec_id", embedding: str = "embedding") -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest rows by cosine that the forest finds for each query.
 
     A query's own id is no candidate. In each slice its ranges hold at least ``share`` of the slice's rows, counted over all
-    trees, and ``floor``; lower it for vectors with clear clusters. Vectors that are NULL or zero, or hold NULL or a non-finite
+    trees; lower it for vectors with clear clusters. Of rows that share an id, the one with the smallest vector counts. Vectors that are NULL or zero, or hold NULL or a non-finite
     part, take no part, nor do rows without an id; vectors of different lengths are not compared. With no query or no
     candidate the result is empty.
     """
     v = F.col(embedding).cast("array<double>")
     fine = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists(v, lambda x: x != 0)
     rows = keep(vectors.where(F.col(vec_id).isNotNull() & fine).select(
-        F.col(vec_id).cast("long").alias("vec_id"), v.alias("v"), F.size(v).alias("length"), is_query.alias("asks")), "vectors")
+        F.col(vec_id).cast("long").alias("vec_id"), v.alias("v"), is_query.alias("asks")).groupBy("vec_id").agg(
+        F.min("v").alias("v"), F.bool_or("asks").alias("asks")).withColumn("length", F.size("v")), "vectors")
     n, asked = rows.agg(F.count("*"), F.count_if(F.col("asks"))).first()
     slices, blocks = max(1, -(-n // slice_rows)), max(1, -(-asked // slice_queries))
     part = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count))
@@ -107,7 +108,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, trees: int
     asking = rows.where("asks").select("vec_id", "v", "length", part(blocks).alias("block"), every(slices).alias("slice"))
     keys = ["length", "slice", "block"]
     found = stored.groupBy(*keys).cogroup(asking.groupBy(*keys)).applyInPandas(
-        lambda a, b: nearest(a, b, k, trees, share, floor), "query_id long, vec_id long, score double")
+        lambda a, b: nearest(a, b, k, trees, share), "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

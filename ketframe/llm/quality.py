@@ -15,7 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,15 +188,20 @@ def fit_scorer(rows: DataFrame) -> tuple[np.ndarray, float]:
     return weights, model["bias"]
 
 
-def with_quality(docs: DataFrame, model: QualityModel, column: str = "bad", text: str = "text") -> DataFrame:
-    """``docs`` with the probability that each text is bad. NULL counts as empty."""
+def badness(docs: DataFrame, model: QualityModel, text: str = "text") -> Column:
+    """The probability that each text of ``docs`` is bad. NULL counts as empty; equal texts get the same."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(T.DoubleType())
     def score(texts: pa.Array) -> pa.Array:
         return pa.array([shared.value.score(t.as_py() or b"") for t in texts], pa.float64())
 
-    return docs.withColumn(column, score(F.col(text).cast("binary")))
+    return score(F.col(text).cast("binary"))
+
+
+def with_quality(docs: DataFrame, model: QualityModel, column: str = "bad", text: str = "text") -> DataFrame:
+    """``docs`` with :func:`badness` as ``column``, which takes the place of a column of that name."""
+    return docs.withColumn(column, badness(docs, model, text))
 
 
 def document_quality(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
@@ -207,6 +212,9 @@ def document_quality(spark: SparkSession, base: str, threshold: float = 0.5) ->
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str, threshold: float = 0.5) -> DataFrame:
-    """The documents that the scorer keeps, trained on the same documents."""
+    """The documents that the scorer keeps, trained on the same documents, with all their columns.
+
+    NULL and empty texts are scored like any other, repeated rows stay or go together, and an empty table stays empty.
+    """
     model = train_quality(docs, abusive=abusive_words(docs.select("doc_id", "text"), read_table(spark, base, "labels").select("doc_id", "toxic")))
-    return with_quality(docs, model, "_bad").where(F.col("_bad") < threshold).drop("_bad")
+    return docs.where(badness(docs, model) < threshold)
