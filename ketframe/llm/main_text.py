@@ -3,13 +3,15 @@
 Each page's element tree is aligned with that of one page of its host by simple tree matching: the largest set of pairs of
 equal elements that keeps order and nesting. Pages are compared within a host's layouts. An aligned block whose text is the same on
 most pages belongs to the template; blocks whose text varies are content slots, whatever element they are in. Names of
-advertising, navigation and the like only count for elements that hold a small part of the varying text. An article element
-decides where too few pages can be compared.
+advertising, navigation and the like only count for elements that hold a small part of the varying text, and so do lists of links
+and comment threads, which are known by their structure. An article element decides where it holds most of the varying text, or where
+too few pages can be compared.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -34,6 +36,8 @@ NO_TEXT_NAMES = frozenset("ad ads adsense advert advertisement adverts banner br
                           "footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo promotion related replies "
                           "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 NAME_PART = re.compile(r"[^a-z0-9]+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+BYLINE = 60
 HEADERS = frozenset(("siteheader", "pageheader", "header", "topbar"))
 UPPER = re.compile(r"<!--.*?-->|<(script|style)\b.*?</\1\s*>|<(/?)(div|main|article|section|table|form|nav|header|footer|aside)\b([^>]*)>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -73,19 +77,23 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", 0)
         self.nodes, self.names, self.blocks, self.text = 1, 0, [], []
+        self.in_link, self.linked, self.links = False, 0, []  # links: characters of link text by block
         #: open elements: tag, block node, whether text is skipped, whether inside an article, enclosing named elements
         self.open = [("", self.root, False, False, ())]
         self.feed(html)
         self.close()
         self.flush()
-        self._shape(self.root)
+        order = self._shape(self.root)
+        if len(self.blocks) > 2:
+            self._mark_side_text(order)
 
     def flush(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
                 self.blocks.append((self.open[-1][1], text, *self.open[-1][3:]))
-            self.text = []
+                self.links.append(min(self.linked, len(text)))
+            self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in VOID:
@@ -96,6 +104,8 @@ class PageTree(HTMLParser):
             return
         if tag in BLOCKS:
             self.flush()
+        elif tag == "a":
+            self.in_link = True
         if tag in CLOSED_BY:
             self._close(CLOSED_BY[tag], {"ul", "ol", "dl", "table", "select"})
         elif tag in ENDS_PARAGRAPH:
@@ -118,11 +128,15 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
+        if tag in BLOCKS or tag == "a":
+            self.in_link = False
         self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.text.append(data)
+            if self.in_link:
+                self.linked += len(data.strip())
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -153,13 +167,65 @@ class PageTree(HTMLParser):
         words = [] if tag in ("html", "body", "main") else [w for name, value in attrs if name in ("class", "id") for w in (value or "").lower().split()]
         return any(not NO_TEXT_NAMES.isdisjoint(NAME_PART.split(w)) or not article and NAME_PART.sub("", w) in HEADERS for w in words)
 
+    def _mark_side_text(self, order: list[Node]) -> None:
+        """Mark lists of links and comment threads as named elements, unless they stand within the element that holds most of the text.
+
+        In a list of links, three or more blocks are links for the most part, and hold nearly all text. A thread is a row of two or more
+        equal elements, each with a short line, such as a name, above longer text, and without headings.
+        """
+        end = [0] * self.nodes  # an element's descendants have the numbers up to its end
+        for node in reversed(order):
+            end[node.number] = end[node.children[-1].number] if node.children else node.number + 1
+        at = sorted(range(len(self.blocks)), key=lambda i: self.blocks[i][0].number)
+        numbers = [self.blocks[i][0].number for i in at]
+        sums = [(0, 0, 0)]  # characters, those in links, and blocks of links so far
+        for i in at:
+            size, linked = len(self.blocks[i][1]), self.links[i]
+            sums.append((sums[-1][0] + size, sums[-1][1] + linked, sums[-1][2] + (2 * linked > size)))
+
+        def span(node: Node) -> tuple[int, int]:
+            return bisect_left(numbers, node.number), bisect_left(numbers, end[node.number])
+
+        def held(node: Node, k: int = 0) -> int:
+            first, last = span(node)
+            return sums[last][k] - sums[first][k]
+
+        def is_comment(node: Node) -> bool:
+            first, last = span(node)
+            own = [self.blocks[i] for i in sorted(at[first:last])]
+            return len(own) > 1 and len(own[0][1]) <= BYLINE < sum(len(b[1]) for b in own) and not any(b[0].tag in HEADINGS for b in own)
+
+        def is_side(node: Node) -> bool:
+            if held(node, 2) > 2 and held(node, 1) > 0.8 * held(node):
+                return True
+            rows = [c for c in node.children if c.children and c.tag == node.children[-1].tag]
+            return len(rows) > 1 and sum(map(held, rows)) > 0.8 * held(node) and all(map(is_comment, rows))
+
+        story = self.root
+        while inner := next((c for c in story.children if 2 * held(c) > held(self.root)), None):
+            story = inner
+        waiting = [self.root]
+        while waiting:
+            node = waiting.pop()
+            first, last = span(node)
+            if first == last or node is story and node.tag not in ("", "html", "body"):
+                continue
+            if is_side(node):
+                self.names += 1
+                for i in at[first:last]:
+                    self.blocks[i] = *self.blocks[i][:3], (*self.blocks[i][3], self.names)
+            else:
+                waiting += node.children
+
     @staticmethod
-    def _shape(root: Node) -> None:
+    def _shape(root: Node) -> list[Node]:
+        """Set the shapes of all elements below ``root``; returns them, parents first."""
         order = [root]
         for node in order:
             order += node.children
         for node in reversed(order):
             node.shape = hash((node.tag, *(c.shape for c in node.children)))
+        return order
 
 
 class TreeMatcher:
@@ -238,7 +304,7 @@ def content(texts: list[str], constant: list[bool], articles: list[bool], named:
 
     Where a host repeats an article with small changes, most of it is constant. So if that is more than half of a page's article and
     a paragraph or more, the article's blocks stay, or on pages without article elements all blocks as long as a sentence.
-    Named elements go, unless one holds most of what is left.
+    Named elements go, unless one holds most of what is left. If articles then hold most of it, the rest goes.
     """
     inside = [i for i in range(len(texts)) if articles[i]] or range(len(texts))
     repeated = sum(len(texts[i]) for i in inside if constant[i])
@@ -249,7 +315,10 @@ def content(texts: list[str], constant: list[bool], articles: list[bool], named:
     for i in left:
         held.update(dict.fromkeys(named[i], len(texts[i])))
     half = sum(len(texts[i]) for i in left) / 2
-    return "\n".join(texts[i] for i in left if all(held[e] > half for e in named[i]))
+    left = [i for i in left if all(held[e] > half for e in named[i])]
+    in_articles = [i for i in left if articles[i]]
+    mostly = 2 * sum(len(texts[i]) for i in in_articles) > sum(len(texts[i]) for i in left)
+    return "\n".join(texts[i] for i in (in_articles if mostly else left))
 
 
 def main_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html", most: float = 0.5, fewest: int = 4,

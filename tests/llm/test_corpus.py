@@ -255,6 +255,26 @@ def test_element_names_do_not_hide_the_story(spark):
     assert texts_of(spark, [page % (1, 1)]) == ["A long story, number 1"]
 
 
+def test_varying_side_columns_and_comment_threads_go_whatever_their_names(spark):
+    stories = ["\n".join(prose(30, 10 * i + j) for j in range(4)) for i in range(6)]
+    links = ["".join(f'<li><a href="/{i}{j}">{prose(4, 100 + 10 * i + j)}</a></li>' for j in range(5)) for i in range(6)]
+    # made-up readers' comments
+    comments = ["".join(f"<div><p>Reader {i}{j}</p><p>{prose(12, 200 + 10 * i + j)}</p></div>" for j in range(2 + i % 3)) for i in range(6)]
+    for tag in ("article", "div"):
+        pages = [f'<body><{tag}>{"".join(f"<p>{x}</p>" for x in stories[i].splitlines())}</{tag}><div class="b2"><ul>{links[i]}</ul></div>'
+                 f'<div class="b3">{comments[i]}</div></body>' for i in range(6)]
+        assert texts_of(spark, pages) == stories
+
+
+def test_links_and_interviews_within_a_story_stay(spark):
+    stories = [[prose(30, 300 + 10 * i + j) for j in range(6)] for i in range(6)]
+    page = ("<body><div><p>%s</p><p>%s</p><div><div><p>Who?</p><p>%s</p></div><div><p>Why?</p><p>%s</p></div></div><p>%s</p><p>%s</p>"
+            "<ul><li><a>Source one</a></li><li><a>Source two %d</a></li><li><a>Source three %d</a></li></ul></div></body>")
+    got = texts_of(spark, [page % (*s, i, i) for i, s in enumerate(stories)])
+    for i, (text, s) in enumerate(zip(got, stories)):
+        assert set(s) | {f"Source two {i}", f"Source three {i}"} <= set(text.split("\n"))
+
+
 def test_each_layout_of_a_host_has_its_own_template(spark):
     layouts = ['<body><div class="top"><p>News of the day</p></div><div class="text"><p>Story %d</p></div></body>',
                '<body><div class="text"><p>Story %d</p></div><table><tr><td>Shop</td></tr></table></body>',
