@@ -218,6 +218,17 @@ def test_neighbours_reach_the_recall_of_brute_force(spark):
     assert len(got) == 120 and hits / 600 >= 0.9
 
 
+def test_text_scores_do_not_depend_on_how_texts_are_dealt_to_tasks(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TABLES", 2)
+    rows = [(i, "\n".join([prose(8, i), prose(6, i % 3), prose(6, 50)]), "en" if i % 2 else None) for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scores = []
+    for n in (1, 5):
+        got = language_model.score_texts(df.repartition(n), F.col("doc_id") % 5 != 1, F.col("lang")).collect()
+        scores.append([(r["n_known"], r["score"]) for r in sorted(got, key=lambda r: r["doc_id"])])
+    assert np.allclose(*scores)
+
+
 def test_main_text_of_pages(spark):
     page = ('<html><head><title>t</title><script>var t="</p>";</script></head><body><nav><a>Home</a></nav><div class="cookie-notice">We use cookies</div>'
             "<article><h1>A &amp; B %d</h1><p>One<br>two\n three<p>Four &lt;b&gt;</p></article><div class='comments'><p>First!</p></div><footer>c</footer>")
