@@ -54,10 +54,6 @@ def sparsify(cells: DataFrame, tol: float = 0.0) -> DataFrame:
     return drop_zeros(cells, ["re", "im"], tol).select("op_id", "row", "col", "re", "im")
 
 
-def _op_width(cells: DataFrame, op_id) -> DataFrame:
-    return cells.filter(F.col("op_id") == op_id).agg(F.max("qubits").alias("qubits"))
-
-
 def apply_to_finals(final: DataFrame, catalog: DataFrame, cells: DataFrame, op_id: int) -> DataFrame:
     """``op_id`` applied to the final state of every run whose program has the operator's width."""
     op = cells.filter(F.col("op_id") == op_id).select("row", "col", "re", "im", "qubits")

@@ -190,7 +190,7 @@ def _poisson_draws(replicates: int, seed: int):
                 continue
             runs, outs = pdf["run_id"].to_numpy(), pdf["outcome"].to_numpy()
             lam = pdf["shots"].to_numpy(dtype=np.float64)
-            draws = [np.random.default_rng([seed, int(r) & 0x7FFFFFFF, int(o) & 0x7FFFFFFF])
+            draws = [np.random.default_rng([seed, int(r) % 2**64, int(o) % 2**64])
                      .poisson(x, replicates).astype(np.int64) for r, o, x in zip(runs, outs, lam)]
             yield pdf.assign(draws=draws)
     return draw

@@ -387,6 +387,13 @@ def test_bootstrap_matches_numpy_replicates(spark):
         assert abs(row["std_error"] - s.std(ddof=1)) <= 1e-12
 
 
+def test_bootstrap_draws_wide_outcomes_independently(spark):
+    outs = [5, 5 + (1 << 31), 5 + (1 << 40), 5 - (1 << 63)]
+    counts = spark.createDataFrame([(1, o, 1000, 0.25) for o in outs], "run_id bigint, outcome bigint, shots bigint, share double")
+    errors = [r["std_error"] for r in outcomes.bootstrap(counts, replicates=20).collect()]
+    assert len(set(errors)) == 4 and min(errors) > 0.002
+
+
 def test_readout_budget_matches_dense_confusion(spark):
     base = data_dir(BASE)
     got = {r["run_id"]: r for r in calibration.readout_error_budget(spark, base).collect()}
