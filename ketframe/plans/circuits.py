@@ -319,16 +319,17 @@ def near_duplicates(texts: DataFrame, threshold_num: int = 4, threshold_den: int
 
     Exact candidate generation by prefix filtering: tokens are ordered rarest
     first, and two sets with Jaccard >= t must share a token among the first
-    ``n - ceil(t n) + 1`` of each.  Identical sets are collapsed first, so no
-    group of copies is paired with itself, and pairs are then checked
-    exactly with integer arithmetic.
+    ``n - ceil(t n) + 1`` of each.  Identical sets are collapsed first, and
+    pairs are then checked exactly with integer arithmetic.  Distinct texts
+    are paired before their programs, so copies never meet each other.
     """
     t, d = threshold_num, threshold_den
     # the texts feed three branches below; materialize them once instead of re-parsing every program per branch
     texts = cut_lineage(texts.select("program_id", "text"))
-    sets = texts.select("program_id", "text",
-                        F.array_sort(F.array_distinct(F.split("text", "\n"))).alias("tokens"))
-    distinct_sets = sets.select("tokens").distinct().withColumn("set_id", F.xxhash64("tokens"))
+    tokens = F.array_sort(F.array_distinct(F.split("text", "\n")))
+    sets = texts.select(F.sha2("text", 256).alias("text_id"), tokens.alias("tokens")).distinct().withColumn(
+        "set_id", F.sha2(F.array_join("tokens", "\n"), 256))
+    distinct_sets = sets.select("set_id", "tokens").distinct()
     tok = distinct_sets.select("set_id", F.explode("tokens").alias("token"))
     freq = tok.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     ranked = tok.join(freq, "token")
@@ -348,17 +349,17 @@ def near_duplicates(texts: DataFrame, threshold_num: int = 4, threshold_den: int
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.size(F.array_union("ta", "tb"))
     pairs = pairs.withColumns({"_i": inter, "_u": union}).filter(F.col("_i") * d >= F.col("_u") * t)
-    members = sets.select("program_id", "text", F.xxhash64("tokens").alias("sid"))
     # pairs of distinct sets, in both orientations, plus pairs inside one set group
     ss = pairs.select("sa", "sb", "_i", "_u")
     both = ss.unionByName(ss.select(F.col("sb").alias("sa"), F.col("sa").alias("sb"), "_i", "_u"))
     same = distinct_sets.select(F.col("set_id").alias("sa"), F.col("set_id").alias("sb"),
                                 F.size("tokens").alias("_i"), F.size("tokens").alias("_u"))
     allp = both.unionByName(same)
-    ma = members.select(F.col("program_id").alias("program_a"), F.col("text").alias("ta"), F.col("sid").alias("sa"))
-    mb = members.select(F.col("program_id").alias("program_b"), F.col("text").alias("tb"), F.col("sid").alias("sb"))
-    out = (allp.join(ma, "sa").join(mb, "sb")
-           .filter((F.col("program_a") < F.col("program_b")) & (F.col("ta") != F.col("tb"))))
+    of_texts = (allp.join(sets.select(F.col("set_id").alias("sa"), F.col("text_id").alias("ta")), "sa")
+                .join(sets.select(F.col("set_id").alias("sb"), F.col("text_id").alias("tb")), "sb").filter(F.col("ta") != F.col("tb")))
+    programs = texts.select("program_id", F.sha2("text", 256).alias("text_id"))
+    out = (of_texts.join(programs.toDF("program_a", "ta"), "ta").join(programs.toDF("program_b", "tb"), "tb")
+           .filter(F.col("program_a") < F.col("program_b")))
     return out.select("program_a", "program_b", (F.col("_i") / F.col("_u")).alias("jaccard"))
 
 

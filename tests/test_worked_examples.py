@@ -45,6 +45,12 @@ def test_components_join_qubits_over_several_instructions(spark, scratch):
         (2, 0, 0, 2), (2, 1, 0, 2), (2, 2, 2, 3), (2, 4, 2, 3), (2, 5, 2, 3)]
 
 
+def test_near_duplicates_pair_programs_of_different_texts(spark, scratch):
+    lines = ["H: 0;", "H: 1;", "H: 2;", "H: 3;", "H: 4;"]
+    write_programs(spark, scratch, ["\n".join(x) for x in (lines, lines, lines[::-1], lines[:4], lines[:3])])
+    assert rows_of(circuits.near_duplicate_programs(spark, scratch)) == [(1, 3, 1.0), (1, 4, 0.8), (2, 3, 1.0), (2, 4, 0.8), (3, 4, 0.8)]
+
+
 def test_histories_that_break_the_life_cycle_are_named(spark, scratch):
     write_log(spark, scratch, [
         [(1, "queued", 0, None), (2, " Running", 1, None), (3, "done", 2, None), (3, "done", 2, None)],
