@@ -168,6 +168,22 @@ def _cells(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "operator_cells")
 
 
+def operators_of_one_width(cells: DataFrame, usual: Sequence[int]) -> list[int]:
+    """As many operator ids as ``usual`` has, all of one width: ``usual`` itself where its operators share one.
+
+    The first of ``usual`` that exists sets the width; the smallest other ids of that width replace those that don't fit.
+    With too few operators of the width, the last one is repeated.
+    """
+    place = F.array_position(F.array(*map(F.lit, usual)), F.col("op_id").cast("int"))
+    order = [F.when(place > 0, place).asc_nulls_last(), F.col("op_id")]
+    widths = _dims(cells).select("op_id", "qubits")
+    first = widths.orderBy(*order).first()
+    if first is None:
+        return list(usual)
+    ids = [r["op_id"] for r in widths.filter(F.col("qubits") == first["qubits"]).orderBy(*order).limit(len(usual)).collect()]
+    return ids + ids[-1:] * (len(usual) - len(ids))
+
+
 def _distinct_cells(spark: SparkSession, base: str) -> DataFrame:
     """Operator cells with copies of a (op_id, row, col) cell once."""
     return _cells(spark, base).dropDuplicates(["op_id", "row", "col"])
@@ -191,7 +207,12 @@ def propagate_operators(spark: SparkSession, base: str, schedule: Sequence[int]
     return propagate_states(amps, run_catalog_of(spark, base), _distinct_cells(spark, base), schedule)
 
 
-def compose_operators(spark: SparkSession, base: str, a: int = DEFAULT_PAIR[0], b: int = DEFAULT_PAIR[1]) -> DataFrame:
+def compose_operators(spark: SparkSession, base: str, a: int | None = None, b: int | None = None) -> DataFrame:
+    """The product of operators ``a`` and ``b``; without them, of two operators of one width."""
+    if (a is None) != (b is None):
+        raise ValueError("give both operators or neither")
+    if a is None:
+        a, b = operators_of_one_width(_cells(spark, base), DEFAULT_PAIR)
     return compose(_distinct_cells(spark, base), a, b)
 
 
@@ -211,7 +232,20 @@ _OPS = """
 ops AS (SELECT DISTINCT op_id, row, col, re, im, qubits FROM operator_cells)"""
 
 
-def _apply(prev: str, op: int, out: str) -> str:
+def _one_width(usual: Sequence[int]) -> str:
+    """Table ``chosen``: operators of one width in order, as :func:`operators_of_one_width` picks them."""
+    order = f"nullif(list_position({list(usual)}, op_id), 0) NULLS LAST, op_id"
+    return f"""
+widths AS (SELECT op_id, max(qubits) AS q FROM operator_cells GROUP BY op_id),
+chosen AS (SELECT op_id, q, row_number() OVER (ORDER BY {order}) AS i FROM widths
+           WHERE q = (SELECT q FROM widths ORDER BY {order} LIMIT 1))"""
+
+
+def _chosen(i: int) -> str:
+    return f"(SELECT max_by(op_id, i) FROM chosen WHERE i <= {i + 1})"
+
+
+def _apply(prev: str, op: int | str, out: str) -> str:
     return (f"{out} AS (SELECT v.run_id, o.row AS basis, sum(o.re * v.re - o.im * v.im) AS re, "
             f"sum(o.re * v.im + o.im * v.re) AS im FROM {prev} v JOIN ops o ON o.op_id = {op} AND o.col = v.basis "
             f"GROUP BY v.run_id, o.row)")
@@ -245,9 +279,9 @@ v0 AS (SELECT a.run_id, a.basis, a.re, a.im FROM clean a JOIN catalog c USING (r
                                 + [_apply(f"v{i}", op, f"v{i + 1}") for i, op in enumerate(DEFAULT_SCHEDULE)],
                                 f"SELECT run_id, basis, re, im FROM v{len(DEFAULT_SCHEDULE)}")
 
-COMPOSE_OPERATORS_SQL = V.sql([_OPS], f"""
+COMPOSE_OPERATORS_SQL = V.sql([_OPS, _one_width(DEFAULT_PAIR)], f"""
 SELECT a.row, b.col, sum(a.re * b.re - a.im * b.im) AS re, sum(a.re * b.im + a.im * b.re) AS im
-FROM ops a JOIN ops b ON a.op_id = {DEFAULT_PAIR[0]} AND b.op_id = {DEFAULT_PAIR[1]} AND a.col = b.row
+FROM ops a JOIN ops b ON a.op_id = {_chosen(0)} AND b.op_id = {_chosen(1)} AND a.col = b.row
 GROUP BY a.row, b.col""")
 
 APPLY_GATE_TO_STATES_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, V.GATE_STATUS, f"""
