@@ -174,7 +174,7 @@ def operators_of_one_width(cells: DataFrame, usual: Sequence[int]) -> list[int]:
     The first of ``usual`` that exists sets the width; the smallest other ids of that width replace those that don't fit.
     With too few operators of the width, the last one is repeated.
     """
-    place = F.array_position(F.array(*map(F.lit, usual)), F.col("op_id").cast("int"))
+    place = F.array_position(F.array(*map(F.lit, usual)).cast("array<bigint>"), F.col("op_id"))
     order = [F.when(place > 0, place).asc_nulls_last(), F.col("op_id")]
     widths = _dims(cells).select("op_id", "qubits")
     first = widths.orderBy(*order).first()
@@ -202,8 +202,11 @@ def apply_operator(spark: SparkSession, base: str, op_id: int = DEFAULT_OPERATOR
     return apply_to_finals(finals(amps), run_catalog_of(spark, base), _distinct_cells(spark, base), op_id)
 
 
-def propagate_operators(spark: SparkSession, base: str, schedule: Sequence[int] = DEFAULT_SCHEDULE) -> DataFrame:
+def propagate_operators(spark: SparkSession, base: str, schedule: Sequence[int] | None = None) -> DataFrame:
+    """Start states pushed through ``schedule``; without one, through three operators of one width."""
     amps = clean_amplitudes(read_table(spark, base, "amplitudes").select(*AMP_COLUMNS))
+    if schedule is None:
+        schedule = operators_of_one_width(_cells(spark, base), DEFAULT_SCHEDULE)
     return propagate_states(amps, run_catalog_of(spark, base), _distinct_cells(spark, base), schedule)
 
 
@@ -273,10 +276,10 @@ v0 AS (SELECT f.run_id, f.basis, f.re, f.im FROM finals f JOIN catalog c USING (
        WHERE c.qubits = (SELECT max(qubits) FROM ops WHERE op_id = {DEFAULT_OPERATOR}))""",
                             _apply("v0", DEFAULT_OPERATOR, "v1")], "SELECT run_id, basis, re, im FROM v1")
 
-PROPAGATE_OPERATORS_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, _OPS, f"""
+PROPAGATE_OPERATORS_SQL = V.sql([V.PROGRAMS, V.STATUS, V.CATALOG, V.AMPLITUDES, _OPS, _one_width(DEFAULT_SCHEDULE), """
 v0 AS (SELECT a.run_id, a.basis, a.re, a.im FROM clean a JOIN catalog c USING (run_id)
-       WHERE a.step = 0 AND c.qubits = (SELECT max(qubits) FROM ops WHERE op_id = {DEFAULT_SCHEDULE[0]}))"""]
-                                + [_apply(f"v{i}", op, f"v{i + 1}") for i, op in enumerate(DEFAULT_SCHEDULE)],
+       WHERE a.step = 0 AND c.qubits = (SELECT max(q) FROM chosen))"""]
+                                + [_apply(f"v{i}", _chosen(i), f"v{i + 1}") for i in range(len(DEFAULT_SCHEDULE))],
                                 f"SELECT run_id, basis, re, im FROM v{len(DEFAULT_SCHEDULE)}")
 
 COMPOSE_OPERATORS_SQL = V.sql([_OPS, _one_width(DEFAULT_PAIR)], f"""
