@@ -8,7 +8,7 @@ split is stable across reruns.  Unfinished runs are scored too.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +49,16 @@ def predict_failures(rows: DataFrame, reg: float = 0.01, holdout_percent: int =
                       F.coalesce("readout_error", F.lit(usual)), F.col("readout_error").isNull().cast("double"), F.sin(angle), F.cos(angle))
     x = rows.select("run_id", F.when(F.col("failed").isNull(), "open").when(held, "test").otherwise("train").alias("split"),
                     F.col("failed").alias("label"),
-                    array_to_vector(F.concat(numbers, F.transform("backend_flags", lambda f: f.cast("double")))).alias("features"))
+                    F.concat(numbers, F.transform("backend_flags", lambda f: f.cast("double"))).alias("x"))
     train = x.filter(F.col("split") == "train")
     if train.isEmpty():
         return x.limit(0).select("run_id", "split", "label", F.lit(0.0).alias("p_failed"), F.lit(0).alias("predicted"))
-    model = LogisticRegression(regParam=reg, maxIter=50).fit(train)
-    return model.transform(x).select("run_id", "split", "label", F.get(vector_to_array("probability"), 1).alias("p_failed"),
-                                     F.col("prediction").cast("int").alias("predicted"))
+    model = LogisticRegression(regParam=reg, maxIter=50).fit(train.select("label", array_to_vector("x").alias("features")))
+    # the fitted line as plain columns: the model's own transform passes every row through several functions that Spark can't always ship
+    terms = F.zip_with("x", F.array(*map(F.lit, model.coefficients.toArray().tolist())), lambda v, c: v * c)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, t: total + t) + F.lit(model.intercept)
+    p = 1 / (1 + F.exp(-margin))
+    return x.select("run_id", "split", "label", p.alias("p_failed"), (p > 0.5).cast("int").alias("predicted"))
 
 
 # ---------------------------------------------------------------- jobs over the service tables

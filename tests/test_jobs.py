@@ -174,6 +174,14 @@ def test_failure_model_finds_a_planted_cause_and_scores_open_runs(spark):
     assert models.predict_failures(df.filter("failed is null")).count() == 0
 
 
+def test_failure_scores_are_plain_columns(spark, capsys):
+    # made-up runs, every other one failed
+    df = spark.range(40).selectExpr("id AS run_id", "array(1) AS backend_flags", "100 AS shots", "5 AS qubits", "3 AS width", "10L AS instructions",
+                                    "4L AS entangling", "6 AS depth", "int(id % 24) AS hour", "id % 2 / 10D AS readout_error", "int(id % 2) AS failed")
+    models.predict_failures(df).explain()
+    assert "UDF(" not in capsys.readouterr().out
+
+
 def test_signal_left_is_one_for_ideal_and_zero_for_flat_results(spark):
     # made-up results: backend qpu-a reproduces the ideal distribution, qpu-b gives every outcome equally often
     catalog = spark.createDataFrame([(1, 7, "qpu-a", "hardware"), (2, 7, "qpu-b", "hardware")], "run_id long, program_id long, backend string, kind string")
