@@ -155,22 +155,21 @@ def frequent(counts: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("share") >= min_share).select("run_id", "outcome", "shots")
 
 
-def sample(valid: DataFrame, k: int = 100, seed: int = 17, buckets: int = 64) -> DataFrame:
-    """``min(k, n)`` shots per run, each equally likely.
-
-    Shots are ranked by a seeded hash of ``(run_id, shot)``.  The ranking runs
-    in two levels so that no run, however many shots it has, is ranked in one
-    task: first the k smallest keys within each of ``buckets`` slices of a run
-    (after an exchange of all shots on run and slice), then
-    the k smallest among those at most ``k * buckets`` candidates per run.
-    The run's k smallest keys are always among the candidates.
+def sample(valid: DataFrame, k: int = 100, seed: int = 17, block: int = 65536) -> DataFrame:
+    """``min(k, n)`` distinct shots per run, each equally likely; ``valid`` may hold copies.
+
+    Shots are ranked by a seeded hash of ``(run_id, shot)``, in two levels: first
+    within blocks of shot numbers, so that a run with very many shots is never
+    ranked in one task, then among the k smallest keys of each block.  Copies
+    share a rank and are dropped among those few.  Most runs fit one block, so
+    that only about k of their shots are exchanged again.
     """
     key = F.xxhash64(F.col("run_id"), F.col("shot"), F.lit(seed))
-    v = valid.select("run_id", "shot", "outcome", "measured_at", key.alias("_key"))
-    # an explicit exchange on (run, slice): partitioning by run alone would keep a heavy run in one task
-    v = v.withColumn("_slice", F.pmod(F.col("_key"), F.lit(buckets))).repartition("run_id", "_slice")
-    in_slice = Window.partitionBy("run_id", "_slice").orderBy("_key", "shot")
-    cand = v.withColumn("_r", F.row_number().over(in_slice)).filter(F.col("_r") <= k)
+    v = valid.select("run_id", "shot", "outcome", "measured_at", key.alias("_key"), F.floor(F.col("shot") / block).alias("_block"))
+    # an explicit exchange on (run, block): partitioning by run alone would keep a heavy run in one task
+    v = v.repartition("run_id", "_block")
+    in_block = Window.partitionBy("run_id", "_block").orderBy("_key", "shot")
+    cand = v.withColumn("_r", F.dense_rank().over(in_block)).filter(F.col("_r") <= k).dropDuplicates(["run_id", "_block", "shot"])
     in_run = Window.partitionBy("run_id").orderBy("_key", "shot")
     out = cand.withColumn("_r", F.row_number().over(in_run)).filter(F.col("_r") <= k)
     return out.select("run_id", "shot", "outcome", "measured_at")
@@ -313,7 +312,7 @@ def frequent_outcomes_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shot_sample_per_run(spark: SparkSession, base: str) -> DataFrame:
-    return sample(valid_shots_of(spark, base))
+    return sample(valid_shots(read_table(spark, base, "shots"), run_catalog_of(spark, base), dedup=False))
 
 
 def bootstrap_outcome_intervals(spark: SparkSession, base: str) -> DataFrame:

@@ -136,6 +136,13 @@ def test_duration_quantiles_within_rank_tolerance(spark):
                 assert min(abs(ranks - exact)) <= max(1, 0.01 * n)
 
 
+def test_sample_drops_copies_itself(spark):
+    # made-up shots, each twice: 30 of run 1 over several blocks of shot numbers, 3 of run 2
+    shots = spark.range(66).selectExpr("IF(id % 33 < 30, 1L, 2L) AS run_id", "id % 33 AS shot", "0L AS outcome", "timestamp_seconds(id % 33) AS measured_at")
+    got = outcomes.sample(shots, k=10, block=8).toPandas()
+    assert got.groupby("run_id").size().to_dict() == {1: 10, 2: 3} and not got.duplicated(["run_id", "shot"]).any()
+
+
 def test_shot_sample_is_min_100_distinct_valid_shots(spark):
     base = data_dir("sf0.01")
     sample = outcomes.shot_sample_per_run(spark, base).toPandas()
