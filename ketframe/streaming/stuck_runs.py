@@ -1,8 +1,9 @@
 """Alerts on runs that stay queued or running for too long, while they are still stuck.
 
-The status log is read as a stream. Each run keeps its history in the state store, with a timer that goes off once the log's
-clock (the latest ``logged_at`` seen) is past the limit of its open status, so a stuck run needs no further row of its own to
-raise its alert. Rows may arrive in any order and more than once; they are put in order of ``seq``.
+The status log is read as a stream. The histories of runs are in the state store, with a timer that goes off once the log's
+clock (the latest ``logged_at`` seen) is past the limit of an open status, so a stuck run needs no further row of its own to
+raise its alert. Rows may arrive in any order and more than once; they are put in order of ``seq``. Runs share a fixed number of
+states, as most runs have a few rows only and a call for each would cost far more than its work.
 
 Every change of a run's picture becomes one row of a change log (:func:`ketframe.streaming.jobs.read_latest`): the status
 change, when it began and ended, and whether it is an ``alert``. A late row that shows that the run had moved on in time
@@ -41,40 +42,46 @@ def watched_changes(history: dict[int, tuple[str, int]], clock: int, limit: int)
     return out
 
 
-def follow_run(limit: int):
-    """The update of one run's state: its new log rows or its timer in, changed rows of the change log out. Times in microseconds."""
+def follow_runs(limit: int):
+    """The update of a group of runs: new log rows or a timer in, changed rows of the change log out. Times in microseconds."""
     def update(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = json.loads(state.get[0]) if state.exists else {"history": [], "written": []}
-        history = {s: (status, at) for s, status, at in known["history"]}
-        clock = 1000 * state.getCurrentWatermarkMs()
+        known = json.loads(state.get[0]) if state.exists else []
+        runs = {run: ({s: (status, at) for s, status, at in history}, {s: tuple(x) for s, x in written}) for run, history, written in known}
+        clock, moved = 1000 * state.getCurrentWatermarkMs(), set()
         if not state.hasTimedOut:
             for frame in frames:
                 frame = frame[frame["seq"].notna()]
-                for seq, status, at in zip(frame["seq"].astype(int).tolist(), frame["status"].tolist(), frame["at"].tolist()):
-                    history[seq] = (status, at)
+                for run, seq, status, at in zip(*(frame[c].tolist() for c in ("run_id", "seq", "status", "at"))):
+                    runs.setdefault(run, ({}, {}))[0][int(seq)] = (status, at)
                     clock = max(clock, at)
-        now, written = watched_changes(history, clock, limit), {s: tuple(x) for s, x in known["written"]}
-        changed = [(key[0], seq, *x) for seq, x in now.items() if written.get(seq) != x]
-        changed = [(run, seq, status, since, OPEN if until is None else until, alert) for run, seq, status, since, until, alert in changed]
-        state.update((json.dumps({"history": [(s, *x) for s, x in history.items()], "written": list(now.items())}),))
-        ends = [since + limit for _, since, until, alert in now.values() if until is None and not alert]
+                    moved.add(run)
+        changed, ends = [], []
+        for run, (history, written) in runs.items():
+            if run in moved or any(until is None and not alert for _, _, until, alert in written.values()):
+                now = watched_changes(history, clock, limit)
+                changed += [(run, seq, status, since, OPEN if until is None else until, alert)
+                            for seq, (status, since, until, alert) in now.items() if written.get(seq) != (status, since, until, alert)]
+                ends += [since + limit for _, since, until, alert in now.values() if until is None and not alert]
+                runs[run] = (history, now)
+        state.update((json.dumps([(run, [(s, *x) for s, x in history.items()], list(written.items())) for run, (history, written) in runs.items()]),))
         if ends:  # in whole milliseconds, later than the limit and than the clock
-            state.setTimeoutTimestamp(max(ends[0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(min(ends) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
         if changed:
             yield pd.DataFrame(changed, columns=["run_id", "seq", "status", "since", "until", "alert"])
 
     return update
 
 
-def stuck_changes(log_stream: DataFrame, limit_s: float = 3600.0) -> DataFrame:
-    """The change log of queued and running changes of a stream of status rows."""
+def stuck_changes(log_stream: DataFrame, limit_s: float = 3600.0, groups: int = 1024) -> DataFrame:
+    """The change log of queued and running changes of a stream of status rows. Keep ``groups`` for all restarts of a query."""
     # Only rows with a time can count as late and be dropped. So the log's rows come without one, and copies that carry nothing
     # else move the clock.
     row = F.struct("seq", norm_key("status").alias("status"), F.unix_micros("logged_at").alias("at"), F.lit(None).cast("timestamp").alias("clock"))
     tick = F.struct(F.lit(None).cast("int").alias("seq"), F.lit("").alias("status"), F.lit(0).cast("long").alias("at"), F.col("logged_at").alias("clock"))
-    rows = log_stream.select("run_id", F.explode(F.array(row, tick)).alias("x")).select("run_id", "x.*").withWatermark("clock", "0 seconds")
-    return rows.groupBy("run_id").applyInPandasWithState(
-        follow_run(round(limit_s * 1_000_000)), CHANGES, "known string", "update", "EventTimeTimeout")
+    group = F.pmod(F.xxhash64("run_id"), F.lit(groups)).alias("group")
+    rows = log_stream.select(group, "run_id", F.explode(F.array(row, tick)).alias("x")).select("group", "run_id", "x.*").withWatermark("clock", "0 seconds")
+    return rows.groupBy("group").applyInPandasWithState(
+        follow_runs(round(limit_s * 1_000_000)), CHANGES, "known string", "update", "EventTimeTimeout")
 
 
 def start_stuck_run_alerts(spark: SparkSession, source: str, out: str, checkpoint: str, schema, limit_s: float = 3600.0,

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ketframe.streaming.stuck_runs import read_stuck_runs, start_stuck_run_alerts
+from ketframe.streaming.stuck_runs import read_stuck_runs, start_stuck_run_alerts, stuck_changes
 
 SCHEMA = "run_id long, seq int, status string, logged_at timestamp, detail string"
 
@@ -32,3 +32,13 @@ def test_alerts_are_raised_in_time_once_and_withdrawn(spark, scratch):
         spark, out, spark.read.parquet(inbox).agg(F.max("logged_at").alias("logged_at"))).collect()}
     assert now == {(1, 2): ("running", 280, True), (2, 2): ("running", 240, True), (3, 2): ("running", 170, False), (4, 1): ("queued", 90, True)}
     assert seen[-1] == [(1, 1), (1, 2), (2, 2), (3, 1), (3, 2), (4, 1)]
+
+
+def test_runs_share_states_however_many_there_are(spark, scratch):
+    spark.range(300).selectExpr("id as run_id", "1 as seq", "'queued' as status", "timestamp_seconds(id) as logged_at").coalesce(1).write.parquet(f"{scratch}/in")
+    log = spark.readStream.schema("run_id long, seq int, status string, logged_at timestamp").parquet(f"{scratch}/in")
+    query = stuck_changes(log, groups=8).writeStream.outputMode("update").foreachBatch(lambda batch, i: batch.write.parquet(f"{scratch}/out/batch_id={i}"))
+    query = query.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] == 8
+    assert spark.read.parquet(f"{scratch}/out").select("run_id").distinct().count() == 300
