@@ -26,12 +26,12 @@ from ketframe.operators.reshape import rows_to_vector
 from ketframe.plans import reference_views as V
 from ketframe.plans.runs import distinct_values, run_catalog_of
 from ketframe.sources.shots import fits_width, valid_shots, write_shots
-from ketframe.sources.tables import new_folder, read_table
+from ketframe.sources.tables import new_folder, read_table, spread_rows
 
 
 def counts_from_shots(shots: DataFrame, catalog: DataFrame) -> DataFrame:
     """``run_id, outcome, shots, share`` over valid shots, copies once."""
-    d = shots.select("run_id", "shot", "outcome").dropDuplicates(["run_id", "shot"])
+    d = spread_rows(shots.select("run_id", "shot", "outcome"), "run_id", "shot").dropDuplicates(["run_id", "shot"])
     c = d.groupBy("run_id", "outcome").agg(F.count(F.lit(1)).alias("shots"))
     w = catalog.select("run_id", "width")
     c = c.join(w, "run_id").filter(F.col("outcome").isNotNull() & fits_width(F.col("outcome"), F.col("width")))
@@ -116,7 +116,7 @@ def top_outcomes(counts: DataFrame, catalog: DataFrame, k: int = 10) -> DataFram
 
 
 def completeness(runs: DataFrame, shots: DataFrame) -> DataFrame:
-    rec = shots.select("run_id", "shot").dropDuplicates().groupBy("run_id").agg(F.count(F.lit(1)).alias("recorded"))
+    rec = spread_rows(shots.select("run_id", "shot"), "run_id", "shot").dropDuplicates().groupBy("run_id").agg(F.count(F.lit(1)).alias("recorded"))
     r = runs.filter(F.col("shots").isNotNull()).select("run_id", F.col("shots").alias("requested"))
     j = r.join(rec, "run_id", "left").withColumn("recorded", F.coalesce("recorded", F.lit(0)).cast("long"))
     status = (F.when(F.col("recorded") == F.col("requested"), "complete")
