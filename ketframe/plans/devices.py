@@ -16,7 +16,7 @@ from ketframe.plans.states import finals, ideal_per_program
 from ketframe.sources.programs import valid_programs
 from ketframe.sources.runlog import TERMINAL, normalized_log
 from ketframe.sources.shots import valid_shots
-from ketframe.sources.tables import read_table
+from ketframe.sources.tables import read_table, spread_rows
 
 HOUR_US = 3_600_000_000
 DAY_US = 24 * HOUR_US
@@ -66,14 +66,15 @@ def utilization(run_log: DataFrame, runs: DataFrame) -> DataFrame:
         F.max("level").alias("peak"))
 
 
-def drift_within_runs(shots: DataFrame) -> DataFrame:
+def drift_within_runs(shots: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Distance between the outcome shares of each run's first and second half of shots, by time and shot number.
 
     A shot's place is its place within its second plus the shots of the seconds before, so that a run's shots are
-    never sorted in one task.
+    never sorted in one task. ``table`` is what ``shots`` were taken from, if counting them is dear.
     """
     s = shots.select("run_id", "shot", "outcome", "measured_at",
                      F.floor(F.unix_micros("measured_at") / 1_000_000).alias("second"))
+    s = spread_rows(s, "run_id", "second", of=table)  # for both the counts and the order within a second
     per_second = s.groupBy("run_id", "second").agg(F.count("*").alias("_n"))
     run = Window.partitionBy("run_id")
     before = F.sum("_n").over(run.orderBy("second")) - F.col("_n")
@@ -159,7 +160,8 @@ def backend_utilization(spark: SparkSession, base: str) -> DataFrame:
 
 def shot_drift_within_run(spark: SparkSession, base: str) -> DataFrame:
     hardware = cut_lineage(run_catalog_of(spark, base).filter(F.col("kind") == "hardware").select("run_id", "width"))
-    return drift_within_runs(valid_shots(read_table(spark, base, "shots"), hardware))
+    shots = read_table(spark, base, "shots")
+    return drift_within_runs(valid_shots(shots, hardware), shots)
 
 
 def fidelity_by_depth(spark: SparkSession, base: str) -> DataFrame:
