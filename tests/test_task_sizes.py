@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from ketframe.plans.circuits import near_duplicates
 from ketframe.sources.tables import spread_rows
 
 
@@ -9,3 +10,11 @@ def test_tasks_keep_their_size_when_a_table_grows(spark):
     for n in (10_000, 40_000):
         sizes = spread_rows(spark.range(n), "id", rows=1000).groupBy(F.spark_partition_id()).count()
         assert sizes.agg(F.max("count")).first()[0] < 1300
+
+
+def test_pairs_of_copied_programs_are_complete(spark):
+    lines = [f"H: {i};" for i in range(9)]
+    texts = [(i, "\n".join(lines if i % 2 else lines[:8])) for i in range(40)]
+    got = near_duplicates(spark.createDataFrame(texts, "program_id long, text string")).collect()
+    assert sorted((r[0], r[1]) for r in got) == [(a, b) for a in range(40) for b in range(a + 1, 40) if (a + b) % 2]
+    assert {r["jaccard"] for r in got} == {8 / 9}
