@@ -10,13 +10,13 @@ counts, whose size is bounded by distinct outcomes, never by shots.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ketframe.functions import bits as B
 from ketframe.operators.flags import distribution_report, marginalize
@@ -175,63 +175,72 @@ def sample(valid: DataFrame, k: int = 100, seed: int = 17, block: int = 65536) -
     return out.select("run_id", "shot", "outcome", "measured_at")
 
 
-BOOT_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()), T.StructField("outcome", T.LongType()),
-    T.StructField("shots", T.LongType()), T.StructField("share", T.DoubleType()),
-    T.StructField("draws", T.ArrayType(T.LongType()))])
-
-
-def _poisson_draws(replicates: int, seed: int):
-    """Per (run, outcome) row, ``replicates`` Poisson(shots) draws from a generator seeded by the row's keys."""
-    def draw(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            runs, outs = pdf["run_id"].to_numpy(), pdf["outcome"].to_numpy()
-            lam = pdf["shots"].to_numpy(dtype=np.float64)
-            draws = [np.random.default_rng([seed, int(r) % 2**64, int(o) % 2**64])
-                     .poisson(x, replicates).astype(np.int64) for r, o, x in zip(runs, outs, lam)]
-            yield pdf.assign(draws=draws)
-    return draw
-
-
-def _percentile_of_sorted(arr, q: float, n: int):
-    """Linear interpolation between the closest ranks of a sorted array of n values (as ``percentile``)."""
-    pos = q * (n - 1)
-    lo, hi = int(np.floor(pos)), int(np.ceil(pos))
-    a, b = F.get(arr, lo), F.get(arr, hi)
-    return a + F.lit(pos - lo) * (b - a)
-
-
-def bootstrap(counts: DataFrame, replicates: int = 200, level: float = 0.95, seed: int = 7) -> DataFrame:
+def bootstrap(counts: DataFrame, replicates: int = 200, level: float = 0.95, seed: int = 7, whole: int = 10_000) -> DataFrame:
     """Percentile intervals for each run's outcome shares by the Poisson bootstrap.
 
     Resampling shots with Poisson(1) weights makes an outcome seen c times
     appear Poisson(c) times in a replicate, so each (run, outcome) row draws
-    its replicates at once, in Arrow batches, and keeps them as an array.  A
-    run's replicate totals are a partial aggregate over (run, replicate),
-    joined back as one array per run; shares, percentiles and the standard
-    error are then array expressions on each row.  Rows never multiply by the
-    number of replicates in a shuffle.
+    its replicates at once, from a generator seeded by the row's keys.  A run
+    of up to ``whole`` outcomes is drawn, added up and summarised within one
+    task, so its replicates never leave it.  Runs with more are spread over
+    tasks and drawn twice: first for the totals of their replicates, then for
+    the shares.
     """
     if replicates < 2:
         raise ValueError("replicates must be at least 2")
-    lo_q, hi_q = (1 - level) / 2, 1 - (1 - level) / 2
-    d = counts.select("run_id", "outcome", "shots", "share").mapInPandas(_poisson_draws(replicates, seed), BOOT_SCHEMA)
-    per_b = (d.select("run_id", F.posexplode("draws").alias("b", "draw"))
-             .groupBy("run_id", "b").agg(F.sum("draw").alias("t")))
-    totals = per_b.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("b", "t"))).alias("_bt")).select(
-        "run_id", F.transform("_bt", lambda e: e["t"]).alias("_tot"))
-    j = d.join(totals, "run_id")
-    shares = F.zip_with("draws", "_tot", lambda x, t: F.when(t > 0, x / t).otherwise(F.lit(0.0)))
-    s = j.select("run_id", "outcome", "shots", "share", F.array_sort(shares).alias("_s"))
-    mean = F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + x) / replicates
-    s = s.withColumn("_mean", mean)
-    var = F.aggregate("_s", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean"))) / (replicates - 1)
-    return s.select("run_id", "outcome", "shots", "share",
-                    _percentile_of_sorted(F.col("_s"), lo_q, replicates).alias("lower"),
-                    _percentile_of_sorted(F.col("_s"), hi_q, replicates).alias("upper"),
-                    F.sqrt(var).alias("std_error"), F.lit(replicates).alias("replicates"))
+    columns = "run_id long, outcome long, shots long, share double"
+
+    def draw(rows: pd.DataFrame) -> np.ndarray:
+        keys = zip(rows["run_id"], rows["outcome"], rows["shots"])
+        return np.stack([np.random.default_rng([seed, int(r) % 2**64, int(o) % 2**64]).poisson(float(n), replicates) for r, o, n in keys])
+
+    def intervals(rows: pd.DataFrame, draws: np.ndarray, totals: np.ndarray) -> pd.DataFrame:
+        shares = np.divide(draws, totals, out=np.zeros(draws.shape), where=totals > 0)
+        lower, upper = np.quantile(shares, [(1 - level) / 2, 1 - (1 - level) / 2], axis=1)
+        return rows[["run_id", "outcome", "shots", "share"]].assign(lower=lower, upper=upper, std_error=shares.std(axis=1, ddof=1), replicates=replicates)
+
+    def sums(rows: pd.DataFrame, draws: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First row of each stretch of one run, and the stretch's totals by replicate."""
+        runs = rows["run_id"].to_numpy()
+        first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+        return first, np.add.reduceat(draws, first, axis=0)
+
+    def whole_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the last run may go on in the next batch
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if rows is None or rows.empty:
+                continue
+            going_on = (rows["run_id"] == rows["run_id"].iloc[-1]) & (batch is not None)
+            held, rows = rows[going_on], rows[~going_on]
+            if len(rows):
+                first, totals = sums(rows, draws := draw(rows))
+                yield intervals(rows, draws, np.repeat(totals, np.diff(first, append=len(rows)), axis=0))
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                first, totals = sums(rows, draw(rows))
+                yield pd.DataFrame({"run_id": rows["run_id"].to_numpy()[first], "t": list(totals)})
+
+    def with_totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield intervals(rows, draw(rows), np.stack(rows["totals"]))
+
+    rows = cut_lineage(counts.select("run_id", "outcome", "shots", "share"))
+    result = f"{columns}, lower double, upper double, std_error double, replicates int"
+    large = cut_lineage(rows.groupBy("run_id").count().where(F.col("count") > whole).select("run_id"))
+    small = spread_rows(rows.join(large, "run_id", "left_anti"), "run_id", of=rows, rows=100_000).sortWithinPartitions("run_id")
+    out = small.mapInPandas(whole_runs, result)
+    if large.isEmpty():
+        return out
+    share = F.pmod(F.xxhash64("outcome"), F.lit(64))
+    spread = spread_rows(rows.join(large, "run_id").withColumn("part", share), "run_id", "part", of=rows, rows=100_000).sortWithinPartitions("run_id")
+    parts = spread.mapInPandas(add_up, "run_id long, t array<long>").groupBy("run_id").agg(F.collect_list("t").alias("t"))
+    totals = parts.select("run_id", F.aggregate(F.slice("t", 2, F.size("t")), F.col("t")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("totals"))
+    dealt = spread_rows(totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(63)).cast("array<long>"))), "run_id", "part", of=rows, rows=100_000)
+    return out.unionByName(spread.join(dealt, ["run_id", "part"]).mapInPandas(with_totals, result))
 
 
 # ---------------------------------------------------------------- jobs over the service tables

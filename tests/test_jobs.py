@@ -402,6 +402,13 @@ def test_bootstrap_matches_numpy_replicates(spark):
         assert abs(row["std_error"] - s.std(ddof=1)) <= 1e-12
 
 
+def test_bootstrap_of_runs_spread_over_tasks_equals_that_of_whole_runs(spark):
+    counts = spark.createDataFrame([(r, o, o % 7 + r, 0.1) for r, n in ((1, 90), (2, 5), (3, 40)) for o in range(n)],
+                                   "run_id bigint, outcome bigint, shots bigint, share double").repartition(5)
+    whole, spread = ({(r["run_id"], r["outcome"]): tuple(r) for r in outcomes.bootstrap(counts, replicates=20, whole=w).collect()} for w in (100, 30))
+    assert len(whole) == 135 and whole == spread
+
+
 def test_bootstrap_draws_wide_outcomes_independently(spark):
     outs = [5, 5 + (1 << 31), 5 + (1 << 40), 5 - (1 << 63)]
     counts = spark.createDataFrame([(1, o, 1000, 0.25) for o in outs], "run_id bigint, outcome bigint, shots bigint, share double")
