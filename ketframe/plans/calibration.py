@@ -9,7 +9,7 @@ table grows with qubits times days only and is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ketframe.functions import bits as B
@@ -154,45 +154,42 @@ def alerts(forecast: DataFrame, cal: DataFrame, ceiling: float = 0.1, factor: fl
                     "reason"))
 
 
-def _bit_factor(inv: dict, t: int, g):
-    """Entry [t][g] of one bit's inverse confusion; identity when the run has no such bit."""
-    entry = F.when(g == 0, inv[(t, 0)]).otherwise(inv[(t, 1)])
-    ident = F.when(g == t, F.lit(1.0)).otherwise(F.lit(0.0))
-    return F.when(inv[(0, 0)].isNull(), ident).otherwise(entry)
-
-
-def through_bits(v: DataFrame, factors: DataFrame, bits_per_step: int = 2) -> DataFrame:
+def through_bits(v: DataFrame, factors: DataFrame, bits_per_step: int = 2, task_rows: int = 500_000) -> DataFrame:
     """Vectors ``(run_id, outcome, v)`` times the tensor product of their runs' 2x2 matrices, one per bit.
 
     ``factors`` has ``run_id, width, bit`` and the entries ``i00, i01, i10, i11``, row first; it is read at every step.
-    Each step joins the vectors of all runs with the matrices of ``bits_per_step`` bits and sends every entry to the 2^k
-    settings of those bits, then sums per run and outcome.  Two bits per step halve the number of shuffles against one
-    bit per step for the same number of products.
+    Each step brings the entries that differ only in ``bits_per_step`` bits into one row, multiplies them by the matrices of
+    those bits and gives each product a row again.  Runs are dealt into tasks that end with about ``task_rows`` entries, as
+    results are dense, and stay there for several steps.
     """
-    max_w = factors.agg(F.max("width")).first()[0] or 0
-    for step, j0 in enumerate(range(0, max_w, bits_per_step), start=1):
+    size = factors.agg(F.max("width").alias("width"), F.sum(F.when(F.col("bit") == 0, F.pow(F.lit(2.0), "width"))).alias("entries")).first()
+    max_w = size["width"] or 0
+    tasks = max(int(min((size["entries"] or 0) / task_rows, 20_000)) + 1, v.sparkSession.sparkContext.defaultParallelism)
+    for step, j0 in enumerate(range(0, max_w, bits_per_step)):
         chunk = list(range(j0, min(j0 + bits_per_step, max_w)))
+        if step % 3 == 0:
+            v = (cut_lineage(v) if step else v).repartition(tasks, "run_id")
         names = {(j, t, g): f"_m{j}_{t}{g}" for j in chunk for t in (0, 1) for g in (0, 1)}
         per_run = factors.filter(F.col("bit").isin(chunk)).groupBy("run_id").agg(
             *[F.max(F.when(F.col("bit") == j, F.col(f"i{t}{g}"))).alias(n) for (j, t, g), n in names.items()])
-        row = v.join(per_run, "run_id", "left")
-        o = F.col("outcome")
-        cleared = B.clear(o, chunk)
-        targets = []
-        for t in range(2 ** len(chunk)):
-            coef, tgt = F.lit(1.0), cleared
-            for m, j in enumerate(chunk):
-                tb = (t >> m) & 1
-                entries = {(a, b): F.col(names[(j, a, b)]) for a in (0, 1) for b in (0, 1)}
-                coef = coef * _bit_factor(entries, tb, B.bit_of(o, j))
-                if tb:
-                    tgt = tgt.bitwiseOR(F.lit(1 << j))
-            targets.append(F.struct(tgt.alias("o"), (F.col("v") * coef).alias("x")))
-        spread = F.filter(F.array(*targets), lambda e: e["x"] != 0)
-        v = (row.select("run_id", F.explode(spread).alias("t"))
-             .groupBy("run_id", F.col("t.o").alias("outcome")).agg(F.sum("t.x").alias("v")))
-        if step % 3 == 0 and chunk[-1] + 1 < max_w:
-            v = cut_lineage(v)
+        settings = {s: sum((s >> m & 1) << j for m, j in enumerate(chunk)) for s in range(2 ** len(chunk))}
+        cleared = B.clear("outcome", chunk)
+        rows = v.groupBy("run_id", cleared.alias("_rest")).agg(
+            *[F.sum(F.when(F.col("outcome") - cleared == bits, F.col("v")).otherwise(0.0)).alias(f"_v{s}") for s, bits in settings.items()])
+        rows = rows.join(per_run.repartition(tasks, "run_id").hint("shuffle_hash"), "run_id", "left")
+
+        def product(t: int) -> Column:
+            total = F.lit(0.0)
+            for s in settings:
+                term = F.col(f"_v{s}")
+                for m, j in enumerate(chunk):  # a run without this bit keeps its entries
+                    to, of = t >> m & 1, s >> m & 1
+                    term = term * F.coalesce(F.col(names[j, to, of]), F.lit(float(to == of)))
+                total = total + term
+            return total
+
+        products = F.array(*[F.struct((F.col("_rest") + bits).alias("outcome"), product(s).alias("v")) for s, bits in settings.items()])
+        v = rows.select("run_id", F.explode(products).alias("_p")).select("run_id", "_p.outcome", "_p.v").where("v != 0")
     return v
 
 
