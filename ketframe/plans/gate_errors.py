@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from ketframe.operators.linalg import cut_lineage
 from ketframe.operators.reshape import rows_to_vector
-from ketframe.plans.circuits import runnable
+from ketframe.plans.circuits import resolve
 from ketframe.plans.devices import run_signals
 from ketframe.plans.outcomes import counts_from_shots
 from ketframe.plans.runs import run_catalog_of
 from ketframe.plans.states import finals, ideal_per_program
+from ketframe.sources.programs import valid_programs
 from ketframe.sources.tables import read_table
 
 
@@ -80,7 +81,7 @@ def gate_losses(signals: DataFrame, instructions: DataFrame) -> DataFrame:
     ``signals`` has ``program_id, backend, x, y``: the ideal and the observed signal of each run. Runs of one program on one backend are
     added up first, as they differ only in ``y``.
     """
-    counts = instructions.groupBy("program_id", "opcode").agg(F.count("*").alias("n"))
+    counts = cut_lineage(instructions.groupBy("program_id", "opcode").agg(F.count("*").alias("n")))
     runs = cut_lineage(signals.groupBy("program_id", "backend").agg(
         F.count("*").alias("runs"), F.sum(F.col("x") * F.col("x")).alias("w"), F.sum(F.col("x") * F.col("y")).alias("c")))
     used = cut_lineage(runs.select("program_id", "backend", "runs").join(counts, "program_id"))
@@ -101,5 +102,7 @@ def gate_error_rates(spark: SparkSession, base: str) -> DataFrame:
     """Signal lost per use of each gate type on each hardware backend."""
     catalog = cut_lineage(run_catalog_of(spark, base))
     ideal = cut_lineage(ideal_per_program(cut_lineage(finals(read_table(spark, base, "amplitudes"))), catalog))
-    signals = run_signals(counts_from_shots(read_table(spark, base, "shots"), catalog), catalog, ideal)
-    return gate_losses(signals, runnable(spark, base))
+    signals = cut_lineage(run_signals(counts_from_shots(read_table(spark, base, "shots"), catalog), catalog, ideal))
+    # most programs have no run that counts; leave them out before their source is split into instructions
+    programs = valid_programs(read_table(spark, base, "programs")).join(signals.select("program_id").distinct(), "program_id", "left_semi")
+    return gate_losses(signals, resolve(programs, read_table(spark, base, "gate_library")))

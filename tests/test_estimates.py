@@ -9,6 +9,9 @@ import pytest
 from ketframe.operators import records
 from ketframe.operators.ordering import stack_tables
 from ketframe.plans import calibration, change_points, circuits, devices, gate_errors, waits
+from ketframe.plans.circuits import resolve
+from ketframe.sources.tables import read_table
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
@@ -86,6 +89,14 @@ def test_noisy_gate_errors_are_the_least_of_their_sum(spark):
     assert (r >= 0).all() and np.abs(slope[r > 0]).max(initial=0) < 1e-7 and slope[r == 0].min(initial=0) > -1e-7
 
 
+def test_only_programs_with_hardware_runs_are_split_for_gate_errors(spark, monkeypatch):
+    split = []
+    monkeypatch.setattr(gate_errors, "resolve", lambda programs, library: split.append(programs) or resolve(programs, library))
+    assert gate_errors.gate_error_rates(spark, data_dir("sf0.01")).count() > 0
+    runs = read_table(spark, data_dir("sf0.01"), "runs").where("backend like 'qpu%'")
+    assert split and split[0].count() > 0 and split[0].join(runs, "program_id", "left_anti").isEmpty()
+
+
 def test_siblings_differ_by_the_same_distance(spark):
     counts = spark.createDataFrame([(1, 0, 6), (1, 1, 4), (2, 1, 10), (2, 2, 10), (3, 0, 5)], "run_id long, outcome long, shots long")
     runs = spark.createDataFrame([(1, 7, "qpu-a", "hardware"), (2, 7, "qpu-a", "hardware"), (3, 7, "qpu-b", "hardware")], "run_id long, program_id long, backend string, kind string")
