@@ -5,7 +5,7 @@ from functools import reduce
 import numpy as np
 from pyspark.sql import functions as F
 
-from ketframe.plans import calibration
+from ketframe.plans import calibration, states
 from ketframe.plans.circuits import near_duplicates
 from ketframe.sources.tables import spread_rows
 
@@ -39,3 +39,11 @@ def test_readout_matrices_are_applied_in_tasks_of_a_fixed_number_of_entries(spar
         want = reduce(lambda whole, m: np.kron(m, whole), matrices[run], np.eye(1)) @ vectors[run]
         assert np.allclose([got.pop((run, o)) for o in range(2 ** w)], want)
     assert not got
+
+
+def test_a_long_state_takes_little_more_than_its_row(spark):
+    """A state of 9 million entries takes 288 MB as a row, within the 1 GB that a session has by default."""
+    cells = spark.createDataFrame([(1, 0, 3, 1.0, 0.0), (1, 0, 9_000_000, 0.0, 1.0)], "run_id long, step int, basis long, re double, im double")
+    arrays = states.to_arrays(cells)
+    got = arrays.select("size", F.size("amplitudes").alias("n"), *(F.get("amplitudes", F.lit(i)).alias(f"a{i}") for i in (0, 3, 9_000_000))).first()
+    assert got[:2] == (9_000_001, 9_000_001) and [tuple(a) for a in got[2:]] == [(0, 0), (1, 0), (0, 1)]
