@@ -1,5 +1,6 @@
 """Corpus operators against brute force, exact round trips and held-out rows. All texts here are made up for the tests."""
 
+import pickle
 import random
 from collections import Counter
 
@@ -9,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ketframe.llm import decontamination, language_model, languages, main_text, mixing, near_duplicates, neighbours, quality, token_counts, token_files
+from ketframe.llm import byte_mixing, decontamination, language_model, languages, main_text, mixing, near_duplicates, neighbours, quality, token_counts, token_files
 from ketframe.llm.common import tokenizer_file
 from ketframe.llm.components import connected_components
 
@@ -299,3 +300,15 @@ def test_fingerprint_follows_its_definition():
     want = sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in h) > len(h))
     assert near_duplicates.fingerprint(prose(50, 4).encode()) == want
     assert near_duplicates.fingerprint(b"Two words") == xxhash.xxh64_intdigest("two words", 42)
+
+
+def test_a_mixer_travels_packed_and_prices_words_alike():
+    words, counts = byte_mixing.Words([b"", b"river", b"forest"]), np.zeros((byte_mixing.PREDICTORS, 2, byte_mixing.SLOTS), np.float32)
+    before, now = np.array([0, 1, 2]), np.array([1, 2, 1])
+    byte_mixing.add_bits(counts, words, before, now, np.array([3, 2, 1]))
+    mixer = byte_mixing.ByteMixer(counts)
+    mixer.learn(words, before, now)
+    packed = pickle.dumps(mixer)
+    assert len(packed) < mixer.odds.nbytes / 10
+    seen = np.array([True, False, True])
+    assert np.array_equal(pickle.loads(packed).log10(words, before, now, seen), mixer.log10(words, before, now, seen))
